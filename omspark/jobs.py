@@ -11,11 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omspark.plans import reports
+from omspark.functions.expressions import ACCEPTED_STATUS_CODES
+from omspark.operators.relational import union_all
+from omspark.plans import build, hierarchy, history, quality, reports
+from omspark.plans.quarantine import write_quarantine
 from omspark.plans.models import Models
 from omspark.sources.raw import RawTables
-from omspark.sources.schemas import RAW_TABLES
+from omspark.sources.csv import csv_export, csv_ingest
+from omspark.sources.schemas import PRIMARY_KEYS, RAW_TABLES, SCHEMAS, landing_schema
 from omspark.sources.sinks import materialize_table, materialize_view, publish_to_schema
+from omspark.sources.storage import fresh_location
 
 
 def _models(spark: SparkSession, source_dir: str) -> Models:
@@ -267,3 +272,225 @@ def table_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count of each raw table."""
     raw = RawTables(spark, source_dir)
     return reports.table_row_count({t: raw.table(t) for t in RAW_TABLES})
+
+
+# --- data-quality checks ------------------------------------------------------
+
+FRESHNESS_SOURCES: dict[str, str] = {
+    "customers": "customers",
+    "stores": "stores",
+    "suppliers": "suppliers",
+    "employees": "employees",
+    "orders": "order_headers",
+    "products": "products",
+    "orderitems": "orderitems",
+}
+"""Freshness source name -> raw extract holding its ``updatedat``."""
+
+DEFAULT_SUITE_SELECTION: tuple[str, ...] = (
+    "unique_orders_stg_orderid",
+    "accepted_values_orders_stg_statuscd",
+    "record_count_check",
+    "relationships_orderitems_stg_orderid",
+)
+"""Subset of configured tests run by :func:`check_suite_selected` by default."""
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs in customers.address and orders_stg.orderid."""
+    m = _models(spark, source_dir)
+    return union_all(
+        [
+            quality.check_not_null(m.raw.customers, "address", "customers", "customerid"),
+            quality.check_not_null(m.orders_stg, "orderid", "orders_stg", "orderid"),
+        ]
+    )
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated order ids and line ids across every raw extract row."""
+    raw = RawTables(spark, source_dir)
+    return union_all(
+        [
+            quality.check_unique(raw.order_headers, "orderid", "order_headers"),
+            quality.check_unique(raw.orderitems, "orderitemid", "orderitems"),
+        ]
+    )
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order status codes outside 01, 02, 03."""
+    m = _models(spark, source_dir)
+    return quality.check_accepted_values(m.orders_stg, "statuscd", ACCEPTED_STATUS_CODES)
+
+
+def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged order lines whose order id has no staged order."""
+    m = _models(spark, source_dir)
+    return quality.check_relationships(m.orderitems_stg, "orderid", m.orders_stg, "orderid")
+
+
+def check_string_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Blank customers_stg.email and customers.address values."""
+    m = _models(spark, source_dir)
+    return union_all(
+        [
+            quality.check_string_not_empty(m.customers_stg, "email", "customers_stg", "customerid"),
+            quality.check_string_not_empty(m.raw.customers, "address", "customers", "customerid"),
+        ]
+    )
+
+
+def check_negative_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact orders with negative revenue."""
+    return quality.check_negative_revenue(_models(spark, source_dir).orders_fact)
+
+
+def check_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Online orders dated after their shipment."""
+    return quality.check_date_order(RawTables(spark, source_dir).online_orders)
+
+
+def check_record_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landing tables below their minimum row count."""
+    return quality.check_record_counts(_models(spark, source_dir).landing)
+
+
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL or repeated primary keys in the seven raw extracts."""
+    raw = RawTables(spark, source_dir)
+    return quality.check_primary_keys({t: raw.table(t) for t in PRIMARY_KEYS})
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphan references across the seven foreign keys of the landing tables."""
+    return quality.check_foreign_keys(_models(spark, source_dir).landing)
+
+
+def check_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values that do not fit the declared landing column types."""
+    landing = _models(spark, source_dir).landing
+    return quality.check_column_types(landing, {t: landing_schema(t) for t in landing})
+
+
+def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, NULLs and blanks of every column of the twelve raw tables."""
+    raw = RawTables(spark, source_dir)
+    return quality.column_null_profile({t: raw.table(t) for t in RAW_TABLES})
+
+
+def source_freshness(
+    spark: SparkSession, source_dir: str, as_of: str | None = "2026-02-01 00:00:00"
+) -> DataFrame:
+    """Freshness grade of each landing source at ``as_of`` (None: current UTC time)."""
+    raw = RawTables(spark, source_dir)
+    now = as_of if as_of is not None else F.localtimestamp()
+    return quality.source_freshness(
+        {name: raw.table(table) for name, table in FRESHNESS_SOURCES.items()}, now
+    )
+
+
+def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violation count and pass/fail of each of the nine configured tests."""
+    m = _models(spark, source_dir)
+    return quality.check_suite(quality.configured_checks(m, m.landing))
+
+
+def check_suite_selected(
+    spark: SparkSession,
+    source_dir: str,
+    select: tuple[str, ...] = DEFAULT_SUITE_SELECTION,
+) -> DataFrame:
+    """The configured tests named in ``select`` (unknown names ignored)."""
+    m = _models(spark, source_dir)
+    report = quality.check_suite(quality.configured_checks(m, m.landing), select)
+    if report is None:
+        return spark.createDataFrame([], "check_name string, failures bigint, status string")
+    return report
+
+
+def quarantine_order_lines(
+    spark: SparkSession, source_dir: str, root: str | None = None
+) -> DataFrame:
+    """Classify lines; write valid lines and the quarantine as two tables.
+
+    The classified lines are written once, partitioned by validity; the two
+    tables are the two partitions, so lines are not classified twice.
+    """
+    m = _models(spark, source_dir)
+    classified = quality.classify_order_lines(m.lines, m.raw.order_headers, m.raw.products)
+    return write_quarantine(classified, root)
+
+
+# --- loading, building and history -------------------------------------------
+
+
+def load_landing_tables(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Write the seven typed landing tables; rows written per table."""
+    return build.load_landing_tables(_models(spark, source_dir), root=root)
+
+
+def load_sales_targets(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load the sales-target seed as the typed table ``salestargets``."""
+    raw = RawTables(spark, source_dir)
+    return build.seed_load(spark, raw.path("salestargets"), "salestargets", raw.fmt, root=root)
+
+
+def build_oms_models(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Build and publish the nine models; row count per model."""
+    m = _models(spark, source_dir)
+    seed = spark.read.schema(SCHEMAS["salestargets"]).parquet(m.raw.path("salestargets"))
+    return build.build_models(m, seed, root)
+
+
+def orders_status_history(
+    spark: SparkSession, source_dir: str, snapshot_path: str | None = None
+) -> DataFrame:
+    """Merge the order change extract into a type-2 history snapshot.
+
+    Without ``snapshot_path`` the snapshot starts empty in a new folder.
+    """
+    path = snapshot_path or fresh_location(spark, "orders_status_history")
+    return history.merge_status_history(spark, path, RawTables(spark, source_dir).order_headers)
+
+
+def manager_reporting_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every employee with each direct and indirect manager and the depth."""
+    return hierarchy.manager_reporting_chain(RawTables(spark, source_dir).employees)
+
+
+def manager_team_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Own and team fact orders and revenue per employee."""
+    m = _models(spark, source_dir)
+    employees = m.raw.employees
+    sales = reports.employee_sales(m.fact_keyed, employees)
+    chain = hierarchy.manager_reporting_chain(employees)
+    return hierarchy.manager_team_revenue(employees, sales, chain)
+
+
+# --- CSV export and ingest ---------------------------------------------------
+
+
+def export_events_csv(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write raw events as headed CSV (replacing old content); read it back typed."""
+    path = target or fresh_location(spark, "events_csv")
+    csv_export(RawTables(spark, source_dir).events_raw, path)
+    return csv_ingest(spark, path, SCHEMAS["events_raw"])
+
+
+def ingest_events_csv(
+    spark: SparkSession,
+    source_dir: str,
+    csv_path: str | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Read the exported events CSV with a declared schema and replace table ``events``.
+
+    Without ``csv_path`` the raw events are exported first, as the event
+    generator does before the loader runs.
+    """
+    if csv_path is None:
+        csv_path = fresh_location(spark, "events_csv")
+        csv_export(RawTables(spark, source_dir).events_raw, csv_path)
+    events = csv_ingest(spark, csv_path, SCHEMAS["events_raw"])
+    return materialize_table(events, "events", root=root)

@@ -1,0 +1,91 @@
+"""Merging changes into Parquet data sets that are partitioned by key bucket.
+
+Plain Parquet has no in-place MERGE. These data sets are partitioned by
+``bucket = pmod(xxhash64(key), buckets)``; a merge reads only the buckets its
+changes touch, combines old and new rows there, and rewrites just those
+partitions (dynamic partition overwrite). The combined rows are materialised
+under the checkpoint folder first, because a job cannot overwrite files it is
+still reading. Rerunning a merge with the same changes rewrites the same rows,
+so a retried or restarted batch changes nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from omspark.operators.relational import latest_per_key
+from omspark.sources.storage import cut_lineage
+
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def merge_buckets(
+    spark: SparkSession,
+    path: str,
+    changes: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Merge ``changes`` into the bucketed data set at ``path`` and return a scan of it.
+
+    ``combine`` receives old and new rows of the touched buckets (same columns
+    as ``changes`` plus ``bucket``) and returns the rows those buckets should
+    hold. The list of touched buckets is at most ``buckets`` long.
+    """
+    staged = changes.withColumn(BUCKET, bucket_of(keys, buckets))
+    touched = sorted(r[0] for r in staged.select(BUCKET).distinct().collect())
+    existing = read_if_exists(spark, path)
+    if not touched:
+        return existing if existing is not None else staged.drop(BUCKET)
+    if existing is not None:
+        old = existing.where(F.col(BUCKET).isin(touched)).select(*staged.columns)
+        staged = old.unionByName(staged)
+    merged = combine(staged)
+    merged = cut_lineage(merged.select(*[c for c in merged.columns if c != BUCKET], BUCKET))
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+    return spark.read.parquet(path)
+
+
+def upsert_latest(
+    spark: SparkSession,
+    path: str,
+    changes: DataFrame,
+    key: str,
+    order_by: str,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Upsert rows by ``key``; a row wins only with a greater ``order_by`` value.
+
+    An older version arriving late, or a repeated delivery, leaves the stored
+    row as it is.
+    """
+    return merge_buckets(
+        spark,
+        path,
+        changes,
+        [key],
+        lambda rows: latest_per_key(rows, key, order_by),
+        buckets,
+    )

@@ -65,6 +65,19 @@ class Models:
             self.orders_stg_keyed, self.orderitems_stg, self.products_stg, keep=ORDER_KEYS
         )
 
+    @cached_property
+    def landing(self) -> dict[str, DataFrame]:
+        """The seven landing tables: orders reduced to current versions, lines to one per id."""
+        return {
+            "customers": self.raw.customers,
+            "stores": self.raw.stores,
+            "suppliers": self.raw.suppliers,
+            "employees": self.raw.employees,
+            "orders": self.current_orders,
+            "products": self.raw.products,
+            "orderitems": self.lines,
+        }
+
     @cached_property
     def fact_lines(self) -> DataFrame:
         return fact_plans.fact_lines(self.current_orders, self.orderitems_stg, self.products_stg)

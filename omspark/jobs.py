@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from omspark.functions.expressions import ACCEPTED_STATUS_CODES
 from omspark.operators.relational import union_all
 from omspark.plans import build, hierarchy, history, quality, reports
+from omspark.plans.fact import FACT_COLUMNS
 from omspark.plans.quarantine import write_quarantine
 from omspark.plans.models import Models
 from omspark.sources.raw import RawTables
@@ -21,6 +22,8 @@ from omspark.sources.csv import csv_export, csv_ingest
 from omspark.sources.schemas import PRIMARY_KEYS, RAW_TABLES, SCHEMAS, landing_schema
 from omspark.sources.sinks import materialize_table, materialize_view, publish_to_schema
 from omspark.sources.storage import fresh_location
+from omspark.streaming import events as event_streams
+from omspark.streaming import orders as order_streams
 
 
 def _models(spark: SparkSession, source_dir: str) -> Models:
@@ -494,3 +497,74 @@ def ingest_events_csv(
         csv_export(RawTables(spark, source_dir).events_raw, csv_path)
     events = csv_ingest(spark, csv_path, SCHEMAS["events_raw"])
     return materialize_table(events, "events", root=root)
+
+
+# --- streaming ------------------------------------------------------------------
+
+
+def _stream_locations(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = fresh_location(spark, name)
+    return f"{base}/table", f"{base}/progress"
+
+
+def events_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the event feed once per event id; a fresh table and progress folder."""
+    table, progress = _stream_locations(spark, "events_stream_ingest")
+    return event_streams.run_ingest(spark, source_dir, table, progress)
+
+
+def event_counts_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct events per hourly window and type over the event feed."""
+    table, progress = _stream_locations(spark, "event_counts_hourly")
+    return event_streams.run_hourly(spark, source_dir, table, progress)
+
+
+def events_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries, late deliveries and largest delay per event type."""
+    state, progress = _stream_locations(spark, "events_late_arrivals")
+    return event_streams.run_late_arrivals(spark, source_dir, state, progress)
+
+
+_ORDERS_DDL = (
+    "orderid bigint, orderdate date, customerid bigint, storeid bigint, employeeid bigint, "
+    "status string, updatedat timestamp_ntz"
+)
+_FACT_DDL = (
+    "orderid bigint, orderdate date, customerid bigint, statuscd string, statusdesc string, "
+    "updatedat timestamp_ntz, ordercount bigint, revenue decimal(31,2), cost decimal(31,2)"
+)
+_CUSTOMER_REVENUE_DDL = (
+    "customerid bigint, customername string, ordercount bigint, revenue decimal(38,2)"
+)
+
+
+def order_changes_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert the order change feed into a current-orders table."""
+    base = fresh_location(spark, "order_changes_stream_upsert")
+    tables = order_streams.OrderTables(f"{base}/tables")
+    order_streams.run_order_tables(spark, source_dir, tables, f"{base}/progress")
+    return order_streams.read_table(spark, tables.orders, _ORDERS_DDL).select(
+        *[f.name for f in SCHEMAS["order_headers"].fields]
+    )
+
+
+def orders_fact_streaming(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintain the order fact incrementally from the order and line feeds."""
+    base = fresh_location(spark, "orders_fact_streaming")
+    tables = order_streams.OrderTables(f"{base}/tables")
+    products = RawTables(spark, source_dir).products
+    order_streams.run_order_tables(spark, source_dir, tables, f"{base}/progress", products)
+    return order_streams.read_table(spark, tables.fact, _FACT_DDL).select(*FACT_COLUMNS)
+
+
+def customer_revenue_streaming(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the customer revenue report current from the order and line feeds."""
+    base = fresh_location(spark, "customer_revenue_streaming")
+    tables = order_streams.OrderTables(f"{base}/tables")
+    raw = RawTables(spark, source_dir)
+    order_streams.run_order_tables(
+        spark, source_dir, tables, f"{base}/progress", raw.products, raw.customers
+    )
+    return order_streams.read_table(spark, tables.customer_revenue, _CUSTOMER_REVENUE_DDL).select(
+        "customerid", "customername", "ordercount", "revenue"
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from omspark.functions.expressions import ACCEPTED_STATUS_CODES
 from omspark.operators.relational import union_all
-from omspark.plans import build, hierarchy, history, quality, reports
+from omspark.plans import build, forecast, hierarchy, history, propensity, quality, reports
 from omspark.plans.fact import FACT_COLUMNS
 from omspark.plans.quarantine import write_quarantine
 from omspark.plans.models import Models
@@ -568,3 +568,18 @@ def customer_revenue_streaming(spark: SparkSession, source_dir: str) -> DataFram
     return order_streams.read_table(spark, tables.customer_revenue, _CUSTOMER_REVENUE_DDL).select(
         "customerid", "customername", "ordercount", "revenue"
     )
+
+
+# --- forecasting and scoring -----------------------------------------------------
+
+
+def store_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next month's revenue forecast per store against its monthly target share."""
+    m = _models(spark, source_dir)
+    return forecast.forecast_next_month(m.fact_keyed, m.raw.salestargets)
+
+
+def order_cancellation_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cancellation probability of each in-progress order."""
+    m = _models(spark, source_dir)
+    return propensity.cancellation_propensity(m.current_orders, m.orders_fact)

@@ -7,6 +7,10 @@ partitions (dynamic partition overwrite). The combined rows are materialised
 under the checkpoint folder first, because a job cannot overwrite files it is
 still reading. Rerunning a merge with the same changes rewrites the same rows,
 so a retried or restarted batch changes nothing.
+
+Every rewritten bucket also receives one placeholder row, so a bucket whose
+rows all went away is still replaced (dynamic overwrite leaves a partition
+alone when no row is written to it). :func:`read_bucketed` hides placeholders.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from omspark.operators.relational import latest_per_key
 from omspark.sources.storage import cut_lineage
 
 BUCKET = "bucket"
+PLACEHOLDER = "__placeholder"
 DEFAULT_BUCKETS = 64
 
 
@@ -35,6 +40,44 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def read_bucketed(spark: SparkSession, path: str, keep_bucket: bool = False) -> DataFrame | None:
+    """Rows of a bucketed data set (placeholders removed), or None before its first write."""
+    df = read_if_exists(spark, path)
+    if df is None:
+        return None
+    if PLACEHOLDER in df.columns:
+        df = df.where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER)
+    return df if keep_bucket else df.drop(BUCKET)
+
+
+def touched_buckets(df: DataFrame, keys: Sequence[str], buckets: int) -> list[int]:
+    """Buckets of the rows' non-NULL keys: at most ``buckets`` small integers."""
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    rows = df.where(present).select(bucket_of(keys, buckets).alias("b")).distinct().collect()
+    return sorted(r[0] for r in rows)
+
+
+def write_buckets(rows: DataFrame, path: str, touched: Sequence[int]) -> None:
+    """Replace the ``touched`` buckets at ``path`` with ``rows`` (which carry ``bucket``)."""
+    spark = rows.sparkSession
+    data = [c for c in rows.columns if c != BUCKET]
+    marks = spark.createDataFrame([(int(b),) for b in touched], f"{BUCKET} int").select(
+        *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in data],
+        F.col(BUCKET),
+        F.lit(True).alias(PLACEHOLDER),
+    )
+    out = rows.select(*data, BUCKET, F.lit(False).alias(PLACEHOLDER)).unionByName(marks)
+    (
+        cut_lineage(out)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
 def merge_buckets(
     spark: SparkSession,
     path: str,
@@ -42,30 +85,56 @@ def merge_buckets(
     keys: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
     buckets: int = DEFAULT_BUCKETS,
+    new_only: Sequence[str] = (),
 ) -> DataFrame:
-    """Merge ``changes`` into the bucketed data set at ``path`` and return a scan of it.
+    """Merge ``changes`` into the bucketed data set at ``path`` and return its rows.
 
     ``combine`` receives old and new rows of the touched buckets (same columns
     as ``changes`` plus ``bucket``) and returns the rows those buckets should
-    hold. The list of touched buckets is at most ``buckets`` long.
+    hold. Columns listed in ``new_only`` exist only on new rows; old rows get
+    NULL there.
     """
     staged = changes.withColumn(BUCKET, bucket_of(keys, buckets))
     touched = sorted(r[0] for r in staged.select(BUCKET).distinct().collect())
-    existing = read_if_exists(spark, path)
+    existing = read_bucketed(spark, path, keep_bucket=True)
     if not touched:
-        return existing if existing is not None else staged.drop(BUCKET)
+        current = read_bucketed(spark, path)
+        return current if current is not None else changes
     if existing is not None:
-        old = existing.where(F.col(BUCKET).isin(touched)).select(*staged.columns)
+        old = existing.where(F.col(BUCKET).isin(touched)).select(
+            *[
+                F.lit(None).cast(staged.schema[c].dataType).alias(c) if c in new_only else F.col(c)
+                for c in staged.columns
+            ]
+        )
         staged = old.unionByName(staged)
     merged = combine(staged)
-    merged = cut_lineage(merged.select(*[c for c in merged.columns if c != BUCKET], BUCKET))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
+    write_buckets(merged, path, touched)
+    return read_bucketed(spark, path)
+
+
+def replace_by_key(
+    spark: SparkSession,
+    path: str,
+    rows: DataFrame,
+    key: str,
+    bucket_keys: Sequence[str] | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Store ``rows``, each replacing any stored row with the same ``key``.
+
+    ``bucket_keys`` chooses the partitioning (default: ``key``); rows of one
+    key must always fall in the same bucket.
+    """
+    fresh = rows.withColumn("__fresh", F.lit(1))
+
+    def combine(stacked: DataFrame) -> DataFrame:
+        marked = stacked.withColumn("__fresh", F.coalesce(F.col("__fresh"), F.lit(0)))
+        return latest_per_key(marked, key, "__fresh").drop("__fresh")
+
+    return merge_buckets(
+        spark, path, fresh, list(bucket_keys or [key]), combine, buckets, new_only=["__fresh"]
     )
-    return spark.read.parquet(path)
 
 
 def upsert_latest(

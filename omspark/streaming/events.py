@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from omspark.operators.merge import read_if_exists
+from omspark.sources.schemas import SCHEMAS
 from omspark.streaming.feeds import feed_stream, run_until_caught_up
 
 LATE_AFTER_SECONDS = 3600
@@ -207,18 +208,25 @@ def late_arrival_report(spark: SparkSession, state_path: str) -> DataFrame:
     return state.select("event_type", "deliveries", "late", "max_delay_seconds")
 
 
+HOURLY_DDL = "window_start timestamp_ntz, window_end timestamp_ntz, event_type string, events bigint"
+
+
 def run_ingest(spark: SparkSession, feed_dir: str, table_path: str, checkpoint: str, **kw) -> DataFrame:
+    """Run :func:`ingest_events` until it has caught up; return the events table."""
     run_until_caught_up(ingest_events(spark, feed_dir, table_path, checkpoint, **kw))
-    return spark.read.parquet(table_path)
+    return spark.read.schema(SCHEMAS["events_raw"]).parquet(table_path)
 
 
 def run_hourly(spark: SparkSession, feed_dir: str, table_path: str, checkpoint: str, **kw) -> DataFrame:
+    """Run :func:`count_events_hourly` until it has caught up; return the counts."""
     run_until_caught_up(count_events_hourly(spark, feed_dir, table_path, checkpoint, **kw))
-    return spark.read.parquet(table_path)
+    counts = read_if_exists(spark, table_path)
+    return counts if counts is not None else spark.createDataFrame([], HOURLY_DDL)
 
 
 def run_late_arrivals(
     spark: SparkSession, feed_dir: str, state_path: str, checkpoint: str, **kw
 ) -> DataFrame:
+    """Run :func:`measure_late_arrivals` until it has caught up; return the totals."""
     run_until_caught_up(measure_late_arrivals(spark, feed_dir, state_path, checkpoint, **kw))
     return late_arrival_report(spark, state_path)

@@ -10,8 +10,9 @@ micro-batch sequence drive every table. Each micro-batch
 2. recomputes the order fact for the buckets the batch touched, from the
    stored orders and lines and the static products, and replaces those
    buckets of ``fact``;
-3. optionally keeps ``fact`` copied by customer bucket and recomputes the
-   customer revenue report for the customer buckets touched.
+3. optionally keeps ``fact`` copied by customer bucket (moving an order's
+   row when its customer changes) and recomputes the customer revenue report
+   for the customer buckets touched.
 
 Every step is a pure function of the stored tables and the batch, so a batch
 replayed after a failure rewrites the same rows. Lines may arrive before or
@@ -31,10 +32,12 @@ from omspark.operators.merge import (
     DEFAULT_BUCKETS,
     bucket_of,
     merge_buckets,
-    read_if_exists,
+    read_bucketed,
+    touched_buckets,
     upsert_latest,
+    write_buckets,
 )
-from omspark.operators.relational import latest_per_key, one_per_key
+from omspark.operators.relational import one_per_key
 from omspark.plans import fact as fact_plans
 from omspark.plans import reports, staging
 from omspark.sources.schemas import SCHEMAS
@@ -112,26 +115,6 @@ def _rows(batch: DataFrame, kind: str, columns: list[str]) -> DataFrame:
     return batch.where(F.col("kind") == kind).select(*columns)
 
 
-def _touched(df: DataFrame, key: str, buckets: int) -> list[int]:
-    """Buckets holding the batch's keys: at most ``buckets`` small integers."""
-    return sorted(
-        r[0]
-        for r in df.where(F.col(key).isNotNull())
-        .select(bucket_of([key], buckets).alias("b"))
-        .distinct()
-        .collect()
-    )
-
-
-def _replace_buckets(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
 def apply_order_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -150,11 +133,11 @@ def apply_order_batch(
     merge_buckets(
         spark, tables.lines, lines, ["orderid"], lambda rows: one_per_key(rows, "orderitemid"), n
     )
-    touched = _touched(batch, "orderid", n)
+    touched = touched_buckets(batch, ["orderid"], n)
     if not touched:
         return
-    orders = read_if_exists(spark, tables.orders)
-    stored_lines = read_if_exists(spark, tables.lines)
+    orders = read_bucketed(spark, tables.orders, keep_bucket=True)
+    stored_lines = read_bucketed(spark, tables.lines, keep_bucket=True)
     if orders is None or stored_lines is None:
         return
     in_touched = F.col(BUCKET).isin(touched)
@@ -162,29 +145,54 @@ def apply_order_batch(
     lines_stg = staging.orderitems_stg(stored_lines.where(in_touched).drop(BUCKET))
     fact = fact_plans.orders_fact(orders_stg, lines_stg, staging.products_stg(products))
     fact = cut_lineage(fact.withColumn(BUCKET, bucket_of(["orderid"], n)))
-    _replace_buckets(fact, tables.fact)
+
+    affected = batch.where(F.col("orderid").isNotNull()).select("orderid").distinct()
+    old_fact = None
+    if customers is not None:
+        previous = read_bucketed(spark, tables.fact, keep_bucket=True)
+        if previous is not None:
+            old_fact = cut_lineage(
+                previous.where(in_touched).drop(BUCKET).join(affected, "orderid", "left_semi")
+            )
+    write_buckets(fact, tables.fact, touched)
     if customers is None:
         return
-    # The customer-bucketed copy keeps each customer's facts in one bucket; an
-    # order never changes customer, so its fact stays in the same bucket.
-    by_customer = fact.drop(BUCKET).where(F.col("customerid").isNotNull())
-    merge_buckets(
-        spark,
-        tables.fact_by_customer,
-        by_customer,
-        ["customerid"],
-        lambda rows: latest_per_key(rows, "orderid", "updatedat"),
-        n,
-    )
-    customer_touched = _touched(by_customer, "customerid", n)
-    if not customer_touched:
+    _refresh_customer_revenue(spark, tables, fact.drop(BUCKET), old_fact, affected, customers)
+
+
+def _refresh_customer_revenue(
+    spark: SparkSession,
+    tables: OrderTables,
+    fact: DataFrame,
+    old_fact: DataFrame | None,
+    affected: DataFrame,
+    customers: DataFrame,
+) -> None:
+    """Move the batch's facts within the customer-bucketed copy; recompute touched customers.
+
+    An order's customer may change between versions, so its previous fact row
+    is removed from the old customer's bucket before the new row is added.
+    """
+    n = tables.buckets
+    new_rows = fact.join(affected, "orderid", "left_semi").where(F.col("customerid").isNotNull())
+    customer_keys = new_rows.select("customerid")
+    if old_fact is not None:
+        customer_keys = customer_keys.unionByName(old_fact.select("customerid"))
+    touched = touched_buckets(customer_keys, ["customerid"], n)
+    if not touched:
         return
-    stored = (
-        spark.read.parquet(tables.fact_by_customer).where(F.col(BUCKET).isin(customer_touched)).drop(BUCKET)
+    in_touched = F.col(BUCKET).isin(touched)
+    stored = read_bucketed(spark, tables.fact_by_customer, keep_bucket=True)
+    rows = new_rows.withColumn(BUCKET, bucket_of(["customerid"], n))
+    if stored is not None:
+        kept = stored.where(in_touched).join(affected, "orderid", "left_anti")
+        rows = kept.unionByName(rows)
+    write_buckets(rows, tables.fact_by_customer, touched)
+    facts = read_bucketed(spark, tables.fact_by_customer, keep_bucket=True)
+    report = reports.customer_revenue(
+        facts.where(in_touched).drop(BUCKET), staging.customers_stg(customers)
     )
-    report = reports.customer_revenue(stored, staging.customers_stg(customers))
-    report = cut_lineage(report.withColumn(BUCKET, bucket_of(["customerid"], n)))
-    _replace_buckets(report, tables.customer_revenue)
+    write_buckets(report.withColumn(BUCKET, bucket_of(["customerid"], n)), tables.customer_revenue, touched)
 
 
 def maintain_order_tables(
@@ -230,7 +238,7 @@ def run_order_tables(
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A maintained table without its bucket column (empty before the first batch)."""
-    df = read_if_exists(spark, path)
+    df = read_bucketed(spark, path)
     if df is None:
         return spark.createDataFrame([], schema)
-    return df.drop(BUCKET)
+    return df

@@ -18,25 +18,15 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, key: str, order_by: str) -> DataFrame:
     """Keep, for each ``key``, the row with the greatest ``order_by`` value.
 
-    Written as ``max(struct(order_by, ...))`` per key: a hash aggregate with a
-    partial (map-side) step, so repeated versions and re-deliveries of one key
-    collapse before the shuffle. Ties on ``order_by`` resolve on the remaining
-    columns, which keeps the choice deterministic. Rows whose ``order_by`` is
-    NULL lose to any dated row.
+    Written as ``row_number() = 1`` over ``key``: Spark plans a partial
+    window-group limit before the shuffle, so every task keeps only the newest
+    row per key and repeated versions or re-deliveries of one key never cross
+    the network together. Rows tied on ``(key, order_by)`` must be identical
+    copies (as change extracts deliver them); any one of them is kept. Rows
+    whose ``order_by`` is NULL lose to any dated row.
     """
-    others = [c for c in df.columns if c not in (key, order_by)]
-    packed = F.struct(F.col(order_by).alias("__order"), *[F.col(c) for c in others])
-    latest = df.groupBy(key).agg(F.max(packed).alias("__latest"))
-    return latest.select(
-        *[
-            F.col(key)
-            if c == key
-            else F.col("__latest.__order").alias(order_by)
-            if c == order_by
-            else F.col(f"__latest.{c}").alias(c)
-            for c in df.columns
-        ]
-    )
+    w = Window.partitionBy(key).orderBy(F.col(order_by).desc_nulls_last())
+    return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
 
 
 def one_per_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:

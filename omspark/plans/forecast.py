@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from omspark.functions.expressions import month_start
+from omspark.sources.storage import cut_lineage
 
 MONEY = T.DecimalType(38, 2)
 
@@ -64,20 +65,28 @@ def monthly_history(daily: DataFrame, before_month: Column) -> DataFrame:
 def forecast_next_month(
     fact_with_store: DataFrame,
     salestargets: DataFrame,
-    forecast_month: Column | None = None,
+    forecast_month: Column | str | None = None,
 ) -> DataFrame:
     """Forecast of each store's revenue in ``forecast_month`` from the months before it.
 
-    ``forecast_month`` defaults to the month after the last fact order date.
+    ``forecast_month`` (a date column or ``'YYYY-MM-01'``) defaults to the
+    month after the last fact order date.
     Returns one row per store with history: the forecast month, months of
     history, last month's revenue, the fitted trend per month, the seasonal
     index, the forecast, the monthly share of the yearly target and the
     forecast's share of it.
     """
-    daily = daily_store_revenue(fact_with_store)
+    # Daily revenue per store is small (stores x days): materialise it once so
+    # the history, the fit and the seasonal index do not each rebuild the fact.
+    daily = cut_lineage(daily_store_revenue(fact_with_store))
     if forecast_month is None:
-        last = daily.agg(F.max("orderdate").alias("d"))
-        forecast_month = F.add_months(month_start(last.scalar()), 1)
+        last = daily.agg(F.max("orderdate")).first()[0]
+        if last is None:
+            forecast_month = F.lit(None).cast("date")
+        else:
+            forecast_month = F.add_months(month_start(F.lit(last)), 1)
+    elif isinstance(forecast_month, str):
+        forecast_month = F.lit(forecast_month).cast("date")
     history = monthly_history(daily, forecast_month)
 
     fit = history.groupBy("storeid").agg(

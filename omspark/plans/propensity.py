@@ -22,6 +22,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from omspark.sources.storage import cut_lineage
+
 COMPLETED, CANCELLED, IN_PROGRESS = "02", "03", "01"
 PRIOR_WEIGHT = 10.0
 """Pseudo-orders at the overall rate added to each customer's and store's rate."""
@@ -134,7 +136,9 @@ def score(model: PropensityModel, rows: DataFrame) -> DataFrame:
 
 def cancellation_propensity(orders: DataFrame, fact: DataFrame) -> DataFrame:
     """Score in-progress orders: ``orderid, orderdate, customerid, storeid, cancel_probability``."""
-    features = with_target_rates(order_features(orders, fact))
+    # One row per order; materialised once so the rate lookups, the scaler, every
+    # optimiser pass and the scoring read it instead of rebuilding the fact.
+    features = cut_lineage(with_target_rates(order_features(orders, fact)))
     model = train(features.where(F.col("label").isNotNull()))
     in_progress = features.where(F.col("status") == IN_PROGRESS)
     return score(model, in_progress).select(

@@ -180,11 +180,11 @@ def measure_late_arrivals(
                     F.max("max_delay_seconds").alias("max_delay_seconds"),
                 )
             )
-        newest = batch.agg(F.max("created_at").alias("m")).select(
-            F.greatest(prior_col, F.col("m")).alias("newest_seen")
-        )
+        batch_max = batch.agg(F.max("created_at")).first()[0]
+        seen = [t for t in (prior_max, batch_max) if t is not None]
+        newest = F.lit(max(seen) if seen else None).cast("timestamp_ntz")
         (
-            per_type.crossJoin(newest)
+            per_type.withColumn("newest_seen", newest)
             .coalesce(1)
             .write.mode("overwrite")
             .parquet(f"{state_path}/batch={batch_id}")

@@ -59,8 +59,15 @@ def touched_buckets(df: DataFrame, keys: Sequence[str], buckets: int) -> list[in
     return sorted(r[0] for r in rows)
 
 
-def write_buckets(rows: DataFrame, path: str, touched: Sequence[int]) -> None:
-    """Replace the ``touched`` buckets at ``path`` with ``rows`` (which carry ``bucket``)."""
+def write_buckets(
+    rows: DataFrame, path: str, touched: Sequence[int], reads_target: bool = True
+) -> None:
+    """Replace the ``touched`` buckets at ``path`` with ``rows`` (which carry ``bucket``).
+
+    When ``rows`` are computed from the data set at ``path`` itself
+    (``reads_target``), they are materialised under the checkpoint folder
+    first, since a job cannot overwrite files it is still reading.
+    """
     spark = rows.sparkSession
     data = [c for c in rows.columns if c != BUCKET]
     marks = spark.createDataFrame([(int(b),) for b in touched], f"{BUCKET} int").select(
@@ -69,8 +76,12 @@ def write_buckets(rows: DataFrame, path: str, touched: Sequence[int]) -> None:
         F.lit(True).alias(PLACEHOLDER),
     )
     out = rows.select(*data, BUCKET, F.lit(False).alias(PLACEHOLDER)).unionByName(marks)
+    # Rebalancing by bucket lets adaptive execution gather each bucket's rows
+    # into few files, splitting a bucket that is too large for one task.
+    if reads_target:
+        out = cut_lineage(out)
     (
-        cut_lineage(out)
+        out.hint("rebalance", BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)

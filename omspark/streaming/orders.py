@@ -122,8 +122,11 @@ def apply_order_batch(
     products: DataFrame | None,
     customers: DataFrame | None = None,
 ) -> None:
-    """Fold one micro-batch into the maintained tables (see module docstring)."""
-    batch = cut_lineage(batch)
+    """Fold one micro-batch into the maintained tables (see module docstring).
+
+    The batch is re-read from its source files by each step that uses it,
+    which costs less than writing a copy of it.
+    """
     headers = _rows(batch, "order", _HEADER_COLUMNS)
     lines = _rows(batch, "line", _LINE_COLUMNS)
     n = tables.buckets
@@ -154,7 +157,7 @@ def apply_order_batch(
             old_fact = cut_lineage(
                 previous.where(in_touched).drop(BUCKET).join(affected, "orderid", "left_semi")
             )
-    write_buckets(fact, tables.fact, touched)
+    write_buckets(fact, tables.fact, touched, reads_target=False)
     if customers is None:
         return
     _refresh_customer_revenue(spark, tables, fact.drop(BUCKET), old_fact, affected, customers)
@@ -192,7 +195,12 @@ def _refresh_customer_revenue(
     report = reports.customer_revenue(
         facts.where(in_touched).drop(BUCKET), staging.customers_stg(customers)
     )
-    write_buckets(report.withColumn(BUCKET, bucket_of(["customerid"], n)), tables.customer_revenue, touched)
+    write_buckets(
+        report.withColumn(BUCKET, bucket_of(["customerid"], n)),
+        tables.customer_revenue,
+        touched,
+        reads_target=False,
+    )
 
 
 def maintain_order_tables(

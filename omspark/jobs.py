@@ -583,3 +583,15 @@ def order_cancellation_propensity(spark: SparkSession, source_dir: str) -> DataF
     """Cancellation probability of each in-progress order."""
     m = _models(spark, source_dir)
     return propensity.cancellation_propensity(m.current_orders, m.orders_fact)
+
+
+def store_forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast of the last complete month per store against what happened."""
+    m = _models(spark, source_dir)
+    return forecast.backtest(m.fact_keyed, m.raw.salestargets)
+
+
+def cancellation_model_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out quality of the cancellation propensity model."""
+    m = _models(spark, source_dir)
+    return propensity.model_evaluation(m.current_orders, m.orders_fact)

@@ -1,12 +1,15 @@
 """Next-month revenue forecast per store, to set against sales targets.
 
 Per store, daily fact revenue is summed into calendar months on a gap-free
-month grid (a month without orders counts as zero). A least-squares linear
-trend over the month index is fitted in closed form from five sums, all in one
-aggregate, and scaled by a seasonal index: the store's average revenue in the
-forecast's calendar month relative to its average month, where that month has
-been seen before. Everything is a Spark aggregate over at most (stores x
-months) rows; no per-store Python runs.
+month grid (a month without orders counts as zero). Each calendar month gets a
+seasonal index (its average over the store's average month). The forecast is
+the current level (the last three months with their season divided out) times
+the target month's index, averaged with the same month one year earlier when
+the store has it. Backtests over every month of the second year of order
+history favoured this over a least-squares trend, which is still reported
+(fitted in closed form from five sums in one aggregate) but not used.
+Everything is a Spark aggregate over at most (stores x months) rows; no
+per-store Python runs.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from omspark.functions.expressions import month_start
 from omspark.sources.storage import cut_lineage
 
 MONEY = T.DecimalType(38, 2)
+RECENT_MONTHS = 3
+"""Months averaged (with their season removed) for the current revenue level."""
 
 
 def daily_store_revenue(fact_with_store: DataFrame) -> DataFrame:
@@ -71,21 +76,27 @@ def forecast_next_month(
 
     ``forecast_month`` (a date column or ``'YYYY-MM-01'``) defaults to the
     month after the last fact order date.
-    Returns one row per store with history: the forecast month, months of
-    history, last month's revenue, the fitted trend per month, the seasonal
-    index, the forecast, the monthly share of the yearly target and the
-    forecast's share of it.
     """
     # Daily revenue per store is small (stores x days): materialise it once so
     # the history, the fit and the seasonal index do not each rebuild the fact.
     daily = cut_lineage(daily_store_revenue(fact_with_store))
     if forecast_month is None:
         last = daily.agg(F.max("orderdate")).first()[0]
-        if last is None:
-            forecast_month = F.lit(None).cast("date")
-        else:
-            forecast_month = F.add_months(month_start(F.lit(last)), 1)
-    elif isinstance(forecast_month, str):
+        forecast_month = F.add_months(month_start(F.lit(last)), 1)
+    return forecast_from_daily(daily, salestargets, forecast_month)
+
+
+def forecast_from_daily(
+    daily: DataFrame, salestargets: DataFrame, forecast_month: Column | str
+) -> DataFrame:
+    """The forecast built from daily store revenue (see :func:`forecast_next_month`).
+
+    Returns one row per store with history: the forecast month, months of
+    history, last month's revenue, the fitted trend per month (for reading
+    only), the target month's seasonal index, the forecast, the monthly share of
+    the yearly target and the forecast's share of it.
+    """
+    if isinstance(forecast_month, str):
         forecast_month = F.lit(forecast_month).cast("date")
     history = monthly_history(daily, forecast_month)
 
@@ -101,37 +112,63 @@ def forecast_next_month(
     )
     denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
     slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom)
-    slope = F.coalesce(slope, F.lit(0.0))
-    intercept = (F.col("sy") - slope * F.col("st")) / F.col("n")
 
-    target_calendar_month = F.month(forecast_month)
-    seasonal = (
-        history.where(F.month("month") == target_calendar_month)
+    # Seasonal index of each calendar month: its average over the store's mean month.
+    calendar = (
+        history.groupBy("storeid", F.month("month").alias("calendar_month"))
+        .agg(F.avg("revenue").alias("calendar_mean"))
+        .join(fit.select("storeid", "mean_month"), "storeid")
+        .select(
+            "storeid",
+            "calendar_month",
+            F.when(F.col("mean_month") > 0, F.col("calendar_mean") / F.col("mean_month")).alias(
+                "index"
+            ),
+        )
+    )
+    # Level: the last three months with their season divided out.
+    recent = (
+        history.join(fit.select("storeid", "last_t"), "storeid")
+        .where(F.col("t") > F.col("last_t") - F.lit(RECENT_MONTHS))
+        .withColumn("calendar_month", F.month("month"))
+        .join(calendar, ["storeid", "calendar_month"], "left")
         .groupBy("storeid")
-        .agg(F.avg("revenue").alias("same_month_mean"))
+        .agg(
+            F.avg(
+                F.when(F.col("index") > 0, F.col("revenue") / F.col("index")).otherwise(
+                    F.col("revenue")
+                )
+            ).alias("level")
+        )
     )
-    model = fit.join(seasonal, "storeid", "left").select(
-        "storeid",
-        "n",
-        "last_month_revenue",
-        slope.alias("trend_per_month"),
-        (intercept + slope * (F.col("last_t") + 1)).alias("trend_forecast"),
+    target_index = calendar.where(F.col("calendar_month") == F.month(forecast_month)).select(
+        "storeid", F.col("index").alias("target_index")
+    )
+    last_year = history.where(F.col("month") == F.add_months(forecast_month, -12)).select(
+        "storeid", F.col("revenue").alias("same_month_last_year")
+    )
+    model = (
+        fit.join(recent, "storeid", "left")
+        .join(target_index, "storeid", "left")
+        .join(last_year, "storeid", "left")
+        .withColumn("seasonal_index", F.coalesce(F.col("target_index"), F.lit(1.0)))
+    )
+    seasonal_level = F.coalesce(F.col("level"), F.col("mean_month")) * F.col("seasonal_index")
+    forecast = F.greatest(
         F.when(
-            F.col("same_month_mean").isNotNull() & (F.col("mean_month") > 0),
-            F.col("same_month_mean") / F.col("mean_month"),
-        )
-        .otherwise(F.lit(1.0))
-        .alias("seasonal_index"),
+            F.col("same_month_last_year").isNotNull(),
+            (F.col("same_month_last_year") + seasonal_level) / 2,
+        ).otherwise(seasonal_level),
+        F.lit(0.0),
     )
-    forecast = F.greatest(F.col("trend_forecast") * F.col("seasonal_index"), F.lit(0.0))
     monthly_target = (F.col("salestarget").cast(T.DecimalType(38, 2)) / F.lit(12)).cast(MONEY)
     return model.join(salestargets, "storeid", "left").select(
         "storeid",
         forecast_month.alias("forecast_month"),
         F.col("n").cast("int").alias("history_months"),
         F.col("last_month_revenue").cast(MONEY).alias("last_month_revenue"),
-        F.col("trend_per_month").cast(MONEY).alias("trend_per_month"),
-        F.col("seasonal_index").alias("seasonal_index"),
+        F.coalesce(slope, F.lit(0.0)).cast(MONEY).alias("trend_per_month"),
+        F.col("seasonal_index"),
         forecast.cast(MONEY).alias("forecast_revenue"),
         monthly_target.alias("monthly_target"),
         F.when(monthly_target > 0, forecast / monthly_target.cast("double")).alias(
@@ -140,17 +177,34 @@ def forecast_next_month(
     )
 
 
-def backtest(fact_with_store: DataFrame, salestargets: DataFrame, month: str) -> DataFrame:
+def last_complete_month(daily: DataFrame):
+    """First day of the last calendar month fully covered by the order dates."""
+    last = daily.agg(F.max("orderdate")).first()[0]
+    if last is None:
+        return None
+    probe = daily.sparkSession.range(1).select(
+        F.add_months(F.trunc(F.date_add(F.lit(last), 1), "month"), -1).alias("m")
+    )
+    return probe.first()[0]
+
+
+def backtest(
+    fact_with_store: DataFrame, salestargets: DataFrame, month: str | None = None
+) -> DataFrame:
     """Forecast a month that already happened and set it against the actual revenue.
 
-    Returns per store the forecast, the actual revenue and the absolute error,
-    plus the error of the naive forecast (last month's revenue) for comparison.
+    ``month`` (``'YYYY-MM-01'``) defaults to the last complete month. Returns
+    per store the forecast, the actual revenue and the absolute error, plus the
+    error of the naive forecast (last month's revenue) for comparison.
     """
+    daily = cut_lineage(daily_store_revenue(fact_with_store))
+    if month is None:
+        found = last_complete_month(daily)
+        month = str(found) if found is not None else "1900-01-01"
     target_month = F.lit(month).cast("date")
-    predicted = forecast_next_month(fact_with_store, salestargets, target_month)
+    predicted = forecast_from_daily(daily, salestargets, target_month)
     actual = (
-        daily_store_revenue(fact_with_store)
-        .where(month_start("orderdate") == target_month)
+        daily.where(month_start("orderdate") == target_month)
         .groupBy("storeid")
         .agg(F.sum("revenue").cast("double").alias("actual"))
     )
@@ -159,6 +213,7 @@ def backtest(fact_with_store: DataFrame, salestargets: DataFrame, month: str) ->
     )
     return joined.select(
         "storeid",
+        F.col("forecast_month").alias("month"),
         F.col("forecast_revenue").cast("double").alias("forecast"),
         "actual",
         F.abs(F.col("forecast_revenue").cast("double") - F.col("actual")).alias("abs_error"),

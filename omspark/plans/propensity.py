@@ -134,6 +134,24 @@ def score(model: PropensityModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def model_evaluation(
+    orders: DataFrame, fact: DataFrame, holdout_fraction: float = 0.2, seed: int = 7
+) -> DataFrame:
+    """One row: labelled orders, their cancellation rate and the held-out AUC."""
+    features = cut_lineage(with_target_rates(order_features(orders, fact)))
+    labelled = features.where(F.col("label").isNotNull())
+    model = train(labelled, holdout_fraction, seed)
+    stats = labelled.agg(
+        F.count(F.lit(1)).alias("labelled_orders"), F.avg("label").alias("cancel_rate")
+    )
+    return stats.select(
+        "labelled_orders",
+        "cancel_rate",
+        F.lit(holdout_fraction).alias("holdout_fraction"),
+        F.lit(model.auc).cast("double").alias("holdout_auc"),
+    )
+
+
 def cancellation_propensity(orders: DataFrame, fact: DataFrame) -> DataFrame:
     """Score in-progress orders: ``orderid, orderdate, customerid, storeid, cancel_probability``."""
     # One row per order; materialised once so the rate lookups, the scaler, every

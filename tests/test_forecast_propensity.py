@@ -17,50 +17,51 @@ def _fact_rows(spark, rows):
     return spark.createDataFrame(typed, "storeid bigint, orderdate date, revenue decimal(31,2)")
 
 
-def test_linear_history_forecasts_the_next_value(spark):
-    # Made-up history: store 1 grows by 100 a month, store 2 is flat with a gap month.
+def test_flat_history_forecasts_its_level(spark):
+    # Made-up history: store 1 is flat at 500 with a month without orders,
+    # store 2 grows by 100 a month (trend reported, level used).
     rows = []
     for m in range(1, 11):
-        rows.append((1, dt.date(2025, m, 3), 1000 + 100 * m))
         if m != 4:
-            rows.append((2, dt.date(2025, m, 9), 500))
+            rows.append((1, dt.date(2025, m, 9), 500))
+        rows.append((2, dt.date(2025, m, 3), 1000 + 100 * m))
     fact = _fact_rows(spark, rows)
-    targets = frame(spark, "salestargets", [dict(storeid=1, salestarget=24000)])
+    targets = frame(spark, "salestargets", [dict(storeid=1, salestarget=6000)])
     out = {r.storeid: r for r in forecast.forecast_next_month(fact, targets).collect()}
     assert out[1].forecast_month == dt.date(2025, 11, 1)
-    assert float(out[1].forecast_revenue) == 2100.0
-    assert float(out[1].trend_per_month) == 100.0
     assert out[1].history_months == 10
-    assert float(out[1].monthly_target) == 2000.0
-    assert abs(out[1].forecast_attainment - 1.05) < 1e-9
-    assert out[2].history_months == 10
+    assert float(out[1].forecast_revenue) == 450.0
+    assert float(out[1].monthly_target) == 500.0
+    assert abs(out[1].forecast_attainment - 0.9) < 1e-9
     assert out[2].monthly_target is None
-    expected_flat = 500 * 9 / 10
-    assert abs(float(out[2].forecast_revenue) - round(expected_flat + 0, 2)) < 60
+    assert float(out[2].trend_per_month) == 100.0
+    assert out[2].seasonal_index == 1.0
 
 
-def test_seasonal_index_scales_a_seen_month(spark):
-    # Made-up history: two years, December doubles a flat 1000.
+def test_seasonal_month_blends_last_year_and_level(spark):
+    # Made-up history: flat 1000 a month, December doubles.
     rows = []
     for year in (2023, 2024):
         for m in range(1, 13):
             rows.append((7, dt.date(year, m, 1), 2000 if m == 12 else 1000))
     fact = _fact_rows(spark, rows)
     targets = frame(spark, "salestargets", [])
-    out = forecast.forecast_next_month(fact, targets, F.lit("2024-12-01").cast("date")).first()
+    out = forecast.forecast_next_month(fact, targets, "2024-12-01").first()
     assert out.history_months == 23
     mean = (22 * 1000 + 2000) / 23
     assert abs(out.seasonal_index - 2000 / mean) < 1e-9
-    assert float(out.forecast_revenue) > 1700
+    assert abs(float(out.forecast_revenue) - 2000.0) <= 0.01
 
 
 def test_backtest_reports_errors(spark):
-    rows = [(1, dt.date(2025, m, 1), 1000 + 10 * m) for m in range(1, 13)]
+    rows = [(1, dt.date(2025, m, 1), 1000) for m in range(1, 13)]
+    rows += [(1, dt.date(2025, 12, 31), 0)]
     fact = _fact_rows(spark, rows)
     targets = frame(spark, "salestargets", [])
-    bt = forecast.backtest(fact, targets, "2025-12-01").first()
-    assert bt.actual == 1120.0
-    assert bt.abs_error < 1e-6
+    bt = forecast.backtest(fact, targets).first()
+    assert bt.month == dt.date(2025, 12, 1)
+    assert bt.actual == 1000.0
+    assert bt.abs_error < 1e-6 and bt.naive_abs_error < 1e-6
 
 
 def test_propensity_learns_a_planted_signal(spark):

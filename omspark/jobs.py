@@ -595,3 +595,13 @@ def cancellation_model_evaluation(spark: SparkSession, source_dir: str) -> DataF
     """Held-out quality of the cancellation propensity model."""
     m = _models(spark, source_dir)
     return propensity.model_evaluation(m.current_orders, m.orders_fact)
+
+
+def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How order versions move between status codes."""
+    return reports.order_status_transitions(RawTables(spark, source_dir).order_headers)
+
+
+def payment_method_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments, amount and refunds per exact payment method value."""
+    return reports.payment_method_variants(RawTables(spark, source_dir).payments)

@@ -2,9 +2,10 @@
 
 The walk is breadth-first: each round joins the current frontier of
 (node, ancestor) pairs with the parent edges, keeping only pairs not found in
-an earlier round. It runs as many rounds as the deepest chain, each a pair of
-distributed joins; every round's frontier is checkpointed so the plan does not
-grow with the depth.
+an earlier round (which ends walks around cycles). It runs as many rounds as
+the deepest chain, each a pair of distributed joins. Every round's new pairs
+are checkpointed once, so each pair is written once and no round's plan
+carries the joins of the rounds before it.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from omspark.operators.relational import union_all
 from omspark.sources.storage import cut_lineage
 
 
@@ -38,8 +40,9 @@ def ancestors(
             F.lit(1).alias("depth"),
         )
     )
-    found = frontier
+    rounds = [frontier]
     while True:
+        found = union_all(r.select(node, ancestor) for r in rounds)
         step = (
             frontier.join(links, F.col(ancestor) == F.col("__child"))
             .select(
@@ -48,12 +51,12 @@ def ancestors(
                 (F.col("depth") + 1).alias("depth"),
             )
             .where(F.col(ancestor) != F.col(node))
-            .join(found.select(node, ancestor), [node, ancestor], "left_anti")
+            .join(found, [node, ancestor], "left_anti")
             .dropDuplicates([node, ancestor])
         )
         step = cut_lineage(step)
         if step.isEmpty():
             break
-        found = cut_lineage(found.unionByName(step))
+        rounds.append(step)
         frontier = step
-    return found.select(node, ancestor, F.col("depth").cast("int").alias("depth"))
+    return union_all(rounds).select(node, ancestor, F.col("depth").cast("int").alias("depth"))

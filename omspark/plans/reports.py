@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -470,3 +470,32 @@ def city_temperature_celsius(city_temperature: DataFrame, places: int = 1) -> Da
 def table_row_count(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One ``(table_name, record_count)`` row per table."""
     return union_all(row_count(df, name.lower()) for name, df in tables.items())
+
+
+def order_status_transitions(order_headers: DataFrame) -> DataFrame:
+    """Number of order version changes per (previous status, next status).
+
+    Versions are the distinct ``(orderid, updatedat)`` rows; the window runs per
+    order, and an order has a handful of versions, so no window partition grows
+    with the data. A NULL status is its own value; the first version of an
+    order has no transition.
+    """
+    w = Window.partitionBy("orderid").orderBy("updatedat")
+    versions = order_headers.dropDuplicates(["orderid", "updatedat"]).select(
+        "orderid", "updatedat", "status"
+    )
+    steps = versions.select(
+        F.lag("status").over(w).alias("from_status"),
+        F.col("status").alias("to_status"),
+        F.row_number().over(w).alias("version"),
+    ).where(F.col("version") > 1)
+    return steps.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
+
+
+def payment_method_variants(payments: DataFrame) -> DataFrame:
+    """Payments and amount per exact method value (case, spaces and NULL kept apart)."""
+    return payments.groupBy("payment_method").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum("amount").alias("amount"),
+        F.count_if(F.col("amount") < 0).alias("refunds"),
+    )

@@ -9,11 +9,12 @@ after a stop, leaves the snapshot unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omspark.operators.merge import DEFAULT_BUCKETS, merge_buckets
 from omspark.operators.relational import one_per_key
+from omspark.operators.sequence import adjacent_value
 
 HISTORY_COLUMNS: tuple[str, ...] = (
     "orderid",
@@ -45,16 +46,16 @@ def order_versions(order_headers: DataFrame) -> DataFrame:
 def close_versions(versions: DataFrame) -> DataFrame:
     """Add ``valid_to`` (next version's start) and ``is_current`` per order.
 
-    The window is partitioned by order, and an order has a handful of
-    versions, so no partition of the window grows with the data.
+    The next version is found by :func:`adjacent_value`, which range-partitions
+    on ``(orderid, valid_from)``, so an order with very many versions is spread
+    over several tasks instead of filling one.
     """
-    w = Window.partitionBy("orderid").orderBy("valid_from")
-    nxt = F.lead("valid_from").over(w)
-    return versions.select(
+    closed = adjacent_value(versions, "orderid", "valid_from", "valid_from", "valid_to", "next")
+    return closed.select(
         "orderid",
         "valid_from",
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
         *[c for c in versions.columns if c not in ("orderid", "valid_from")],
     )
 

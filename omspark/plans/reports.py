@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,7 @@ from omspark.operators.relational import (
     union_all,
     where_equals_scalar,
 )
+from omspark.operators.sequence import adjacent_value
 
 MONEY_TOTAL = T.DecimalType(38, 2)
 PAYMENT_METHODS: tuple[str, ...] = ("bank_transfer", "credit_card", "gift_card")
@@ -475,21 +476,20 @@ def table_row_count(tables: Mapping[str, DataFrame]) -> DataFrame:
 def order_status_transitions(order_headers: DataFrame) -> DataFrame:
     """Number of order version changes per (previous status, next status).
 
-    Versions are the distinct ``(orderid, updatedat)`` rows; the window runs per
-    order, and an order has a handful of versions, so no window partition grows
-    with the data. A NULL status is its own value; the first version of an
-    order has no transition.
+    Versions are the distinct ``(orderid, updatedat)`` rows. The previous
+    version is found by :func:`adjacent_value`, which spreads an order with
+    very many versions over several tasks. A NULL status is its own value; the
+    first version of an order has no transition.
     """
-    w = Window.partitionBy("orderid").orderBy("updatedat")
     versions = order_headers.dropDuplicates(["orderid", "updatedat"]).select(
-        "orderid", "updatedat", "status"
-    )
-    steps = versions.select(
-        F.lag("status").over(w).alias("from_status"),
-        F.col("status").alias("to_status"),
-        F.row_number().over(w).alias("version"),
-    ).where(F.col("version") > 1)
-    return steps.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
+        "orderid", "updatedat", F.struct("status").alias("state")
+    )
+    steps = adjacent_value(versions, "orderid", "updatedat", "state", "previous", "previous")
+    return (
+        steps.where(F.col("previous").isNotNull())
+        .groupBy(F.col("previous.status").alias("from_status"), F.col("state.status").alias("to_status"))
+        .agg(F.count(F.lit(1)).alias("transitions"))
+    )
 
 
 def payment_method_variants(payments: DataFrame) -> DataFrame:

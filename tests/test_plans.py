@@ -46,9 +46,7 @@ def test_customer_scan_is_pruned(spark):
 
 def test_state_filter_reaches_the_customer_scan(spark):
     m = Models(RawTables(spark, data_dir("sf0.001")))
-    state = m.raw.customers.select("state").limit(0)
-    df = reports.profit_by_state(m.orders_fact, m.customers_stg, spark.range(1).selectExpr("'X' as state"))
-    del state
-    plan = _plan(df)
+    one_state = spark.range(1).selectExpr("'X' as state")
+    plan = _plan(reports.profit_by_state(m.orders_fact, m.customers_stg, one_state))
     line = next(x for x in plan.splitlines() if "customers.parquet" in x)
-    assert "IsNotNull(state)" in line or "EqualTo(state" in line or "state" in line.split("PushedFilters:")[1]
+    assert "EqualTo(state,ScalarSubquery" in line.split("PushedFilters:")[1]

@@ -50,3 +50,14 @@ def test_state_filter_reaches_the_customer_scan(spark):
     plan = _plan(reports.profit_by_state(m.orders_fact, m.customers_stg, one_state))
     line = next(x for x in plan.splitlines() if "customers.parquet" in x)
     assert "EqualTo(state,ScalarSubquery" in line.split("PushedFilters:")[1]
+
+
+def test_latest_version_is_limited_before_the_shuffle(spark):
+    plan = _plan(jobs.order_headers_current(spark, data_dir("sf0.001")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_fact_uses_hash_aggregation(spark):
+    plan = _plan(Models(RawTables(spark, data_dir("sf0.001"))).orders_fact)
+    assert "SortAggregate" not in plan
+    assert "HashAggregate" in plan

@@ -330,7 +330,8 @@ def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged order lines whose order id has no staged order."""
     m = _models(spark, source_dir)
-    return quality.check_relationships(m.orderitems_stg, "orderid", m.orders_stg, "orderid")
+    # orders_stg holds one row per distinct order id, so its ids are the extract's.
+    return quality.check_relationships(m.orderitems_stg, "orderid", m.order_ids, "orderid")
 
 
 def check_string_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:

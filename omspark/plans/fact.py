@@ -62,7 +62,8 @@ def fact_lines(
 ) -> DataFrame:
     """Lines behind the fact, with their product's columns attached.
 
-    ``orders`` supplies the current order ids (a semi join: one row per line).
+    ``orders`` supplies the current order ids, e.g. the distinct ids of the
+    change extract (a semi join: one row per line).
     Adds ``linecost`` = quantity x supplierprice.
     """
     return (

@@ -29,6 +29,15 @@ class Models:
     def current_orders(self) -> DataFrame:
         return staging.current_orders(self.raw.order_headers)
 
+    @cached_property
+    def order_ids(self) -> DataFrame:
+        """Distinct order ids of the change extract: the ids of the current orders.
+
+        A partial aggregate, much cheaper than the latest-version window when only
+        the ids are needed.
+        """
+        return self.raw.order_headers.select("orderid").distinct()
+
     @cached_property
     def lines(self) -> DataFrame:
         return staging.distinct_lines(self.raw.orderitems)
@@ -80,4 +89,4 @@ class Models:
 
     @cached_property
     def fact_lines(self) -> DataFrame:
-        return fact_plans.fact_lines(self.current_orders, self.orderitems_stg, self.products_stg)
+        return fact_plans.fact_lines(self.order_ids, self.orderitems_stg, self.products_stg)

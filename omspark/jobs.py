@@ -357,7 +357,7 @@ def check_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_record_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landing tables below their minimum row count."""
-    return quality.check_record_counts(_models(spark, source_dir).landing)
+    return quality.check_record_counts(_models(spark, source_dir).landing_for_counts)
 
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -397,7 +397,7 @@ def source_freshness(
 def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violation count and pass/fail of each of the nine configured tests."""
     m = _models(spark, source_dir)
-    return quality.check_suite(quality.configured_checks(m, m.landing))
+    return quality.check_suite(quality.configured_checks(m, m.landing_for_counts))
 
 
 def check_suite_selected(
@@ -407,7 +407,7 @@ def check_suite_selected(
 ) -> DataFrame:
     """The configured tests named in ``select`` (unknown names ignored)."""
     m = _models(spark, source_dir)
-    report = quality.check_suite(quality.configured_checks(m, m.landing), select)
+    report = quality.check_suite(quality.configured_checks(m, m.landing_for_counts), select)
     if report is None:
         return spark.createDataFrame([], "check_name string, failures bigint, status string")
     return report

@@ -87,6 +87,11 @@ class Models:
             "orderitems": self.lines,
         }
 
+    @cached_property
+    def landing_for_counts(self) -> dict[str, DataFrame]:
+        """Landing tables for row counting: orders as their distinct ids (same count)."""
+        return dict(self.landing, orders=self.order_ids)
+
     @cached_property
     def fact_lines(self) -> DataFrame:
         return fact_plans.fact_lines(self.order_ids, self.orderitems_stg, self.products_stg)

@@ -349,7 +349,7 @@ def configured_checks(models, landing: Mapping[str, DataFrame]) -> dict[str, Cal
     """The nine configured tests as ``name -> builder of a one-row failure count``.
 
     ``models`` supplies ``customers_stg``, ``orders_stg``, ``orderitems_stg``,
-    ``orders_fact`` and the raw ``customers``. Builders are lazy so a selected
+    ``orders_fact`` and the raw ``customers``; ``landing`` is only counted. Builders are lazy so a selected
     subset computes only what it needs.
     """
     raw_customers = models.raw.customers

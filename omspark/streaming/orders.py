@@ -15,8 +15,9 @@ micro-batch sequence drive every table. Each micro-batch
    for the customer buckets touched.
 
 Every step is a pure function of the stored tables and the batch, so a batch
-replayed after a failure rewrites the same rows. Lines may arrive before or
-after their order.
+replayed after a failure rewrites the same rows. The fact table is written
+last because it also records which customer bucket each order's fact was
+placed in. Lines may arrive before or after their order.
 """
 
 from __future__ import annotations
@@ -149,18 +150,18 @@ def apply_order_batch(
     fact = fact_plans.orders_fact(orders_stg, lines_stg, staging.products_stg(products))
     fact = cut_lineage(fact.withColumn(BUCKET, bucket_of(["orderid"], n)))
 
-    affected = batch.where(F.col("orderid").isNotNull()).select("orderid").distinct()
-    old_fact = None
     if customers is not None:
+        # The fact table still holds where each order's fact sat before this
+        # batch; it is written last, so a replayed batch sees the same placement.
+        affected = batch.where(F.col("orderid").isNotNull()).select("orderid").distinct()
         previous = read_bucketed(spark, tables.fact, keep_bucket=True)
+        old_fact = None
         if previous is not None:
             old_fact = cut_lineage(
                 previous.where(in_touched).drop(BUCKET).join(affected, "orderid", "left_semi")
             )
+        _refresh_customer_revenue(spark, tables, fact.drop(BUCKET), old_fact, affected, customers)
     write_buckets(fact, tables.fact, touched, reads_target=False)
-    if customers is None:
-        return
-    _refresh_customer_revenue(spark, tables, fact.drop(BUCKET), old_fact, affected, customers)
 
 
 def _refresh_customer_revenue(

@@ -123,3 +123,22 @@ def test_order_streams_match_batch_after_restart(spark, workdir):
     report = read_bucketed(spark, tables.customer_revenue)
     batch_report = jobs.customer_revenue(spark, source)
     assert normalise(report.select(*batch_report.columns).collect()) == normalise(batch_report.collect())
+
+
+def test_replayed_order_batch_changes_nothing(spark, workdir):
+    """Applying the same micro-batch twice (a replay after a failure) is harmless."""
+    source = data_dir("odd")
+    raw = RawTables(spark, source)
+    tables = order_streams.OrderTables(f"{workdir}/tables", buckets=8)
+    headers = order_streams._tag(raw.order_headers, "order")
+    lines = order_streams._tag(raw.orderitems, "line")
+    first_half = headers.where("orderid % 2 = 0").unionByName(lines.where("orderitemid % 2 = 0"))
+    rest = headers.where("orderid % 2 = 1").unionByName(lines.where("orderitemid % 2 = 1"))
+    order_streams.apply_order_batch(spark, first_half, tables, raw.products, raw.customers)
+    order_streams.apply_order_batch(spark, rest, tables, raw.products, raw.customers)
+    order_streams.apply_order_batch(spark, rest, tables, raw.products, raw.customers)
+    report = read_bucketed(spark, tables.customer_revenue)
+    batch_report = jobs.customer_revenue(spark, source)
+    assert normalise(report.select(*batch_report.columns).collect()) == normalise(batch_report.collect())
+    fact = read_bucketed(spark, tables.fact).select(*jobs.FACT_COLUMNS)
+    assert normalise(fact.collect()) == normalise(jobs.orders_fact(spark, source).collect())

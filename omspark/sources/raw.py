@@ -16,21 +16,35 @@ LOGICAL_NAMES: dict[str, str] = {"orders": "order_headers"}
 """Logical source name -> physical extract name, where they differ."""
 
 
-class RawTables:
-    """Typed access to the raw extracts stored as ``<root>/<table>.<fmt>``.
+DEFAULT_LAYOUT = "{root}/{table}.{fmt}"
+"""Where a table's files live; a file or a folder of part files both work."""
+
 
-    ``fmt`` is any Spark file format (``parquet`` by default). Each call builds
-    a fresh, lazy scan; nothing is read until an action runs.
+class RawTables:
+    """Typed access to the raw extracts stored under ``root``.
+
+    ``fmt`` is any Spark file format (``parquet`` by default); ``layout`` places
+    each table, e.g. ``"{root}/{table}"`` for one folder per table or
+    ``"{root}/{table}/dt=*"`` for date-partitioned drops. A ``root`` that itself
+    contains ``{table}`` is taken as the layout, so every job accepts such a
+    path as its ``source_dir``. Each call builds a fresh, lazy scan; nothing is
+    read until an action runs.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, fmt: str = "parquet", layout: str = DEFAULT_LAYOUT
+    ) -> None:
         self.spark = spark
+        if "{table}" in root:
+            # The root itself is a layout, e.g. "s3a://bucket/oms/{table}".
+            layout, root = root, ""
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.layout = layout
 
     def path(self, table: str) -> str:
         physical = LOGICAL_NAMES.get(table, table)
-        return f"{self.root}/{physical}.{self.fmt}"
+        return self.layout.format(root=self.root, table=physical, fmt=self.fmt)
 
     def table(self, table: str) -> DataFrame:
         """Scan one extract with its declared schema (``source_scan``)."""

@@ -9,6 +9,7 @@ from omspark.functions.expressions import (
     status_decode,
     to_celsius,
     trim_spaces,
+    utc_now,
 )
 
 __all__ = [
@@ -20,4 +21,5 @@ __all__ = [
     "status_decode",
     "to_celsius",
     "trim_spaces",
+    "utc_now",
 ]

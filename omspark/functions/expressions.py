@@ -67,14 +67,20 @@ def to_celsius(fahrenheit: ColumnLike, places: int = 1) -> Column:
     return F.round((_col(fahrenheit) - F.lit(32)) * F.lit(5) / F.lit(9), places)
 
 
-def load_timestamp(as_of: str | None = None) -> Column:
-    """Load stamp for rows: a given wall-clock ``as_of``, else the session's now.
+def utc_now(session_time_zone: str) -> Column:
+    """The current UTC wall-clock time as a zoneless timestamp.
 
-    Run the session in UTC so the zoneless value is UTC wall-clock time.
+    ``localtimestamp`` is the session zone's wall clock; it is shifted from
+    ``session_time_zone`` (``spark.sql.session.timeZone``) to UTC.
     """
+    return F.convert_timezone(F.lit(session_time_zone), F.lit("UTC"), F.localtimestamp())
+
+
+def load_timestamp(as_of: str | None = None, session_time_zone: str = "UTC") -> Column:
+    """Load stamp for rows: a given wall-clock ``as_of``, else the current UTC time."""
     if as_of is not None:
         return F.lit(as_of).cast("timestamp_ntz")
-    return F.localtimestamp()
+    return utc_now(session_time_zone)
 
 
 def month_start(date: ColumnLike) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omspark.functions.expressions import ACCEPTED_STATUS_CODES
+from omspark.functions.expressions import ACCEPTED_STATUS_CODES, utc_now
 from omspark.operators.relational import union_all
 from omspark.plans import build, forecast, hierarchy, history, propensity, quality, reports
 from omspark.plans.fact import FACT_COLUMNS
@@ -388,7 +388,7 @@ def source_freshness(
 ) -> DataFrame:
     """Freshness grade of each landing source at ``as_of`` (None: current UTC time)."""
     raw = RawTables(spark, source_dir)
-    now = as_of if as_of is not None else F.localtimestamp()
+    now = as_of if as_of is not None else utc_now(spark.conf.get("spark.sql.session.timeZone"))
     return quality.source_freshness(
         {name: raw.table(table) for name, table in FRESHNESS_SOURCES.items()}, now
     )

@@ -48,3 +48,19 @@ def test_blank_means_spaces_only(spark):
     got = [r[0] for r in df.select(is_blank("s")).collect()]
     assert got == [True, True, False, False, None]
     assert df.where(is_blank(F.col("s"))).count() == 2
+
+
+def test_utc_now_ignores_the_session_zone(spark):
+    import datetime as dt
+
+    from omspark.functions import utc_now
+
+    before = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Rome")
+    try:
+        got = spark.range(1).select(utc_now("Europe/Rome")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    after = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    assert before - dt.timedelta(seconds=5) <= got <= after + dt.timedelta(seconds=5)

@@ -151,3 +151,10 @@ def test_column_types_counts_code_points_and_numeric_range(spark):
     )
     got = rows_of(quality.check_column_types({"products": padded}, declared), "column_name", "n_records")
     assert sorted(got) == [("name", 1), ("retailprice", 2)]
+
+
+def test_freshness_defaults_to_now(spark):
+    src = source_folder(spark, _clean_tables())
+    report = jobs.source_freshness(spark, src, as_of=None).collect()
+    assert len(report) == 7
+    assert all(r.age_seconds > 0 for r in report)

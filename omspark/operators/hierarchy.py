@@ -1,11 +1,12 @@
 """Walking a parent hierarchy stored as (node, parent) rows.
 
-The walk is breadth-first: each round joins the current frontier of
-(node, ancestor) pairs with the parent edges, keeping only pairs not found in
-an earlier round (which ends walks around cycles). It runs as many rounds as
-the deepest chain, each a pair of distributed joins. Every round's new pairs
-are checkpointed once, so each pair is written once and no round's plan
-carries the joins of the rounds before it.
+The walk uses pointer doubling. A jump table holds, for every node, its
+ancestor exactly ``2^k`` levels up; each round extends every pair found so
+far through that jump, keeps the smallest depth per pair, and squares the jump.
+Rounds grow with the logarithm of the deepest chain, not its length. Along a
+walk the smallest depths of distinct ancestors are contiguous, so a round that
+adds no pair ends the walk, cycles included. Each round's results are
+checkpointed, so no round's plan carries the joins of the rounds before it.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from omspark.operators.relational import union_all
 from omspark.sources.storage import cut_lineage
 
 
@@ -31,32 +31,38 @@ def ancestors(
     depth. Returns ``(node, ancestor, depth)``.
     """
     links = edges.where(F.col(parent).isNotNull() & (F.col(parent) != F.col(node))).select(
-        F.col(node).alias("__child"), F.col(parent).alias("__parent")
+        F.col(node).alias("__from"), F.col(parent).alias("__to")
     )
-    frontier = cut_lineage(
+    jump = cut_lineage(links)
+    pairs = cut_lineage(
         links.select(
-            F.col("__child").alias(node),
-            F.col("__parent").alias(ancestor),
-            F.lit(1).alias("depth"),
+            F.col("__from").alias(node), F.col("__to").alias(ancestor), F.lit(1).alias("depth")
         )
     )
-    rounds = [frontier]
-    while True:
-        found = union_all(r.select(node, ancestor) for r in rounds)
-        step = (
-            frontier.join(links, F.col(ancestor) == F.col("__child"))
+    known = pairs.count()
+    reach = 1
+    while known:
+        through = pairs.select(
+            F.col(node).alias("__to"), F.col(ancestor), F.col("depth").alias("__rest")
+        )
+        extended = (
+            jump.join(through, "__to")
             .select(
-                F.col(node),
-                F.col("__parent").alias(ancestor),
-                (F.col("depth") + 1).alias("depth"),
+                F.col("__from").alias(node),
+                F.col(ancestor),
+                (F.col("__rest") + F.lit(reach)).alias("depth"),
             )
             .where(F.col(ancestor) != F.col(node))
-            .join(found, [node, ancestor], "left_anti")
-            .dropDuplicates([node, ancestor])
         )
-        step = cut_lineage(step)
-        if step.isEmpty():
+        merged = cut_lineage(
+            pairs.unionByName(extended).groupBy(node, ancestor).agg(F.min("depth").alias("depth"))
+        )
+        found = merged.count()
+        pairs = merged
+        if found == known:
             break
-        rounds.append(step)
-        frontier = step
-    return union_all(rounds).select(node, ancestor, F.col("depth").cast("int").alias("depth"))
+        known = found
+        doubled = jump.alias("a").join(jump.alias("b"), F.col("a.__to") == F.col("b.__from"))
+        jump = cut_lineage(doubled.select(F.col("a.__from").alias("__from"), F.col("b.__to").alias("__to")))
+        reach *= 2
+    return pairs.select(node, ancestor, F.col("depth").cast("int").alias("depth"))

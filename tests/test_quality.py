@@ -158,3 +158,17 @@ def test_freshness_defaults_to_now(spark):
     report = jobs.source_freshness(spark, src, as_of=None).collect()
     assert len(report) == 7
     assert all(r.age_seconds > 0 for r in report)
+
+
+def test_date_order_boundaries(spark):
+    shipments = frame(
+        spark,
+        "online_orders",
+        [
+            dict(order_id=1, order_date="2025-01-02", ship_date="2025-01-01"),
+            dict(order_id=2, order_date="2025-01-02", ship_date="2025-01-02"),
+            dict(order_id=3, order_date="2025-01-02", ship_date=None),
+            dict(order_id=4, order_date="2025-01-02", ship_date="2025-01-05"),
+        ],
+    )
+    assert rows_of(quality.check_date_order(shipments), "order_id") == [(1,)]

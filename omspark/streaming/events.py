@@ -126,6 +126,15 @@ def delivery_delays(batch: DataFrame, prior_max: F.Column) -> DataFrame:
 
 
 def _latest_state(spark: SparkSession, state_path: str, before_batch: int) -> DataFrame | None:
+    """State written by the newest batch before ``before_batch``.
+
+    Micro-batch ids are consecutive, so that is normally ``batch=before_batch-1``,
+    read directly; listing every batch folder is only the fallback.
+    """
+    if before_batch > 0:
+        previous = read_if_exists(spark, f"{state_path}/batch={before_batch - 1}")
+        if previous is not None:
+            return previous
     state = read_if_exists(spark, state_path)
     if state is None:
         return None

@@ -11,15 +11,19 @@ from omspark.sources.raw import RawTables
 from tests.conftest import data_dir
 
 CORE = [
-    "orders_fact",
-    "customer_revenue_direct",
-    "state_revenue",
-    "category_revenue",
-    "payment_reconciliation",
-    "store_target_attainment",
-    "check_foreign_keys",
-    "column_null_profile",
-    "profit_state2",
+    "customers_stg", "orders_stg", "orderitems_stg", "products_stg", "order_headers_current",
+    "orderitems_distinct", "store_revenue", "profit_by_state", "profit_by_state_all",
+    "profit_fact", "total_profit", "customer_order_counts", "customer_revenue_direct",
+    "store_target_attainment", "top_customers_by_revenue", "state_revenue",
+    "monthly_store_revenue", "category_revenue", "supplier_cost", "loss_making_products",
+    "loss_making_orders", "employee_sales", "order_status_summary", "payment_reconciliation",
+    "product_sales_ranking", "customer_first_last_order", "approx_distinct_customers_monthly",
+    "order_revenue_quantiles", "orders_without_lines", "customers_without_orders",
+    "payment_pivot", "online_order_shipping_lag", "city_temperature_celsius", "table_row_count",
+    "payment_method_variants", "check_not_null", "check_unique", "check_accepted_values",
+    "check_relationships", "check_string_not_empty", "check_negative_revenue",
+    "check_date_order", "check_record_counts", "check_primary_keys", "check_foreign_keys",
+    "check_column_types", "column_null_profile", "source_freshness", "run_data_tests",
 ]
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import deque
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -29,7 +30,8 @@ LONGEST_STRETCH = 256
 #: Sequences planned at once.
 PLANNED = 256
 
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+#: Latin letters, then at most three ASCII marks other than an apostrophe, which may start a suffix of its own.
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\\[-`{-~]{0,3})")
 
 
 class WordTokens(dict):
@@ -39,7 +41,7 @@ class WordTokens(dict):
     text handling: they are lower-cased here and go to its merge table directly.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 1 << 18):
+    def __init__(self, tokenizer_json: str, most: int = 1 << 19):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -48,21 +50,26 @@ class WordTokens(dict):
         byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         letters = map(chr, [*range(0x61, 0x7B), *range(0xDF, 0x100)])
         self.spelled = str.maketrans({c: byte_level.pre_tokenize_str(c)[0][0] for c in letters})
-        self.marks: dict[str, bytes] = {"": b""}
+        self.marks: dict[str, bytes] = {}
         sample = "Été, the ÀB straße; no!? naïve. x".split()
         self.direct = all(self._plain(w) == self._full(w) for w in sample)
 
     def _full(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def _plain(self, word: str) -> bytes | None:
         if not (parts := _PLAIN.fullmatch(word)):
             return None
         letters, marks = parts.groups()
-        if marks not in self.marks:
-            self.marks[marks] = self._full(marks)
-        pieces = self.model.tokenize(letters.lower().translate(self.spelled))
-        return np.array([p.id for p in pieces], "<u4").tobytes() + self.marks[marks]
+        letters = letters.lower()
+        ids = self.get(letters.encode()) if letters != word else None
+        if ids is None:
+            ids = array("I", [p.id for p in self.model.tokenize(letters.translate(self.spelled))]).tobytes()
+        if marks:
+            if marks not in self.marks:
+                self.marks[marks] = self._full(marks)
+            ids += self.marks[marks]
+        return ids
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from omspark.llm.frames import column, slices, unused
+from omspark.llm.frames import column, slices, unused, written
 
 #: White space stripped from both ends of a line before it is compared.
 EDGES = " \t\n\x0b\x0c\r"
@@ -87,10 +87,11 @@ def drop_common_lines(docs: DataFrame, shortest: int = 40, documents: int = 5) -
     ``doc_id`` count as one document.
     """
     lines = _line_keys(docs, shortest)
-    common = (
+    common = written(  # a scan, so that the join below can split a line that very many documents hold
         lines.groupBy(F.col("high").alias("h"), F.col("low").alias("l"))
         .agg(F.count_distinct("doc_id").alias("found"), F.max("doc_id").alias("keeper"))
-        .where(F.col("found") >= documents)
+        .where(F.col("found") >= documents),
+        "common_lines",
     )
     marks, of = unused(docs, "dropped"), unused(docs, "of_document")
     dropped = (

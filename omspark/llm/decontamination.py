@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from omspark.llm.frames import slices, text_bytes
+from omspark.llm.frames import slices, text_bytes, written
 from omspark.llm.hashing import WordHasher, run_hashes
 
 #: Words that count as units when they follow a number.
@@ -108,37 +108,49 @@ class _Templates:
         ]
 
 
-def _runs(known=None):
-    """The usable runs of each text; with ``known``, only those whose hash its bits may hold."""
+def _slots_of(texts: _Templates, at: np.ndarray) -> list[list[str | None] | None]:
+    """The values in the placeholders of each run; None for runs without any."""
+    slots = np.append(0, np.cumsum(texts.slot))
+    some = slots[at + RUN] > slots[at]
+    return [texts.values(k) if s else None for k, s in zip(at.tolist(), some.tolist())]
+
+
+def _item_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All usable runs of benchmark items."""
+    for batch in slices(batches):
+        texts = _Templates(batch)
+        at = np.flatnonzero(texts.usable)
+        row = texts.row[at]
+        columns = [batch.column(0).take(pa.array(row)), texts.runs[at].view(np.int64), at - texts.first[row]]
+        yield pa.record_batch([*columns, pa.array(_slots_of(texts, at), pa.list_(pa.string()))], ["id", "run", "place", "slots"])
+
+
+def _passages(known):
+    """Passages whose runs may all be a benchmark's, each once per batch with the documents that hold it."""
+    member = pa.struct([("doc_id", pa.int64()), ("place", pa.int64())])
+    types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.list_(pa.string())), pa.list_(member)]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = _Templates(batch)
             at = np.flatnonzero(texts.usable)
-            if known is not None:
-                bit = (texts.runs[at] >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
-                at = at[(known.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)]
+            bit = (texts.runs[at] >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
+            at = at[(known.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)]
             if not len(at):
                 continue
-            slots = np.append(0, np.cumsum(texts.slot))
-            some = slots[at + RUN] > slots[at]
-            values = [texts.values(k) if s else None for k, s in zip(at.tolist(), some.tolist())]
-            yield pa.record_batch(
-                [
-                    batch.column(0).take(pa.array(texts.row[at])),
-                    pa.array(texts.runs[at].view(np.int64)),
-                    pa.array(at - texts.first[texts.row[at]], pa.int64()),
-                    pa.array(values, pa.list_(pa.string())),
-                ],
-                ["id", "run", "place", "slots"],
-            )
+            ids, row = batch.column(0).to_numpy(), texts.row[at]
+            starts = np.flatnonzero(np.concatenate(([True], (np.diff(at) > 1) | (np.diff(row) > 0))))
+            found: dict[tuple, tuple] = {}
+            for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(at)]):
+                runs, slots = texts.runs[at[a:b]].view(np.int64), _slots_of(texts, at[a:b])
+                held = {"doc_id": int(ids[row[a]]), "place": int(at[a] - texts.first[row[a]])}
+                found.setdefault((runs.tobytes(), repr(slots)), (runs, slots, []))[2].append(held)
+            rows = [(docs[0]["doc_id"], docs[0]["place"], runs, slots, docs) for runs, slots, docs in found.values()]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["of", "from", "runs", "slots", "docs"])
 
     return run
 
 
-_RUN_COLUMNS = "id long, run long, place long, slots array<string>"
-
-
 def _filter_bits(items: DataFrame) -> np.ndarray:
     """A bit array of fixed size (2 MB) that holds the leading bits of every benchmark run's hash."""
     bit = F.shiftrightunsigned("run", 64 - _FILTER_BITS) + 1
@@ -164,23 +176,44 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.8)
     share) and ``altered`` (numbers, names or units differ from the item's).
     Repeated rows give the result of one.
     """
-    ready = lambda df, key: df.select(F.col(key).cast("long").alias("id"), "text").where("id IS NOT NULL AND text IS NOT NULL")
-    closed = lambda df: df.withColumn("text", F.concat("text", F.lit("\n")))
-    items = closed(ready(benchmark, "item_id").distinct()).mapInArrow(_runs(), _RUN_COLUMNS)
+    ready = lambda df, key: (
+        df.select(F.col(key).cast("long").alias("id"), F.concat("text", F.lit("\n")).alias("text"))
+        .where("id IS NOT NULL AND text IS NOT NULL")
+    )
+    items = written(
+        ready(benchmark, "item_id").distinct().mapInArrow(_item_runs, "id long, run long, place long, slots array<string>"),
+        "benchmark_runs",
+    )
     covers = lambda places: F.size(
         F.array_distinct(F.flatten(F.transform(places, lambda p: F.sequence(p, p + (RUN - 1)))))
     )
     sizes = items.groupBy(F.col("id").alias("item")).agg(covers(F.collect_set("place")).alias("words"))
     known = docs.sparkSession.sparkContext.broadcast(_filter_bits(items))
-    found = closed(ready(docs, "doc_id")).mapInArrow(_runs(known), _RUN_COLUMNS)
-    of = items.select(F.col("id").alias("item_id"), F.col("run").alias("same"), F.col("place").alias("at"), F.col("slots").alias("given"))
+    passages = written(
+        ready(docs, "doc_id").mapInArrow(
+            _passages(known),
+            "of long, from long, runs array<long>, slots array<array<string>>, docs array<struct<doc_id: long, place: long>>",
+        ),
+        "benchmark_passages",
+    )
+    runs = passages.select("of", "from", F.posexplode(F.arrays_zip("runs", "slots")).alias("ahead", "held")).select(
+        "of", "from", "ahead", F.col("held.runs").alias("same"), F.col("held.slots").alias("slots")
+    )
+    given = items.select(F.col("id").alias("item_id"), "run", F.col("place").alias("at"), F.col("slots").alias("given"))
     pairs = F.filter(F.arrays_zip("given", "slots"), lambda p: p["given"].isNotNull())
+    none = F.expr("cast(array() as array<struct<given: string, slots: string>>)")
+    matched = (
+        runs.join(given, runs["same"] == given["run"])
+        .groupBy(F.col("of").alias("of_"), F.col("from").alias("from_"), "item_id", (F.col("ahead") - F.col("at")).alias("ahead"))
+        .agg(F.collect_set("at").alias("places"), F.flatten(F.collect_set(F.coalesce(pairs, none))).alias("values"))
+    )
+    held_by = passages.select("of", "from", F.explode("docs").alias("doc"))
     aligned = (
-        found.join(of, found["run"] == of["same"])
-        .groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("place") - F.col("at")).alias("shift"))
+        held_by.join(matched, (held_by["of"] == matched["of_"]) & (held_by["from"] == matched["from_"]))
+        .groupBy("doc.doc_id", "item_id", (F.col("doc.place") + F.col("ahead")).alias("shift"))
         .agg(
-            F.collect_set("at").alias("places"),
-            F.array_distinct(F.flatten(F.collect_set(F.coalesce(pairs, F.expr("cast(array() as array<struct<given:string,slots:string>>)"))))).alias("values"),
+            F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
+            F.array_distinct(F.flatten(F.collect_list("values"))).alias("values"),
         )
         .where(F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["given"]))))
     )

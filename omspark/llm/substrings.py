@@ -9,7 +9,7 @@ are grouped exactly:
    hash, which equal windows share, so a count can be too high, never too low.
 2. The sketches of all tasks are merged, block by block, into one bit per
    counter: counted more than once or not. Its size is fixed.
-3. Windows whose counters all have the bit are grouped by a 128-bit hash. A
+3. Windows whose counters all have the bit are grouped by a 96-bit hash. A
    task hands on each window once, for the smallest ``doc_id`` that it saw with
    it, so a passage in very many documents stays a small group.
 
@@ -76,13 +76,13 @@ class _Windows:
         return np.flatnonzero(self.inside & many[np.cumsum(self.change) - 1]) if len(low) else low.astype(int)
 
     def keys(self, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Two independent 64-bit hashes of the windows at these positions."""
+        """Two independent hashes, of 64 and 32 bits, of the windows at these positions."""
         high, low = np.zeros(len(at), np.uint64), np.zeros(len(at), np.uint64)
         for k in range(length):
             word = self.words[at + k]
             high = high * _ROWS[0] + word
             low = (low ^ word) * _ROWS[1] + (word >> np.uint64(32))
-        return mix(high).view(np.int64), mix(low).view(np.int64)
+        return mix(high).view(np.int64), (mix(low) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def _cells(hashes: np.ndarray, row_bits: int) -> list[np.ndarray]:
@@ -184,7 +184,7 @@ def _candidates(length: int, row_bits: int, sketch):
                 ids, place = ids[later], place[later]
                 starts = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
                 yield pa.record_batch(
-                    [ids[starts], np.zeros(len(starts), np.int64), ids[starts], pa.array(np.ones(len(starts), bool)), _positions(place, starts)],
+                    [ids[starts], np.zeros(len(starts), np.int32), ids[starts], pa.array(np.ones(len(starts), bool)), _positions(place, starts)],
                     ["high", "low", "doc_id", "known", "places"],
                 )
 
@@ -194,26 +194,26 @@ def _candidates(length: int, row_bits: int, sketch):
 def _rest(length: int):
     """Texts without the words in the windows listed beside them, with word counts."""
 
-    def run(texts, places):
-        import pandas as pd
-
-        kept, before, gone = [], [], []
-        for text, found in zip(texts, places):
-            words = text.encode().split()
-            before.append(len(words))
-            if found is not None and len(found):
-                at = np.frombuffer(b"".join(found), "<i4")
-                edge = np.zeros(len(words) + length + 1, np.int32)
-                count = np.bincount(at[at < len(words)], minlength=len(words)).astype(np.int32)
-                edge[: len(words)] += count
-                edge[length : length + len(words)] -= count
-                stays = np.cumsum(edge[: len(words)]) == 0
-                words = [w for w, stay in zip(words, stays.tolist()) if stay]
-            kept.append(b" ".join(words).decode())
-            gone.append(before[-1] - len(words))
-        return pd.DataFrame({"text": kept, "n_words": before, "n_removed": gone})
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            kept, before, gone = [], [], []
+            for text, places in zip(batch.column("text"), batch.column("places")):
+                words = text.as_py().encode().split()
+                before.append(len(words))
+                if places.is_valid:
+                    at = np.frombuffer(b"".join(places.as_py()), "<i4")
+                    count = np.bincount(at[at < len(words)], minlength=len(words)).astype(np.int32)
+                    edge = np.zeros(len(words) + length, np.int32)
+                    edge[: len(words)] += count
+                    edge[length:] -= count
+                    stays = np.cumsum(edge[: len(words)]) == 0
+                    words = [w for w, stay in zip(words, stays.tolist()) if stay]
+                kept.append(b" ".join(words))
+                gone.append(before[-1] - len(words))
+            columns = [batch.column("doc_id"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(before, pa.int64()), pa.array(gone, pa.int64())]
+            yield pa.record_batch(columns, ["doc_id", "text", "n_words", "n_removed"])
 
-    return F.pandas_udf(run, "text string, n_words long, n_removed long")
+    return run
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = 13, row_bits: int = 27) -> DataFrame:
@@ -232,7 +232,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 13, row_bits: int = 27
     texts = own.where("doc_id IS NOT NULL").select("doc_id", F.concat("text", F.lit("\n")).alias("text"))
     sketch = spark.sparkContext.broadcast(_sketch(texts, length, row_bits))
     found = texts.mapInArrow(
-        _candidates(length, row_bits, sketch), "high long, low long, doc_id long, known boolean, places binary"
+        _candidates(length, row_bits, sketch), "high long, low int, doc_id long, known boolean, places binary"
     )
     same = Window.partitionBy("high", "low")
     repeats = (
@@ -243,6 +243,6 @@ def drop_repeated_passages(docs: DataFrame, length: int = 13, row_bits: int = 27
     )
     return (
         own.join(repeats, own["doc_id"] == repeats["of"], "left")
-        .withColumn("rest", _rest(length)("text", "places"))
-        .select("doc_id", "rest.text", "rest.n_words", "rest.n_removed")
+        .select("doc_id", "text", "places")
+        .mapInArrow(_rest(length), "doc_id long, text string, n_words long, n_removed long")
     )

@@ -140,9 +140,10 @@ def _passages(known):
                 continue
             ids, row = batch.column(0).to_numpy(), texts.row[at]
             starts = np.flatnonzero(np.concatenate(([True], (np.diff(at) > 1) | (np.diff(row) > 0))))
+            values = _slots_of(texts, at)
             found: dict[tuple, tuple] = {}
             for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(at)]):
-                runs, slots = texts.runs[at[a:b]].view(np.int64), _slots_of(texts, at[a:b])
+                runs, slots = texts.runs[at[a:b]].view(np.int64), values[a:b]
                 held = {"doc_id": int(ids[row[a]]), "place": int(at[a] - texts.first[row[a]])}
                 found.setdefault((runs.tobytes(), repr(slots)), (runs, slots, []))[2].append(held)
             rows = [(docs[0]["doc_id"], docs[0]["place"], runs, slots, docs) for runs, slots, docs in found.values()]

@@ -2,30 +2,33 @@
 
 Plain Parquet has no in-place MERGE. These data sets are partitioned by
 ``bucket = pmod(xxhash64(key), buckets)``; a merge reads only the buckets its
-changes touch, combines old and new rows there, and rewrites just those
-partitions (dynamic partition overwrite). The combined rows are materialised
-under the checkpoint folder first, because a job cannot overwrite files it is
-still reading. Rerunning a merge with the same changes rewrites the same rows,
-so a retried or restarted batch changes nothing.
-
-Every rewritten bucket also receives one placeholder row, so a bucket whose
-rows all went away is still replaced (dynamic overwrite leaves a partition
-alone when no row is written to it). :func:`read_bucketed` hides placeholders.
+changes touch, combines old and new rows there, and writes those buckets anew.
+
+Nothing stored is ever overwritten. Each merge writes its buckets to a folder of
+its own under ``rows``, and then one small file under ``commits`` that names
+them. Readers take each bucket from the last commit that names it. A merge that
+stops at any point before its commit changes nothing, and running it again with
+the same changes gives the same rows. Folders that no bucket's last commit names
+are free to be deleted by the storage's own retention rules.
+
+Every written bucket also receives one placeholder row, so a bucket whose rows
+all went away is still replaced. :func:`read_bucketed` hides placeholders.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from omspark.operators.relational import latest_per_key
-from omspark.sources.storage import cut_lineage
 
 BUCKET = "bucket"
 PLACEHOLDER = "__placeholder"
+COMMIT = f"{BUCKET} int, number long, folder string"
 DEFAULT_BUCKETS = 64
 
 
@@ -34,19 +37,35 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The data set at ``path``, or None if there is no such path; other errors are raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def _committed(spark: SparkSession, path: str) -> list[Row]:
+    """For each bucket its last commit: at most ``buckets`` small rows."""
+    try:
+        commits = spark.read.schema(COMMIT).parquet(f"{path}/commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    last = F.max(F.struct("number", "folder"))
+    return commits.groupBy(BUCKET).agg(last.alias("last")).select(BUCKET, "last.*").collect()
+
+
 def read_bucketed(spark: SparkSession, path: str, keep_bucket: bool = False) -> DataFrame | None:
     """Rows of a bucketed data set (placeholders removed), or None before its first write."""
-    df = read_if_exists(spark, path)
-    if df is None:
+    committed = _committed(spark, path)
+    if not committed:
         return None
-    if PLACEHOLDER in df.columns:
-        df = df.where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER)
+    folders = [f"{path}/rows/{c['folder']}/{BUCKET}={c[BUCKET]}" for c in committed]
+    df = spark.read.option("basePath", f"{path}/rows").parquet(*folders)
+    df = df.where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER, "write")
     return df if keep_bucket else df.drop(BUCKET)
 
 
@@ -59,15 +78,8 @@ def touched_buckets(df: DataFrame, keys: Sequence[str], buckets: int) -> list[in
     return sorted(r[0] for r in rows)
 
 
-def write_buckets(
-    rows: DataFrame, path: str, touched: Sequence[int], reads_target: bool = True
-) -> None:
-    """Replace the ``touched`` buckets at ``path`` with ``rows`` (which carry ``bucket``).
-
-    When ``rows`` are computed from the data set at ``path`` itself
-    (``reads_target``), they are materialised under the checkpoint folder
-    first, since a job cannot overwrite files it is still reading.
-    """
+def write_buckets(rows: DataFrame, path: str, touched: Sequence[int]) -> None:
+    """Replace the ``touched`` buckets at ``path`` with ``rows`` (which carry ``bucket``)."""
     spark = rows.sparkSession
     data = [c for c in rows.columns if c != BUCKET]
     marks = spark.createDataFrame([(int(b),) for b in touched], f"{BUCKET} int").select(
@@ -76,17 +88,17 @@ def write_buckets(
         F.lit(True).alias(PLACEHOLDER),
     )
     out = rows.select(*data, BUCKET, F.lit(False).alias(PLACEHOLDER)).unionByName(marks)
+    number = max((c["number"] for c in _committed(spark, path)), default=0) + 1
+    folder = f"write=w{uuid.uuid4().hex}"
     # Rebalancing by bucket lets adaptive execution gather each bucket's rows
     # into few files, splitting a bucket that is too large for one task.
-    if reads_target:
-        out = cut_lineage(out)
-    (
-        out.hint("rebalance", BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    out.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{path}/rows/{folder}")
+    _commit(spark, path, [(int(b), number, folder) for b in touched])
+
+
+def _commit(spark: SparkSession, path: str, entries: list[tuple[int, int, str]]) -> None:
+    """Make written buckets the current ones, by adding a single file."""
+    spark.createDataFrame(entries, COMMIT).coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
 def merge_buckets(
@@ -124,30 +136,6 @@ def merge_buckets(
     return read_bucketed(spark, path)
 
 
-def replace_by_key(
-    spark: SparkSession,
-    path: str,
-    rows: DataFrame,
-    key: str,
-    bucket_keys: Sequence[str] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Store ``rows``, each replacing any stored row with the same ``key``.
-
-    ``bucket_keys`` chooses the partitioning (default: ``key``); rows of one
-    key must always fall in the same bucket.
-    """
-    fresh = rows.withColumn("__fresh", F.lit(1))
-
-    def combine(stacked: DataFrame) -> DataFrame:
-        marked = stacked.withColumn("__fresh", F.coalesce(F.col("__fresh"), F.lit(0)))
-        return latest_per_key(marked, key, "__fresh").drop("__fresh")
-
-    return merge_buckets(
-        spark, path, fresh, list(bucket_keys or [key]), combine, buckets, new_only=["__fresh"]
-    )
-
-
 def upsert_latest(
     spark: SparkSession,
     path: str,

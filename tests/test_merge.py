@@ -1,0 +1,43 @@
+"""Merges that stop before they are done lose nothing and can be repeated."""
+
+from __future__ import annotations
+
+import tempfile
+
+import pytest
+from pyspark.errors import AnalysisException
+
+from omspark.operators import merge
+
+
+def stored(spark, path):
+    return sorted(tuple(r) for r in merge.read_bucketed(spark, path).collect())
+
+
+@pytest.mark.parametrize("step", ["_commit", "write_buckets"])
+def test_an_interrupted_merge_changes_nothing(spark, monkeypatch, step):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    rows = lambda version, ids: spark.createDataFrame([(i, version) for i in ids], "id long, version int")
+    merge.upsert_latest(spark, path, rows(1, range(100)), "id", "version", 4)
+    before = stored(spark, path)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, step, stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge.upsert_latest(spark, path, rows(2, range(0, 120, 7)), "id", "version", 4)
+    assert stored(spark, path) == before
+    for _ in range(2):
+        merge.upsert_latest(spark, path, rows(2, range(0, 120, 7)), "id", "version", 4)
+        assert stored(spark, path) == sorted(
+            (i, 2 if i % 7 == 0 else 1) for i in {*range(100), *range(0, 120, 7)}
+        )
+
+
+def test_only_a_missing_path_means_no_table(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert merge.read_if_exists(spark, f"{path}/none") is None
+    with pytest.raises(AnalysisException):
+        merge.read_if_exists(spark, path)

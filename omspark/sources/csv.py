@@ -8,14 +8,24 @@ written data set reads back as the same multiset of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+#: Stands for NULL, so that empty text stays empty text. Text of this form gets one more backslash.
+NULL_MARK = "\\N"
+#: Files with line breaks in their text are read whole by one task, so none may grow large.
+MAX_ROWS_PER_FILE = 1_000_000
+
 CSV_OPTIONS: dict[str, str] = {
     "header": "true",
     "encoding": "UTF-8",
+    "multiLine": "true",
+    "nullValue": NULL_MARK,
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -30,7 +40,8 @@ def csv_export(df: DataFrame, path: str) -> str:
     The result is a folder of part files, one per partition, so the write is
     parallel; readers treat the folder as one data set.
     """
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    escaped = _each_text(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c))
+    escaped.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", MAX_ROWS_PER_FILE).csv(path)
     return path
 
 
@@ -41,4 +52,10 @@ def csv_ingest(spark: SparkSession, path: str, schema: T.StructType | str | None
         reader = reader.option("inferSchema", "true")
     else:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    return _each_text(reader.csv(path), lambda c: F.when(c.rlike(r"^\\{2,}N$"), F.substring(c, 2, 1 << 30)).otherwise(c))
+
+
+def _each_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(
+        *[change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema]
+    )

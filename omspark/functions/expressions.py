@@ -64,7 +64,9 @@ def to_celsius(fahrenheit: ColumnLike, places: int = 1) -> Column:
 
     ``places`` must be a constant: it fixes the scale of the result.
     """
-    return F.round((_col(fahrenheit) - F.lit(32)) * F.lit(5) / F.lit(9), places)
+    ninths = ((_col(fahrenheit) - F.lit(32)) * F.lit(5)).cast(f"decimal({places + 14},{places + 2})")
+    # A quotient keeps at least the dividend's decimals, and its rest decides the rounding.
+    return F.round(ninths / F.lit(9), places)
 
 
 def utc_now(session_time_zone: str) -> Column:

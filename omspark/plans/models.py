@@ -63,15 +63,20 @@ class Models:
     def products_stg(self) -> DataFrame:
         return staging.products_stg(self.raw.products)
 
+    @cached_property
+    def priced_lines(self) -> DataFrame:
+        """Staged lines of orders, laid out for sums per order."""
+        return staging.orderitems_stg(staging.lines_by_order(self.raw.orderitems))
+
     @cached_property
     def orders_fact(self) -> DataFrame:
-        return fact_plans.orders_fact(self.orders_stg, self.orderitems_stg, self.products_stg)
+        return fact_plans.orders_fact(self.orders_stg, self.priced_lines, self.products_stg)
 
     @cached_property
     def fact_keyed(self) -> DataFrame:
         """The fact plus ``storeid`` and ``employeeid`` of each order."""
         return fact_plans.orders_fact(
-            self.orders_stg_keyed, self.orderitems_stg, self.products_stg, keep=ORDER_KEYS
+            self.orders_stg_keyed, self.priced_lines, self.products_stg, keep=ORDER_KEYS
         )
 
     @cached_property

@@ -116,7 +116,7 @@ def customer_first_last_order(orders: DataFrame) -> DataFrame:
 
 def customers_without_orders(customers_stg: DataFrame, order_headers: DataFrame) -> DataFrame:
     """Customers whose id appears in no order version."""
-    ordering = order_headers.where(F.col("customerid").isNotNull()).select("customerid")
+    ordering = order_headers.where(F.col("customerid").isNotNull()).select("customerid").distinct()
     return customers_stg.join(ordering, "customerid", "left_anti").select(
         "customerid", "customername"
     )
@@ -171,11 +171,17 @@ def nth_state(customers: DataFrame, offset: int) -> DataFrame:
 def profit_by_state_all(fact: DataFrame, customers_stg: DataFrame) -> DataFrame:
     """Daily revenue and cost for every non-NULL customer state at once."""
     states = customers_stg.where(F.col("state").isNotNull()).select("customerid", "state")
+    daily = _sum_per(
+        fact.where(F.col("customerid").isNotNull()),
+        ["customerid", "orderdate"],
+        revenue=F.sum("revenue"),
+        cost=F.sum("cost"),
+    )
     return _sum_per(
-        fact.join(states, "customerid"),
+        daily.join(states, "customerid"),
         ["state", "orderdate"],
-        total_revenue=F.sum("revenue"),
-        total_cost=F.sum("cost"),
+        total_revenue=F.sum("revenue").cast(MONEY_TOTAL),
+        total_cost=F.sum("cost").cast(MONEY_TOTAL),
     )
 
 

@@ -29,6 +29,16 @@ def customers_stg(customers: DataFrame) -> DataFrame:
     return customers.withColumn("customername", full_name("firstname", "lastname"))
 
 
+def lines_by_order(orderitems: DataFrame) -> DataFrame:
+    """Lines that name an order, one row per ``orderitemid``, laid out by order.
+
+    Copies of a line name the same order, so the one shuffle that brings an
+    order's lines together also serves to drop copies and to sum per order.
+    """
+    named = orderitems.where(F.col("orderid").isNotNull())
+    return one_per_key(named.repartition("orderid"), ["orderid", "orderitemid"])
+
+
 def orders_stg(orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Current orders with ``status`` renamed ``statuscd`` and its label added.
 

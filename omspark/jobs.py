@@ -373,7 +373,7 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values that do not fit the declared landing column types."""
-    landing = _models(spark, source_dir).landing
+    landing = Models(RawTables(spark, source_dir, declared=False)).landing
     return quality.check_column_types(landing, {t: landing_schema(t) for t in landing})
 
 

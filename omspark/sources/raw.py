@@ -27,12 +27,18 @@ class RawTables:
     each table, e.g. ``"{root}/{table}"`` for one folder per table or
     ``"{root}/{table}/dt=*"`` for date-partitioned drops. A ``root`` that itself
     contains ``{table}`` is taken as the layout, so every job accepts such a
-    path as its ``source_dir``. Each call builds a fresh, lazy scan; nothing is
+    path as its ``source_dir``. Tables have their declared types, or with
+    ``declared=False`` those of the files. Each call builds a fresh, lazy scan; nothing is
     read until an action runs.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, fmt: str = "parquet", layout: str = DEFAULT_LAYOUT
+        self,
+        spark: SparkSession,
+        root: str,
+        fmt: str = "parquet",
+        layout: str = DEFAULT_LAYOUT,
+        declared: bool = True,
     ) -> None:
         self.spark = spark
         if "{table}" in root:
@@ -41,6 +47,7 @@ class RawTables:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.layout = layout
+        self.declared = declared
 
     def path(self, table: str) -> str:
         physical = LOGICAL_NAMES.get(table, table)
@@ -49,7 +56,8 @@ class RawTables:
     def table(self, table: str) -> DataFrame:
         """Scan one extract with its declared schema (``source_scan``)."""
         physical = LOGICAL_NAMES.get(table, table)
-        return self.spark.read.schema(SCHEMAS[physical]).format(self.fmt).load(self.path(table))
+        reader = self.spark.read.format(self.fmt)
+        return (reader.schema(SCHEMAS[physical]) if self.declared else reader).load(self.path(table))
 
     __getitem__ = table
 

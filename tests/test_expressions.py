@@ -64,3 +64,8 @@ def test_utc_now_ignores_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     after = dt.datetime.now(dt.UTC).replace(tzinfo=None)
     assert before - dt.timedelta(seconds=5) <= got <= after + dt.timedelta(seconds=5)
+
+
+def test_to_celsius_is_exact_at_many_places(spark):
+    df = spark.sql("SELECT CAST('0.1' AS DECIMAL(12,1)) AS f")
+    assert str(df.select(to_celsius("f", 8)).first()[0]) == "-17.72222222"

@@ -172,3 +172,14 @@ def test_date_order_boundaries(spark):
         ],
     )
     assert rows_of(quality.check_date_order(shipments), "order_id") == [(1,)]
+
+
+def test_numbers_outside_the_declared_types_are_found(spark):
+    root = source_folder(spark, {})
+    lines = spark.sql(
+        "SELECT 1L orderitemid, 1L orderid, 1L productid, 3000000000L quantity, 1.50BD unitprice, timestamp_ntz'2025-01-01' updatedat"
+        " UNION ALL SELECT 2L, 1L, 1L, 3L, 123456789012.50BD, timestamp_ntz'2025-01-01'"
+    )
+    lines.write.mode("overwrite").parquet(f"{root}/orderitems.parquet")
+    found = {(r["table_name"], r["column_name"], r["n_records"]) for r in jobs.check_column_types(spark, root).collect()}
+    assert found == {("orderitems", "quantity", 1), ("orderitems", "unitprice", 1)}

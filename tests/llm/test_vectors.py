@@ -52,3 +52,12 @@ def test_empty_and_null_ids(spark):
     vectors = spark.createDataFrame([(None, 1, [1.0])], "vec_id long, label int, embedding array<float>")
     assert list(map(tuple, vector_groups(vectors).collect())) == [(None, 0, None, False)]
     assert vector_groups(vectors.limit(0)).collect() == []
+
+
+def test_tiles_change_nothing(spark, monkeypatch):
+    from omspark.llm import vectors as module
+
+    monkeypatch.setattr(module, "TILE", 8)
+    data = rows(8)
+    vectors = spark.createDataFrame(data, "vec_id long, label int, embedding array<double>")
+    assert sorted(map(tuple, vector_groups(vectors).collect())) == brute(data)

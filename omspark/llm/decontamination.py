@@ -32,7 +32,10 @@ UNITS = (
 
 #: Words in a run; a run needs this many words that are no placeholders.
 RUN, LITERAL = 5, 3
-_FILTER_BITS = 24
+#: A run sets one bit for each of these parts of its hash, so that few other runs find all of theirs set.
+_FILTER_BITS, _FILTER_PARTS = 24, (40, 16, 0)
+#: Classes of item size that the filter tells apart, and how far the parts of a held item may be displaced.
+_SIZES, _SHIFTS = 8, 16
 _NUMBER, _NAME, _UNIT = (np.uint64(k) for k in (1, 2, 3))
 
 _IS_WORD = np.zeros(256, bool)
@@ -125,6 +128,57 @@ def _item_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([*columns, pa.array(_slots_of(texts, at), pa.list_(pa.string()))], ["id", "run", "place", "slots"])
 
 
+class _BenchmarkRuns:
+    """Which runs the benchmark holds, by the size of their items: bit arrays of fixed size (16 MB in all).
+
+    An item counts as held only where enough of its runs stand close together
+    in a document, so ``near_enough`` leaves out runs that stand alone.
+    """
+
+    def __init__(self, items: DataFrame, sizes: DataFrame, share: float):
+        half_octave = F.floor(2 * F.log2(F.col("words") / 8))
+        sized = sizes.withColumn("size", F.greatest(F.lit(0), F.least(F.lit(_SIZES - 1), half_octave)).cast("int"))
+        least = F.min(F.ceil(F.col("words") * share - 1e-6))
+        self.limits = [
+            (r["size"], r["least"], r["span"] + _SHIFTS - 1)
+            for r in sized.groupBy("size").agg(least.alias("least"), F.max("span").alias("span")).collect()
+        ]
+        parts = [F.shiftrightunsigned("run", k).bitwiseAND((1 << _FILTER_BITS) - 1) + 1 for k in _FILTER_PARTS]
+        rows = (
+            items.join(sized, items["id"] == sized["item"])
+            .select("size", F.explode(F.array(*parts)).alias("bit"))
+            .groupBy("size", F.bitmap_bucket_number("bit").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+            .collect()
+        )
+        self.bits = np.zeros((_SIZES, (1 << _FILTER_BITS) >> 3), np.uint8)
+        for r in rows:
+            part = np.frombuffer(r["bits"], np.uint8)
+            self.bits[r["size"], (r["bucket"] - 1) * 4096 :][: len(part)] = part
+
+    def near_enough(self, texts: _Templates) -> np.ndarray:
+        """Places of runs that may belong to an item of which the text may hold enough words."""
+        usable = np.flatnonzero(texts.usable)
+        kept = np.zeros(len(usable), bool)
+        for size, least, span in self.limits:
+            mine = np.arange(len(usable))
+            for k in _FILTER_PARTS:
+                bit = (texts.runs[usable[mine]] >> np.uint64(k)).astype(np.int64) & ((1 << _FILTER_BITS) - 1)
+                mine = mine[(self.bits[size][bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)]
+            at = usable[mine]
+            edge = np.zeros(len(texts.row) + 1, np.int64)
+            edge[at] += 1
+            edge[at + RUN] -= 1
+            covered = np.append(0, np.cumsum(np.cumsum(edge[:-1]) > 0))
+            begins, ends = texts.first[texts.row[at]], texts.first[texts.row[at] + 1]
+            full = at[covered[np.minimum(at + span, ends)] - covered[at] >= least]
+            if len(full):
+                last = np.searchsorted(full, at, "right") - 1
+                start = full[last]
+                kept[mine[(last >= 0) & (start >= begins) & (at - start < span)]] = True
+        return usable[kept]
+
+
 def _passages(known):
     """Passages whose runs may all be a benchmark's, each once per batch with the documents that hold it."""
     member = pa.struct([("doc_id", pa.int64()), ("place", pa.int64())])
@@ -133,9 +187,7 @@ def _passages(known):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = _Templates(batch)
-            at = np.flatnonzero(texts.usable)
-            bit = (texts.runs[at] >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
-            at = at[(known.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)]
+            at = known.value.near_enough(texts)
             if not len(at):
                 continue
             ids, row = batch.column(0).to_numpy(), texts.row[at]
@@ -152,27 +204,13 @@ def _passages(known):
     return run
 
 
-def _filter_bits(items: DataFrame) -> np.ndarray:
-    """A bit array of fixed size (2 MB) that holds the leading bits of every benchmark run's hash."""
-    bit = F.shiftrightunsigned("run", 64 - _FILTER_BITS) + 1
-    rows = (
-        items.groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-        .collect()
-    )
-    bits = np.zeros((1 << _FILTER_BITS) >> 3, np.uint8)
-    for r in rows:
-        part = np.frombuffer(r["bits"], np.uint8)
-        bits[(r["bucket"] - 1) * 4096 :][: len(part)] = part
-    return bits
-
-
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:
     """Documents that hold at least ``share`` of a benchmark item's words, placeholders compared by kind.
 
     Reads ``doc_id`` and ``text`` of ``docs`` and ``item_id`` and ``text`` of
     ``benchmark``; other columns are ignored, and so are rows with a null in
-    these. Items under five words, or made of placeholders, match nothing.
+    these. Items under five words, or made of placeholders, match nothing. A word
+    of a document counts once, also where an item repeats itself.
     Returns a row per document and item: ``doc_id``, ``item_id``, ``held`` (the
     share) and ``altered`` (numbers, names or units differ from the item's).
     Repeated rows give the result of one.
@@ -188,8 +226,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.8)
     covers = lambda places: F.size(
         F.array_distinct(F.flatten(F.transform(places, lambda p: F.sequence(p, p + (RUN - 1)))))
     )
-    sizes = items.groupBy(F.col("id").alias("item")).agg(covers(F.collect_set("place")).alias("words"))
-    known = docs.sparkSession.sparkContext.broadcast(_filter_bits(items))
+    sizes = items.groupBy(F.col("id").alias("item")).agg(
+        covers(F.collect_set("place")).alias("words"), (F.max("place") - F.min("place") + RUN).alias("span")
+    )
+    known = docs.sparkSession.sparkContext.broadcast(_BenchmarkRuns(items, sizes, share))
     passages = written(
         ready(docs, "doc_id").mapInArrow(
             _passages(known),
@@ -218,12 +258,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.8)
         )
         .where(F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["given"]))))
     )
-    near = F.array(F.floor(F.col("shift") / 16) * 2, F.floor((F.col("shift") + 8) / 16) * 2 + 1)
+    near = F.array(
+        F.floor(F.col("shift") / _SHIFTS) * 2, F.floor((F.col("shift") + _SHIFTS // 2) / _SHIFTS) * 2 + 1
+    )
+    in_document = F.transform("places", lambda p: p + F.col("shift"))
     held = (
         aligned.withColumn("band", F.explode(near))
         .groupBy("doc_id", "item_id", "band")
         .agg(
-            covers(F.flatten(F.collect_list("places"))).alias("covered"),
+            F.least(
+                covers(F.flatten(F.collect_list("places"))), covers(F.flatten(F.collect_list(in_document)))
+            ).alias("covered"),
             F.max(F.exists("values", lambda v: v["given"] != v["slots"])).alias("altered"),
         )
     )

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from omspark.llm.decontamination import benchmark_matches
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from omspark.llm.decontamination import _BenchmarkRuns, _item_runs, _Templates, benchmark_matches
 
 ITEMS = [
     (1, "A farmer called Anna sells 12 eggs for 3 dollars each morning. How much does Anna earn in 7 days?"),
@@ -37,6 +40,16 @@ def test_items_and_their_variants(spark):
     assert found(spark, docs, ITEMS + ITEMS[:1]) == [(10, 1, False), (11, 1, True), (14, 2, False)]
 
 
+def test_phrases_that_many_documents_share_are_left_out_early(spark):
+    sizes = "id long, run long, place long, slots array<string>"
+    items = spark.createDataFrame([(1, ITEMS[0][1] + "\n")], "id long, text string").mapInArrow(_item_runs, sizes)
+    size = items.groupBy(F.col("id").alias("item")).agg(F.lit(20).alias("words"), F.lit(20).alias("span"))
+    known = _BenchmarkRuns(items, size, 0.8)
+    texts = [FILL + "How much does Anna earn in a year?" + FILL, FILL + ITEMS[0][1] + FILL, FILL * 9]
+    kept = [len(known.near_enough(_Templates(pa.record_batch({"text": [t]})))) for t in texts]
+    assert kept[0] == kept[2] == 0 and kept[1] == items.count()
+
+
 def test_empty_tables(spark):
     assert found(spark, [], ITEMS) == []
     assert found(spark, DOCS.items(), []) == []

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from omspark.functions.expressions import ACCEPTED_STATUS_CODES, utc_now
 from omspark.operators.relational import union_all
-from omspark.plans import build, forecast, hierarchy, history, propensity, quality, reports
-from omspark.plans.fact import FACT_COLUMNS
+from omspark.plans import build, customers, forecast, hierarchy, history, propensity, quality, reports, restatement
+from omspark.plans.fact import FACT_COLUMNS, line_totals_per_order
 from omspark.plans.models import Models
 from omspark.plans.quarantine import write_quarantine
 from omspark.sources.csv import csv_export, csv_ingest
@@ -571,6 +571,34 @@ def customer_revenue_streaming(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+# --- marketing and closing -------------------------------------------------------
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers of each first-order month who order again later, and what they spend."""
+    m = _models(spark, source_dir)
+    return customers.cohort_retention(m.current_orders, line_totals_per_order(m.priced_lines, m.products_stg))
+
+
+def customer_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buying customers scored by how recently, how often and for how much they ordered."""
+    m = _models(spark, source_dir)
+    return customers.rfm_segments(m.orders_fact, m.raw.customers)
+
+
+def zipcode_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, stores and revenue per zip code, to find places without a store."""
+    m = _models(spark, source_dir)
+    return customers.zipcode_coverage(m.raw.customers, m.raw.stores, m.orders_fact)
+
+
+def monthly_revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and revenue of each month as known at its closing and now."""
+    m = _models(spark, source_dir)
+    closing = restatement.closing_fact(m.raw.order_headers, m.priced_lines, m.products_stg)
+    return restatement.monthly_restatement(closing, m.orders_fact)
+
+
 # --- forecasting and scoring -----------------------------------------------------
 
 

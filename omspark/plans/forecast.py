@@ -75,14 +75,13 @@ def forecast_next_month(
     """Forecast of each store's revenue in ``forecast_month`` from the months before it.
 
     ``forecast_month`` (a date column or ``'YYYY-MM-01'``) defaults to the
-    month after the last fact order date.
+    month after the last complete one, so an unfinished month never counts as history.
     """
     # Daily revenue per store is small (stores x days): materialise it once so
     # the history, the fit and the seasonal index do not each rebuild the fact.
     daily = cut_lineage(daily_store_revenue(fact_with_store))
     if forecast_month is None:
-        last = daily.agg(F.max("orderdate")).first()[0]
-        forecast_month = F.add_months(month_start(F.lit(last)), 1)
+        forecast_month = F.add_months(F.lit(last_complete_month(daily)).cast("date"), 1)
     return forecast_from_daily(daily, salestargets, forecast_month)
 
 

@@ -5,13 +5,15 @@ Cancelled (``'03'``, the positive class); in-progress orders (``'01'``) are
 scored. Features per order come from the fact (lines, revenue, cost, margin),
 the calendar, and the smoothed cancellation rates of the order's customer and
 store. For training rows those rates leave the row's own label out, so the
-model cannot read its answer from them. Logistic regression is trained with
+model cannot read its answer from them. The evaluation tests on the latest
+orders and takes all rates from the orders before them. Logistic regression is trained with
 Spark's distributed optimiser; features are assembled with built-in
 expressions, and no Python runs per row.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -75,30 +77,35 @@ def order_features(orders: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def _rate(features: DataFrame, key: str, prefix: str, overall: float) -> DataFrame:
-    """Smoothed cancellation rate per ``key``; training rows leave their own label out."""
+    """Smoothed rate of ``known_label`` per ``key``; rows that have one leave it out of their own rate."""
     stats = (
-        features.where(F.col("label").isNotNull() & F.col(key).isNotNull())
+        features.where(F.col("known_label").isNotNull() & F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.count(F.lit(1)).alias(f"{prefix}_n"), F.sum("label").alias(f"{prefix}_pos"))
+        .agg(F.count(F.lit(1)).alias(f"{prefix}_n"), F.sum("known_label").alias(f"{prefix}_pos"))
     )
     joined = features.join(stats, key, "left")
     n = F.coalesce(F.col(f"{prefix}_n"), F.lit(0)).cast("double")
     pos = F.coalesce(F.col(f"{prefix}_pos"), F.lit(0.0))
-    own = F.coalesce(F.col("label"), F.lit(0.0))
-    own_n = F.when(F.col("label").isNotNull(), 1.0).otherwise(0.0)
+    own = F.coalesce(F.col("known_label"), F.lit(0.0))
+    own_n = F.when(F.col("known_label").isNotNull(), 1.0).otherwise(0.0)
     rate = (pos - own + PRIOR_WEIGHT * overall) / (n - own_n + PRIOR_WEIGHT)
     return joined.withColumn(f"{prefix}_rate", rate).withColumn(f"{prefix}_history", n - own_n).drop(
         f"{prefix}_n", f"{prefix}_pos"
     )
 
 
-def with_target_rates(features: DataFrame) -> DataFrame:
-    """Add customer and store cancellation rates (and customer history size)."""
-    overall = features.where(F.col("label").isNotNull()).agg(F.avg("label")).first()[0]
+def with_target_rates(features: DataFrame, until: dt.date | None = None) -> DataFrame:
+    """Add customer and store cancellation rates (and customer history size).
+
+    With ``until``, only orders dated up to that day count in the rates.
+    """
+    known = F.col("label") if until is None else F.when(F.col("orderdate") <= F.lit(until), F.col("label"))
+    features = features.withColumn("known_label", known)
+    overall = features.agg(F.avg("known_label")).first()[0]
     overall = float(overall) if overall is not None else 0.0
     rated = _rate(features, "customerid", "customer", overall)
     rated = _rate(rated, "storeid", "store", overall)
-    return rated.drop("store_history")
+    return rated.drop("store_history", "known_label")
 
 
 @dataclass
@@ -116,14 +123,13 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=[assembler, scaler, lr])
 
 
-def train(labelled: DataFrame, holdout_fraction: float = 0.0, seed: int = 7) -> PropensityModel:
-    """Fit the model on labelled rows; with a holdout, report its area under ROC."""
-    if holdout_fraction > 0:
-        fit_rows, test_rows = labelled.randomSplit([1 - holdout_fraction, holdout_fraction], seed)
-        model = _pipeline().fit(fit_rows)
-        auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test_rows))
-        return PropensityModel(model, auc)
-    return PropensityModel(_pipeline().fit(labelled))
+def train(labelled: DataFrame, test_rows: DataFrame | None = None) -> PropensityModel:
+    """Fit the model on labelled rows; with test rows, report its area under ROC on them."""
+    model = _pipeline().fit(labelled)
+    if test_rows is None or test_rows.isEmpty():
+        return PropensityModel(model)
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test_rows))
+    return PropensityModel(model, auc)
 
 
 def score(model: PropensityModel, rows: DataFrame) -> DataFrame:
@@ -134,13 +140,17 @@ def score(model: PropensityModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def model_evaluation(
-    orders: DataFrame, fact: DataFrame, holdout_fraction: float = 0.2, seed: int = 7
-) -> DataFrame:
-    """One row: labelled orders, their cancellation rate and the held-out AUC."""
-    features = cut_lineage(with_target_rates(order_features(orders, fact)))
+def model_evaluation(orders: DataFrame, fact: DataFrame, holdout_fraction: float = 0.2) -> DataFrame:
+    """One row: labelled orders, their cancellation rate and the held-out AUC.
+
+    The latest ``holdout_fraction`` of the dated labelled orders (whole days) is
+    the test set; neither the model nor the rates among its features see their labels.
+    """
+    features = cut_lineage(order_features(orders, fact))
     labelled = features.where(F.col("label").isNotNull())
-    model = train(labelled, holdout_fraction, seed)
+    until = labelled.agg(F.percentile_approx("orderdate", 1 - holdout_fraction)).first()[0]
+    rated = cut_lineage(with_target_rates(features, until).where(F.col("label").isNotNull()))
+    model = train(rated.where(F.col("orderdate") <= F.lit(until)), rated.where(F.col("orderdate") > F.lit(until)))
     stats = labelled.agg(
         F.count(F.lit(1)).alias("labelled_orders"), F.avg("label").alias("cancel_rate")
     )

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from omspark.operators.merge import read_if_exists
 from omspark.sources.schemas import SCHEMAS
-from omspark.streaming.feeds import feed_stream, run_until_caught_up
+from omspark.streaming.feeds import feed_stream, run_until_caught_up, state_on_disk
 
 LATE_AFTER_SECONDS = 3600
 ORDER_CHUNK_ROWS = 100_000
@@ -92,8 +92,9 @@ def delivery_delays(batch: DataFrame, prior_max: F.Column) -> DataFrame:
     """Each row's delay behind the newest ``created_at`` delivered before it.
 
     File order is ``(file, row index)``. The running maximum is computed per
-    chunk of rows and combined with the maxima of all earlier chunks, so no
-    window task holds more than one chunk.
+    chunk of rows and combined with the maxima of the file's earlier chunks and
+    of earlier files, so no window task holds more than one chunk, one row per
+    chunk of a file, or one row per file.
     """
     rows = batch.select(
         "event_type",
@@ -103,9 +104,17 @@ def delivery_delays(batch: DataFrame, prior_max: F.Column) -> DataFrame:
         F.floor(F.col("_row") / ORDER_CHUNK_ROWS).alias("chunk"),
     )
     chunk_max = rows.groupBy("file", "chunk").agg(F.max("created_at").alias("chunk_max"))
-    before = Window.orderBy("file", "chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunk_prior = chunk_max.select(
-        "file", "chunk", F.max("chunk_max").over(before).alias("earlier_chunks_max")
+    earlier_chunks = Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_files = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    file_prior = (
+        chunk_max.groupBy("file")
+        .agg(F.max("chunk_max").alias("file_max"))
+        .select("file", F.max("file_max").over(earlier_files).alias("earlier_files_max"))
+    )
+    chunk_prior = chunk_max.join(file_prior, "file").select(
+        "file",
+        "chunk",
+        F.greatest("earlier_files_max", F.max("chunk_max").over(earlier_chunks)).alias("earlier_max"),
     )
     within = Window.partitionBy("file", "chunk").orderBy("row").rowsBetween(
         Window.unboundedPreceding, -1
@@ -114,7 +123,7 @@ def delivery_delays(batch: DataFrame, prior_max: F.Column) -> DataFrame:
         "event_type",
         "created_at",
         F.greatest(
-            prior_max, F.col("earlier_chunks_max"), F.max("created_at").over(within)
+            prior_max, F.col("earlier_max"), F.max("created_at").over(within)
         ).alias("newest_before"),
     )
     lag = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("newest_before"))
@@ -151,15 +160,18 @@ def measure_late_arrivals(
     state_path: str,
     checkpoint: str,
     pattern: str | None = None,
-    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start tracking deliveries, late deliveries and the largest delay per type.
 
     After micro-batch ``n`` the folder ``state_path/batch=n`` holds the totals
     so far and the newest ``created_at`` seen. Batch ``n`` is computed from the
     state of the batch before it, so a replay rewrites the same folder.
+
+    All waiting files form one batch, taken in path order. The job stops with an
+    error when a file comes before one that is already counted: its events would
+    have changed delays that were reported.
     """
-    events = feed_stream(spark, feed_dir, "events_raw", pattern, max_files_per_trigger).select(
+    events = feed_stream(spark, feed_dir, "events_raw", pattern).select(
         "event_type",
         "created_at",
         F.col("_metadata.file_path").alias("_file"),
@@ -168,9 +180,12 @@ def measure_late_arrivals(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         previous = _latest_state(spark, state_path, batch_id)
-        prior_max = None
+        prior_max, last_file = None, None
         if previous is not None:
-            prior_max = previous.agg(F.max("newest_seen")).first()[0]
+            prior_max, last_file = previous.agg(F.max("newest_seen"), F.max("last_file")).first()
+        batch_max, first, last = batch.agg(F.max("created_at"), F.min("_file"), F.max("_file")).first()
+        if last_file is not None and first is not None and first < last_file:
+            raise ValueError(f"{first} arrived after {last_file}, which comes later in path order")
         prior_col = F.lit(prior_max).cast("timestamp_ntz")
         delays = delivery_delays(batch, prior_col)
         per_type = delays.groupBy("event_type").agg(
@@ -189,11 +204,11 @@ def measure_late_arrivals(
                     F.max("max_delay_seconds").alias("max_delay_seconds"),
                 )
             )
-        batch_max = batch.agg(F.max("created_at")).first()[0]
         seen = [t for t in (prior_max, batch_max) if t is not None]
         newest = F.lit(max(seen) if seen else None).cast("timestamp_ntz")
         (
             per_type.withColumn("newest_seen", newest)
+            .withColumn("last_file", F.lit(last or last_file).cast("string"))
             .coalesce(1)
             .write.mode("overwrite")
             .parquet(f"{state_path}/batch={batch_id}")
@@ -222,13 +237,17 @@ HOURLY_DDL = "window_start timestamp_ntz, window_end timestamp_ntz, event_type s
 
 def run_ingest(spark: SparkSession, feed_dir: str, table_path: str, checkpoint: str, **kw) -> DataFrame:
     """Run :func:`ingest_events` until it has caught up; return the events table."""
-    run_until_caught_up(ingest_events(spark, feed_dir, table_path, checkpoint, **kw))
+    with state_on_disk(spark):
+        query = ingest_events(spark, feed_dir, table_path, checkpoint, **kw)
+    run_until_caught_up(query)
     return spark.read.schema(SCHEMAS["events_raw"]).parquet(table_path)
 
 
 def run_hourly(spark: SparkSession, feed_dir: str, table_path: str, checkpoint: str, **kw) -> DataFrame:
     """Run :func:`count_events_hourly` until it has caught up; return the counts."""
-    run_until_caught_up(count_events_hourly(spark, feed_dir, table_path, checkpoint, **kw))
+    with state_on_disk(spark):
+        query = count_events_hourly(spark, feed_dir, table_path, checkpoint, **kw)
+    run_until_caught_up(query)
     counts = read_if_exists(spark, table_path)
     return counts if counts is not None else spark.createDataFrame([], HOURLY_DDL)
 

@@ -25,6 +25,8 @@ def test_flat_history_forecasts_its_level(spark):
         if m != 4:
             rows.append((1, dt.date(2025, m, 9), 500))
         rows.append((2, dt.date(2025, m, 3), 1000 + 100 * m))
+    # October is complete; the few orders of November must not count as a month.
+    rows += [(1, dt.date(2025, 10, 31), 0), (1, dt.date(2025, 11, 10), 20), (2, dt.date(2025, 11, 2), 30)]
     fact = _fact_rows(spark, rows)
     targets = frame(spark, "salestargets", [dict(storeid=1, salestarget=6000)])
     out = {r.storeid: r for r in forecast.forecast_next_month(fact, targets).collect()}
@@ -80,9 +82,15 @@ def test_propensity_learns_a_planted_signal(spark):
             facts.append((oid, 1 + k % 4, 100.0 + k, 60.0 + c % 7))
     order_df = frame(spark, "order_headers", orders)
     fact_df = spark.createDataFrame(facts, "orderid bigint, ordercount bigint, revenue double, cost double")
-    features = propensity.with_target_rates(propensity.order_features(order_df, fact_df))
-    model = propensity.train(features.where("label is not null"), holdout_fraction=0.3)
-    assert model.auc is not None and model.auc > 0.8
+    assert propensity.model_evaluation(order_df, fact_df, 0.3).first().holdout_auc > 0.8
+
+    until = dt.date(2025, 6, 30)
+    features = propensity.order_features(order_df, fact_df)
+    changed = features.withColumn("label", F.when(F.col("orderdate") > F.lit(until), 1 - F.col("label")).otherwise(F.col("label")))
+    rates = lambda df: sorted(
+        propensity.with_target_rates(df, until).select("orderid", "customer_rate", "customer_history", "store_rate").collect()
+    )
+    assert rates(features) == rates(changed)
     scored = propensity.cancellation_propensity(order_df, fact_df)
     assert scored.count() == 100
     by_group = (

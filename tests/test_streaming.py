@@ -51,6 +51,7 @@ def test_event_ingest_resumes_without_loss_or_duplicates(spark, workdir):
     event_streams.run_ingest(spark, feed, table, progress, max_files_per_trigger=1)
     _deliver(spark, pending, schema)
     landed = event_streams.run_ingest(spark, feed, table, progress, max_files_per_trigger=1)
+    assert "RocksDBStateStoreProvider" in open(f"{progress}/offsets/0").read()
     expected = RawTables(spark, source).events_raw.dropDuplicates(["event_id"])
     assert landed.count() == landed.select("event_id").distinct().count()
     assert normalise(landed.collect()) == normalise(expected.collect())
@@ -92,15 +93,19 @@ def test_late_arrivals_match_a_sequential_walk(spark, workdir):
     feed = f"{workdir}/feed"
     pending, schema = _split_feed(spark, source, "events_raw", feed, parts=3, first=1)
     state, progress = f"{workdir}/state", f"{workdir}/progress"
-    event_streams.run_late_arrivals(spark, feed, state, progress, max_files_per_trigger=1)
-    _deliver(spark, pending, schema)
-    got = event_streams.run_late_arrivals(spark, feed, state, progress, max_files_per_trigger=1)
+    event_streams.run_late_arrivals(spark, feed, state, progress)
+    _deliver(spark, reversed(pending), schema)
+    got = event_streams.run_late_arrivals(spark, feed, state, progress)
     pdf = pd.read_parquet(f"{source}/events_raw.parquet")
     want = _brute_force_lateness(pdf)
     got_map = {r.event_type: (r.deliveries, r.late, r.max_delay_seconds) for r in got.collect()}
     want = {(None if isinstance(k, float) else k): v for k, v in want.items()}
     assert got_map == want
 
+    pq.write_table(pending[0][1], f"{feed}/events_raw-000a.parquet")
+    with pytest.raises(Exception, match="comes later in path order"):
+        event_streams.run_late_arrivals(spark, feed, state, progress)
+
 
 def test_order_streams_match_batch_after_restart(spark, workdir):
     source = data_dir("odd")

@@ -1,7 +1,9 @@
 """Find documents that hold benchmark items, also with other numbers, names or units.
 
-Texts become templates: numbers, names and units turn into placeholders. Runs of
-five template words are hashed and joined between documents and benchmark. Where
+Texts become templates: numbers, names and units turn into placeholders. Capitals
+tell names, and they are lost in a copy in another letter case, so each text is
+also read with its names as plain words. Runs of five template words are hashed
+and joined between documents and benchmark, reading by reading. Where
 a document holds most of an item in the item's order, the values in its
 placeholders must stand for the item's values one to one; otherwise the texts
 only share a common form of words.
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from omspark.llm.frames import slices, text_bytes, written
+from omspark.llm.frames import SLICE_BYTES, slices, text_bytes, written
 from omspark.llm.hashing import WordHasher, run_hashes
 
 #: Words that count as units when they follow a number.
@@ -36,6 +38,8 @@ RUN, LITERAL = 5, 3
 _FILTER_BITS, _FILTER_PARTS = 24, (40, 16, 0)
 #: Classes of item size that the filter tells apart, and how far the parts of a held item may be displaced.
 _SIZES, _SHIFTS = 8, 16
+#: Bytes of text read at once; all readings of it are held together.
+_SLICE = SLICE_BYTES // 3
 _NUMBER, _NAME, _UNIT = (np.uint64(k) for k in (1, 2, 3))
 
 _IS_WORD = np.zeros(256, bool)
@@ -44,6 +48,43 @@ _IS_DIGIT = np.zeros(256, bool)
 _IS_DIGIT[0x30:0x3A] = True
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[0x41:0x5B] += 32
+_IS_CAPITAL = np.zeros(256, bool)
+_IS_CAPITAL[0x41:0x5B] = True
+#: Ways to read a text: names as plain words, or as placeholders.
+_READINGS = 2
+
+
+@cache
+def _letter_cases() -> list[tuple[int, int, int, np.ndarray, np.ndarray]]:
+    """Letters of two and three bytes: their lead bytes, the bytes before the last two, and for the
+    last two the form without case (where it is as long) and whether they make a capital."""
+    tables = []
+    for low, high, ahead, codes in (
+        (0xC3, 0xDF, 0, range(0xC0, 0x800)),
+        (0xE1, 0xE1, 1, range(0x1000, 0x2000)),
+        (0xEF, 0xEF, 1, range(0xF000, 0x10000)),
+    ):
+        plain, capital = np.arange(1 << 16, dtype=np.uint16), np.zeros(1 << 16, bool)
+        for letter in map(chr, codes):
+            own, folded = letter.encode(), letter.casefold().encode()
+            at = int.from_bytes(own[ahead:])
+            capital[at] = letter.isupper()
+            if len(folded) == len(own) and folded[:ahead] == own[:ahead]:
+                plain[at] = int.from_bytes(folded[ahead:])
+        tables.append((low, high, ahead, plain, capital))
+    return tables
+
+
+def _without_case(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes with letters in one case, and where capitals start; three bytes follow the last character."""
+    folded, capital = _FOLD[data], _IS_CAPITAL[data]
+    for low, high, ahead, plain, is_capital in _letter_cases():
+        lead = np.flatnonzero((data[:-3] >= low) & (data[:-3] <= high))
+        at = lead + ahead
+        pair = data[at].astype(np.uint16) << 8 | data[at + 1]
+        capital[lead] = is_capital[pair]
+        folded[at], folded[at + 1] = plain[pair] >> 8, plain[pair] & 0xFF
+    return folded, capital
 
 
 @cache
@@ -59,54 +100,75 @@ def _unit_hashes() -> np.ndarray:
 
 
 class _Templates:
-    """The template words of a batch of texts and the hashes of their runs."""
+    """The template words of a batch of texts and the hashes of their runs.
+
+    ``row``, ``first``, ``slot``, ``runs`` and ``usable`` hold all texts once for
+    each reading, one reading after the other.
+    """
 
     def __init__(self, batch: pa.RecordBatch):
         data, offsets = text_bytes(batch.column("text"))
         word = np.append(_IS_WORD[data], False)
-        folded = np.append(_FOLD[data], np.zeros(3, np.uint8))
         data = np.append(data, np.zeros(3, np.uint8))
         for lead, size in ((0xC2, 2), (0xE2, 3)):  # signs and typographic punctuation end words
-            at = np.flatnonzero(folded[:-3] == lead)
-            at = at[(lead == 0xC2) | (folded[at + 1] == 0x80)]
+            at = np.flatnonzero(data[:-3] == lead)
+            at = at[(lead == 0xC2) | (data[at + 1] == 0x80)]
             for k in range(size):
                 word[at + k] = False
-        accent = np.flatnonzero(folded[:-3] == 0xC3) + 1
-        high = accent[(folded[accent] >= 0x80) & (folded[accent] <= 0x9E) & (folded[accent] != 0x97)]
-        folded[high] += 32
+        folded, capital = _without_case(data)
         point = np.flatnonzero((data[:-3] == 0x2E) | (data[:-3] == 0x2C))
         word[point[(point > 0) & _IS_DIGIT[data[point - 1]] & _IS_DIGIT[data[point + 1]]]] = True
         edges = np.flatnonzero(np.diff(word, prepend=False))
         self.starts, self.ends, self.data = edges[::2], edges[1::2], data
         hashes = _hasher().words(folded, self.starts, self.ends)
-        self.first = np.searchsorted(self.starts, offsets)
-        self.row = np.repeat(np.arange(batch.num_rows), np.diff(self.first))
+        first = np.searchsorted(self.starts, offsets)
+        count, texts = len(hashes), batch.num_rows
+        row = np.repeat(np.arange(texts), np.diff(first))
 
-        lead, second = data[self.starts], data[self.starts + 1]
+        lead = data[self.starts]
         number = _IS_DIGIT[lead]
-        plain = (lead >= 0x41) & (lead <= 0x5A) & (self.ends - self.starts > 1) & (folded[self.starts + 1] == second)
-        accented = (lead == 0xC3) & (second != folded[self.starts + 1]) & (self.ends - self.starts > 2)
-        before = np.append(0, self.ends[:-1])
+        second = self.starts + 1 + (lead >= 0xC3) + (lead >= 0xE0) + (lead >= 0xF0)
+        capitalised = capital[self.starts] & (second < self.ends) & ~capital[np.minimum(second, len(data) - 1)]
+        before = np.append(0, self.ends[:-1])[:count]
         opens = np.isin(data[before], np.frombuffer(b".!?:", np.uint8)) | (data[self.starts - 1] == 0x0A)
-        opens[self.first[:-1][self.first[:-1] < len(opens)]] = True
-        name = (plain | accented) & ~opens
-        unit = np.append(False, number[:-1])[: len(number)] & np.isin(hashes, _unit_hashes())
-        self.slot = number | name | unit
-        hashes[name], hashes[unit], hashes[number] = _NAME, _UNIT, _NUMBER
-        runs = run_hashes(hashes, RUN)
-        slots = np.append(0, np.cumsum(self.slot))
-        count = len(runs)
-        self.runs = runs
-        self.usable = (
-            (self.row[:count] == self.row[RUN - 1 :]) & (slots[RUN:] - slots[:count] <= RUN - LITERAL)
-            if count
-            else np.zeros(0, bool)
-        )
+        opens[first[:-1][first[:-1] < count]] = True
+        unit = np.append(False, number[:-1])[:count] & np.isin(hashes, _unit_hashes())
+        value = number | unit
+        hashes[unit], hashes[number] = _UNIT, _NUMBER
+        self.texts = texts
+        self.slot = np.zeros((_READINGS, count), bool)
+        self.runs = np.zeros((_READINGS, count), np.uint64)
+        self.usable = np.zeros((_READINGS, count), bool)
+        whole = row[: max(0, count - RUN + 1)] == row[RUN - 1 :]
+        for k, name in enumerate((np.zeros(count, bool), capitalised & ~opens)):
+            self.slot[k] = value | name
+            runs = run_hashes(np.where(name & ~value, _NAME, hashes), RUN)
+            self.runs[k, : len(runs)] = runs & ~np.uint64(3) | np.uint64(k)
+            slots = np.append(0, np.cumsum(self.slot[k]))
+            self.usable[k, : len(runs)] = whole & (slots[RUN:] - slots[: len(runs)] <= RUN - LITERAL)
+        self.slot, self.runs, self.usable = self.slot.ravel(), self.runs.ravel(), self.usable.ravel()
+        self.row = np.concatenate([row + k * texts for k in range(_READINGS)])
+        self.first = np.append(np.concatenate([first[:-1] + k * count for k in range(_READINGS)]), _READINGS * count)
+
+    def of_items(self) -> np.ndarray:
+        """Places of the runs by which texts are known as benchmark items.
+
+        These have enough plain words beside names, and count in every reading. Texts
+        without such runs are known by those with enough words, names included.
+        """
+        usable = self.usable.reshape(_READINGS, -1)
+        row = self.row[: usable.shape[1]]
+        known = np.bincount(row[usable[1]], minlength=self.texts) > 0
+        named = usable[0] & ~known[row]
+        return np.flatnonzero(np.concatenate([usable[1] | named, *[usable[1]] * (_READINGS - 1)]))
 
     def values(self, run: int) -> list[str | None]:
         """The words of a run that placeholders replace, in lower case; None for other words."""
+        count = len(self.starts)
         return [
-            bytes(self.data[self.starts[k] : self.ends[k]]).decode(errors="replace").lower() if self.slot[k] else None
+            bytes(self.data[self.starts[k % count] : self.ends[k % count]]).decode(errors="replace").lower()
+            if self.slot[k]
+            else None
             for k in range(run, run + RUN)
         ]
 
@@ -119,12 +181,12 @@ def _slots_of(texts: _Templates, at: np.ndarray) -> list[list[str | None] | None
 
 
 def _item_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All usable runs of benchmark items."""
-    for batch in slices(batches):
+    """The runs of benchmark items, in each reading."""
+    for batch in slices(batches, size=_SLICE):
         texts = _Templates(batch)
-        at = np.flatnonzero(texts.usable)
+        at = texts.of_items()
         row = texts.row[at]
-        columns = [batch.column(0).take(pa.array(row)), texts.runs[at].view(np.int64), at - texts.first[row]]
+        columns = [batch.column(0).take(pa.array(row % texts.texts)), texts.runs[at].view(np.int64), at - texts.first[row]]
         yield pa.record_batch([*columns, pa.array(_slots_of(texts, at), pa.list_(pa.string()))], ["id", "run", "place", "slots"])
 
 
@@ -179,13 +241,16 @@ class _BenchmarkRuns:
         return usable[kept]
 
 
+_PASSAGE = ["of", "from", "reading", "runs", "slots", "docs"]
+
+
 def _passages(known):
     """Passages whose runs may all be a benchmark's, each once per batch with the documents that hold it."""
     member = pa.struct([("doc_id", pa.int64()), ("place", pa.int64())])
-    types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.list_(pa.string())), pa.list_(member)]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.list_(pa.string())), pa.list_(member)]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=_SLICE):
             texts = _Templates(batch)
             at = known.value.near_enough(texts)
             if not len(at):
@@ -196,10 +261,13 @@ def _passages(known):
             found: dict[tuple, tuple] = {}
             for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(at)]):
                 runs, slots = texts.runs[at[a:b]].view(np.int64), values[a:b]
-                held = {"doc_id": int(ids[row[a]]), "place": int(at[a] - texts.first[row[a]])}
+                held = {"doc_id": int(ids[row[a] % texts.texts]), "place": int(at[a] - texts.first[row[a]])}
                 found.setdefault((runs.tobytes(), repr(slots)), (runs, slots, []))[2].append(held)
-            rows = [(docs[0]["doc_id"], docs[0]["place"], runs, slots, docs) for runs, slots, docs in found.values()]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["of", "from", "runs", "slots", "docs"])
+            rows = [
+                (docs[0]["doc_id"], docs[0]["place"], int(runs[0]) & 3, runs, slots, docs)
+                for runs, slots, docs in found.values()
+            ]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], _PASSAGE)
 
     return run
 
@@ -233,25 +301,26 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.8)
     passages = written(
         ready(docs, "doc_id").mapInArrow(
             _passages(known),
-            "of long, from long, runs array<long>, slots array<array<string>>, docs array<struct<doc_id: long, place: long>>",
+            "of long, from long, reading long, runs array<long>, slots array<array<string>>, docs array<struct<doc_id: long, place: long>>",
         ),
         "benchmark_passages",
     )
-    runs = passages.select("of", "from", F.posexplode(F.arrays_zip("runs", "slots")).alias("ahead", "held")).select(
-        "of", "from", "ahead", F.col("held.runs").alias("same"), F.col("held.slots").alias("slots")
+    passage = ["of", "from", "reading"]
+    runs = passages.select(*passage, F.posexplode(F.arrays_zip("runs", "slots")).alias("ahead", "held")).select(
+        *passage, "ahead", F.col("held.runs").alias("same"), F.col("held.slots").alias("slots")
     )
     given = items.select(F.col("id").alias("item_id"), "run", F.col("place").alias("at"), F.col("slots").alias("given"))
     pairs = F.filter(F.arrays_zip("given", "slots"), lambda p: p["given"].isNotNull())
     none = F.expr("cast(array() as array<struct<given: string, slots: string>>)")
     matched = (
         runs.join(given, runs["same"] == given["run"])
-        .groupBy(F.col("of").alias("of_"), F.col("from").alias("from_"), "item_id", (F.col("ahead") - F.col("at")).alias("ahead"))
+        .groupBy(*[F.col(c).alias(c + "_") for c in passage], "item_id", (F.col("ahead") - F.col("at")).alias("ahead"))
         .agg(F.collect_set("at").alias("places"), F.flatten(F.collect_set(F.coalesce(pairs, none))).alias("values"))
     )
-    held_by = passages.select("of", "from", F.explode("docs").alias("doc"))
+    held_by = passages.select(*passage, F.explode("docs").alias("doc"))
     aligned = (
-        held_by.join(matched, (held_by["of"] == matched["of_"]) & (held_by["from"] == matched["from_"]))
-        .groupBy("doc.doc_id", "item_id", (F.col("doc.place") + F.col("ahead")).alias("shift"))
+        held_by.join(matched, [held_by[c] == matched[c + "_"] for c in passage])
+        .groupBy("doc.doc_id", "item_id", "reading", (F.col("doc.place") + F.col("ahead")).alias("shift"))
         .agg(
             F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
             F.array_distinct(F.flatten(F.collect_list("values"))).alias("values"),
@@ -264,13 +333,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.8)
     in_document = F.transform("places", lambda p: p + F.col("shift"))
     held = (
         aligned.withColumn("band", F.explode(near))
-        .groupBy("doc_id", "item_id", "band")
+        .groupBy("doc_id", "item_id", "band", "reading")
         .agg(
             F.least(
                 covers(F.flatten(F.collect_list("places"))), covers(F.flatten(F.collect_list(in_document)))
             ).alias("covered"),
             F.max(F.exists("values", lambda v: v["given"] != v["slots"])).alias("altered"),
         )
+        .groupBy("doc_id", "item_id", "band")  # the reading that finds most tells whether values differ
+        .agg(F.max(F.struct("covered", (~F.col("altered")).alias("same"))).alias("best"))
+        .select("doc_id", "item_id", "best.covered", (~F.col("best.same")).alias("altered"))
     )
     return (
         held.join(sizes, held["item_id"] == sizes["item"])

@@ -41,15 +41,17 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``SLICE_BYTES`` of text or a single row."""
+def slices(
+    batches: Iterable[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``size`` bytes of text or a single row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         total = np.cumsum(sizes, dtype=np.int64)
         first = 0
         while first < batch.num_rows:
             before = int(total[first - 1]) if first else 0
-            last = max(first + 1, int(np.searchsorted(total, before + SLICE_BYTES, "right")))
+            last = max(first + 1, int(np.searchsorted(total, before + size, "right")))
             yield batch.slice(first, last - first)
             first = last
 

@@ -40,6 +40,16 @@ def test_items_and_their_variants(spark):
     assert found(spark, docs, ITEMS + ITEMS[:1]) == [(10, 1, False), (11, 1, True), (14, 2, False)]
 
 
+def test_copies_in_another_letter_case(spark):
+    items = [
+        (1, ITEMS[0][1]),
+        (2, "L'été dernier, Ñico et Émilie ont vu des éléphants à Évora. Après, Ángel a écrit sa méthode à Zoé."),
+        (3, "Вчера Анна купила семь яблок, а Борис отдал Анне ещё три. Сколько яблок теперь у неё дома?"),
+    ]
+    docs = [(10 * i + k, FILL + case(t) + FILL) for i, t in items for k, case in enumerate((str.upper, str.lower, str.title))]
+    assert found(spark, docs, items) == [(10 * i + k, i, False) for i, _ in items for k in range(3)]
+
+
 def test_phrases_that_many_documents_share_are_left_out_early(spark):
     sizes = "id long, run long, place long, slots array<string>"
     items = spark.createDataFrame([(1, ITEMS[0][1] + "\n")], "id long, text string").mapInArrow(_item_runs, sizes)

@@ -1,8 +1,9 @@
 """Find documents that hold benchmark items, also with other numbers, names or units.
 
 Texts become templates: numbers, names and units turn into placeholders. Capitals
-tell names, and they are lost in a copy in another letter case, so each text is
-also read with its names as plain words. Runs of five template words are hashed
+tell names. They are lost in a copy in another letter case, so each text is also
+read with its names as plain words; and a word that opens a sentence has one in
+any case, so each text is read a third time with these words as names too. Runs of five template words are hashed
 and joined between documents and benchmark, reading by reading. Where
 a document holds most of an item in the item's order, the values in its
 placeholders must stand for the item's values one to one; otherwise the texts
@@ -50,8 +51,8 @@ _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[0x41:0x5B] += 32
 _IS_CAPITAL = np.zeros(256, bool)
 _IS_CAPITAL[0x41:0x5B] = True
-#: Ways to read a text: names as plain words, or as placeholders.
-_READINGS = 2
+#: Ways to read a text: names as plain words, names inside sentences as placeholders, or also words that open one.
+_READINGS = 3
 
 
 @cache
@@ -140,11 +141,12 @@ class _Templates:
         self.runs = np.zeros((_READINGS, count), np.uint64)
         self.usable = np.zeros((_READINGS, count), bool)
         whole = row[: max(0, count - RUN + 1)] == row[RUN - 1 :]
-        for k, name in enumerate((np.zeros(count, bool), capitalised & ~opens)):
+        for k, name in enumerate((np.zeros(count, bool), capitalised & ~opens, capitalised)):
             self.slot[k] = value | name
             runs = run_hashes(np.where(name & ~value, _NAME, hashes), RUN)
             self.runs[k, : len(runs)] = runs & ~np.uint64(3) | np.uint64(k)
-            slots = np.append(0, np.cumsum(self.slot[k]))
+            # Words that open sentences are mostly plain ones: they do not make a run unusable.
+            slots = np.append(0, np.cumsum(self.slot[k] if k < 2 else value))
             self.usable[k, : len(runs)] = whole & (slots[RUN:] - slots[: len(runs)] <= RUN - LITERAL)
         self.slot, self.runs, self.usable = self.slot.ravel(), self.runs.ravel(), self.usable.ravel()
         self.row = np.concatenate([row + k * texts for k in range(_READINGS)])

@@ -50,6 +50,18 @@ def test_copies_in_another_letter_case(spark):
     assert found(spark, docs, items) == [(10 * i + k, i, False) for i, _ in items for k in range(3)]
 
 
+def test_names_that_open_sentences(spark):
+    tom = "Tom has 5 apples. Ann has 7 apples. Tom gives 2 apples to Ann. How many apples does Ann have now?"
+    sam = "Sam ate 3 figs. Tim ate 4 figs. Who ate more figs?"
+    docs = [
+        (10, FILL + tom.replace("Tom", "Ben").replace("Ann", "Eva") + FILL),
+        (11, tom),
+        (12, "Ben has 5 apples. Eva has 7 apples. Kim gives 2 apples to Joe. How many apples does Liz have now?"),
+        (20, FILL + sam.replace("Sam", "Lea").replace("Tim", "Max").replace("4", "6") + FILL),
+    ]
+    assert found(spark, docs, [(1, tom), (2, sam)]) == [(10, 1, True), (11, 1, False), (20, 2, True)]
+
+
 def test_phrases_that_many_documents_share_are_left_out_early(spark):
     sizes = "id long, run long, place long, slots array<string>"
     items = spark.createDataFrame([(1, ITEMS[0][1] + "\n")], "id long, text string").mapInArrow(_item_runs, sizes)

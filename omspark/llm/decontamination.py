@@ -7,7 +7,8 @@ any case, so each text is read a third time with these words as names too. Runs
 and joined between documents and benchmark, reading by reading. Where
 a document holds most of an item in the item's order, the values in its
 placeholders must stand for the item's values one to one; otherwise the texts
-only share a common form of words.
+only share a common form of words. Items too short for such runs, or made of
+numbers, are looked up as they stand among whole sentences and lines.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omspark.llm.frames import SLICE_BYTES, slices, text_bytes, written
-from omspark.llm.hashing import WordHasher, run_hashes
+from omspark.llm.hashing import IS_SPACE, WordHasher, run_hashes
 
 #: Words that count as units when they follow a number.
 UNITS = (
@@ -49,6 +50,9 @@ _IS_DIGIT = np.zeros(256, bool)
 _IS_DIGIT[0x30:0x3A] = True
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[0x41:0x5B] += 32
+_IS_STOP, _IS_QUOTE = np.zeros(256, bool), np.zeros(256, bool)
+_IS_STOP[[*b".!?:;"]] = True
+_IS_QUOTE[[*b"\"|()[]{}<>"]] = True
 _IS_CAPITAL = np.zeros(256, bool)
 _IS_CAPITAL[0x41:0x5B] = True
 #: Ways to read a text: names as plain words, names inside sentences as placeholders, or also words that open one.
@@ -100,6 +104,35 @@ def _unit_hashes() -> np.ndarray:
     return _hasher().words(data, np.append(0, edges[1:-1]), edges[1:] - 1)
 
 
+def _word_bytes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes belong to words, and where words end without a space; three bytes follow the last character.
+
+    Scripts that put no spaces between words have each character as a word.
+    """
+    word, apart = _IS_WORD[data], np.zeros(len(data) + 1, bool)
+    word[-3:] = False
+    for lead, size in ((0xC2, 2), (0xE2, 3)):  # signs and typographic punctuation end words
+        at = np.flatnonzero(data[:-3] == lead)
+        at = at[(lead == 0xC2) | (data[at + 1] == 0x80)]
+        for k in range(size):
+            word[at + k] = False
+    at = np.flatnonzero(data[:-3] >= 0xE0)
+    lead, second, third = data[at], data[at + 1], data[at + 2]
+    stops = (lead == 0xE3) & (second == 0x80) & ((third < 0x85) | (third > 0x87))
+    stops |= (lead == 0xEF) & (second == 0xBC) & ((third <= 0x8F) | ((third >= 0x9A) & (third <= 0xA0)))
+    for k in range(3):
+        word[at[stops] + k] = False
+    alone = (lead >= 0xE3) & (lead <= 0xE9)  # Chinese and Japanese
+    alone |= (lead == 0xE0) & (second >= 0xB8)  # Thai, Lao and Tibetan
+    alone |= (lead == 0xE1) & ((second <= 0x82) | (second == 0x9E) | (second == 0x9F))  # Burmese and Khmer
+    alone |= (lead == 0xF0) & (second >= 0xA0) & (second <= 0xB3)  # rare Chinese characters
+    apart[at[alone]] = True
+    apart[at[alone] + 3 + (lead[alone] == 0xF0)] = True
+    point = np.flatnonzero((data[:-3] == 0x2E) | (data[:-3] == 0x2C))
+    word[point[(point > 0) & _IS_DIGIT[data[point - 1]] & _IS_DIGIT[data[point + 1]]]] = True
+    return word, apart[:-1]
+
+
 class _Templates:
     """The template words of a batch of texts and the hashes of their runs.
 
@@ -109,18 +142,12 @@ class _Templates:
 
     def __init__(self, batch: pa.RecordBatch):
         data, offsets = text_bytes(batch.column("text"))
-        word = np.append(_IS_WORD[data], False)
         data = np.append(data, np.zeros(3, np.uint8))
-        for lead, size in ((0xC2, 2), (0xE2, 3)):  # signs and typographic punctuation end words
-            at = np.flatnonzero(data[:-3] == lead)
-            at = at[(lead == 0xC2) | (data[at + 1] == 0x80)]
-            for k in range(size):
-                word[at + k] = False
+        word, apart = _word_bytes(data)
         folded, capital = _without_case(data)
-        point = np.flatnonzero((data[:-3] == 0x2E) | (data[:-3] == 0x2C))
-        word[point[(point > 0) & _IS_DIGIT[data[point - 1]] & _IS_DIGIT[data[point + 1]]]] = True
-        edges = np.flatnonzero(np.diff(word, prepend=False))
-        self.starts, self.ends, self.data = edges[::2], edges[1::2], data
+        before = np.append(False, word[:-1])
+        self.starts, self.ends = np.flatnonzero(word & (apart | ~before)), np.flatnonzero(before & (apart | ~word))
+        self.data = data
         hashes = _hasher().words(folded, self.starts, self.ends)
         first = np.searchsorted(self.starts, offsets)
         count, texts = len(hashes), batch.num_rows
@@ -175,6 +202,70 @@ class _Templates:
         ]
 
 
+class _Plain:
+    """Texts without case and needless spaces, and where sentences, lines and quotations begin and end in them."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        data, offsets = text_bytes(batch.column("text"))
+        data = np.append(data, np.zeros(3, np.uint8))
+        word, _ = _word_bytes(data)
+        folded, _ = _without_case(data)
+        solid = np.flatnonzero(~IS_SPACE[data[:-3]])
+        spaced = np.append(np.diff(solid) > 1, True)[: len(solid)]
+        stop = _IS_QUOTE[data[solid]] | (data[solid] >= 0x80) & ~word[solid] | _IS_STOP[data[solid]] & spaced
+        lines = np.append(0, np.cumsum(data == 0x0A))[solid]
+        breaks = np.append(np.append(True, np.diff(lines) > 0)[: len(solid)], True)
+        after, until = breaks.copy(), breaks
+        after[1:] |= stop
+        until[1:] |= stop
+        until[:-1] |= stop
+        # A space between two words stays, so that 1 23 and 12 3 differ.
+        kept = np.append(spaced[:-1] & word[solid[:-1]] & word[solid[1:]], False)[: len(solid)]
+        place = np.arange(len(solid) + 1) + np.append(0, np.cumsum(kept))
+        text = np.full(place[-1], 0x20, np.uint8)
+        text[place[:-1]] = folded[solid]
+        self.text = text.tobytes()
+        self.first = place[np.searchsorted(solid, offsets)]
+        self.begins = place[:-1][after[:-1]]
+        self.ends = np.zeros(len(text) + 1, bool)
+        self.ends[place[until] - np.append(kept, False)[np.flatnonzero(until) - 1]] = True
+
+    def of(self, row: int) -> bytes:
+        return self.text[self.first[row] : self.first[row + 1]].rstrip(b" ")
+
+
+def _whole_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Items as they are looked up among sentences and lines."""
+    for batch in slices(batches, size=_SLICE):
+        plain = _Plain(batch)
+        texts = pa.array([plain.of(k) for k in range(batch.num_rows)], pa.binary())
+        yield pa.record_batch([batch.column(0), texts], ["item_id", "whole"])
+
+
+def _standing_alone(known):
+    """Known texts that stand in documents as whole sentences, lines or quotations."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = known.value
+        sizes = sorted({len(t) for t in texts})
+        for batch in slices(batches, size=_SLICE):
+            plain, found = _Plain(batch), set()
+            row = np.searchsorted(plain.first, plain.begins, "right") - 1
+            last = plain.first[row + 1]
+            for size in sizes:
+                fits = np.flatnonzero(plain.begins + size <= last)
+                fits = fits[plain.ends[plain.begins[fits] + size]]
+                for begin, k in zip(plain.begins[fits].tolist(), row[fits].tolist()):
+                    if (text := plain.text[begin : begin + size]) in texts:
+                        found.add((k, text))
+            rows, held = zip(*sorted(found)) if found else ((), ())
+            yield pa.record_batch(
+                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(held, pa.binary())], ["doc_id", "held_text"]
+            )
+
+    return run
+
+
 def _slots_of(texts: _Templates, at: np.ndarray) -> list[list[str | None] | None]:
     """The values in the placeholders of each run; None for runs without any."""
     slots = np.append(0, np.cumsum(texts.slot))
@@ -279,8 +370,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.8)
 
     Reads ``doc_id`` and ``text`` of ``docs`` and ``item_id`` and ``text`` of
     ``benchmark``; other columns are ignored, and so are rows with a null in
-    these. Items under five words, or made of placeholders, match nothing. A word
-    of a document counts once, also where an item repeats itself.
+    these. Items under five words, or made of placeholders, match only where they
+    stand unchanged as whole sentences, lines or quotations. A word of a document counts once, also where an item repeats itself.
     Returns a row per document and item: ``doc_id``, ``item_id``, ``held`` (the
     share) and ``altered`` (numbers, names or units differ from the item's).
     Repeated rows give the result of one.
@@ -346,10 +437,25 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.8)
         .agg(F.max(F.struct("covered", (~F.col("altered")).alias("same"))).alias("best"))
         .select("doc_id", "item_id", "best.covered", (~F.col("best.same")).alias("altered"))
     )
-    return (
+    matches = (
         held.join(sizes, held["item_id"] == sizes["item"])
         .withColumn("held", F.col("covered") / F.col("words"))
         .where(F.col("held") >= share)
         .groupBy("doc_id", "item_id")
         .agg(F.max("held").alias("held"), F.min("altered").alias("altered"))
     )
+    short = (
+        ready(benchmark, "item_id")
+        .join(items.select("id").distinct(), "id", "left_anti")
+        .distinct()
+        .mapInArrow(_whole_texts, "item_id long, whole binary")
+        .where(F.length("whole") > 0)
+    )
+    texts = frozenset(bytes(r["whole"]) for r in short.select("whole").distinct().collect())
+    if not texts:
+        return matches
+    alone = ready(docs, "doc_id").mapInArrow(
+        _standing_alone(docs.sparkSession.sparkContext.broadcast(texts)), "doc_id long, held_text binary"
+    )
+    whole = alone.join(F.broadcast(short), alone["held_text"] == short["whole"]).select("doc_id", "item_id").distinct()
+    return matches.unionByName(whole.select("*", F.lit(1.0).alias("held"), F.lit(False).alias("altered")))

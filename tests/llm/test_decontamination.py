@@ -62,6 +62,29 @@ def test_names_that_open_sentences(spark):
     assert found(spark, docs, [(1, tom), (2, sam)]) == [(10, 1, True), (11, 1, False), (20, 2, True)]
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [
+        (1, "What is 12 + 30?"),
+        (2, "1 2 3 4 5 6 7 8"),
+        (3, "小明有五个苹果，小红有七个苹果。他们一共有多少个苹果？"),
+        (4, "แม่ซื้อส้มสิบผลและให้ลูกสามผล แม่เหลือส้มกี่ผล"),
+        (5, "Who wrote Faust?"),
+    ]
+    docs = [
+        (10, FILL + "what is  12+30?" + FILL),
+        (11, FILL + "What is 12 * 30? What is 112 + 30? So what is 12 + 30? 12 3 4 5 6 7 8" + FILL),
+        (20, FILL + "\n1 2 3 4 5 6 7 8\n" + FILL),
+        (21, "12 3 4 5 6 7 8\n0 1 2 3 4 5 6 7 8"),
+        (30, "今天天气很好。" + items[2][1] + "我们去公园。"),
+        (31, "小明今天去公园，他们一共有多少个人？"),
+        (40, "วันนี้อากาศดี" + items[3][1]),
+        (50, '{"question": "Who wrote Faust?", "answer": "Goethe"}'),
+        (51, "WHO WROTE FAUST?"),
+    ]
+    expected = [(10, 1, False), (20, 2, False), (30, 3, False), (40, 4, False), (50, 5, False), (51, 5, False)]
+    assert found(spark, docs, items) == expected
+
+
 def test_phrases_that_many_documents_share_are_left_out_early(spark):
     sizes = "id long, run long, place long, slots array<string>"
     items = spark.createDataFrame([(1, ITEMS[0][1] + "\n")], "id long, text string").mapInArrow(_item_runs, sizes)

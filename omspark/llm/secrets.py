@@ -2,14 +2,17 @@
 
 A password or key generated at random shares nothing with the text around it.
 Each candidate after a telling word is compressed by zstandard primed with the
-surrounding text and with common identifiers. If nearly every character costs a
-byte, the string is new to both and is reported.
+surrounding text and with common identifiers. If it costs nearly as much as random
+characters of the same number and alphabet, it is new to both and is reported.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,15 +47,32 @@ IDENTIFIERS = (
 )
 
 
-def novelty(candidate: str, around: str) -> float:
-    """Compressed bytes that a string adds, per character, when its surroundings and common identifiers are known."""
+_SYMBOLS = string.ascii_letters + string.digits + "+/_=-"
+
+
+def _added(candidate: str, known: str) -> int:
+    """Compressed bytes that a string adds when ``known`` is known."""
     import zstandard
 
-    known = zstandard.ZstdCompressionDict(
-        (IDENTIFIERS + around).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT
-    )
+    known = zstandard.ZstdCompressionDict(known.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     size = lambda text: len(zstandard.ZstdCompressor(level=19, dict_data=known).compress(text.encode()))
-    return (size(candidate) - size("")) / len(candidate)
+    return size(candidate) - size("")
+
+
+@lru_cache(4096)
+def _random_cost(length: int, symbols: int) -> float:
+    """Compressed bytes per character of a random string, one at most."""
+    rng = random.Random(length)
+    return min(1.0, _added("".join(rng.choices(_SYMBOLS[:symbols], k=length)), IDENTIFIERS) / length)
+
+
+def novelty(candidate: str, around: str) -> float:
+    """Compressed bytes that a string adds when its surroundings and common identifiers are known.
+
+    Given as a share of what a random string of the same length and alphabet adds.
+    """
+    length = len(candidate)
+    return _added(candidate, IDENTIFIERS + around) / length / _random_cost(min(length, 4096), len(set(candidate)))
 
 
 def find_spans(text: str, least_novelty: float = 0.85) -> list[tuple[str, int, int]]:

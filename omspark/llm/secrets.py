@@ -30,11 +30,27 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-#: Words after which a secret may stand on the same line, within so many characters.
+#: Words after which a secret may stand on the same line, within so many characters, or on the next lines as their value.
 TELLING = ("api", "auth", "bearer", "cookie", "credential", "key", "passphrase", "passwd", "password", "private", "pwd", "secret", "session", "signature", "token")
 REACH = 80
 _TELLING = re.compile("|".join(TELLING), re.I | re.A)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: The rest of a line whose value follows below, and lines that hold one string each.
+_BELOW = re.compile(r"""[\w"'\])-]*[ \t]*(?:[:=]|=>)[ \t]*[|>("'\[{\\+-]*[ \t]*\r?\n\s*""")
+_VALUES = re.compile(r"""(?:[ \t]*(?:-[ ])?["']?[A-Za-z0-9+/_=.-]+["']?[ \t\\,;+)\]}]*(?:\r?\n|\Z))+""")
+#: Private keys in PEM form; line ends may be written as \\n.
+_PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----")
+_PUBLIC = re.compile(r"-----BEGIN (?![A-Z0-9 ]*PRIVATE)([A-Z0-9 ]+)-----.*?-----END \1-----", re.S)
+_PEM_LINES = re.compile(r"(?:\s|\\[nr])*(?:[A-Za-z0-9+/=]+(?:\s*\n\s*|(?:\\[nr])+|\Z))*")
+_PEM_PART = re.compile(r"\\[nr]|[\w-]+:[^\n\\]*|([A-Za-z0-9+/=]+)")
+
+#: The commonest pairs of letters in European languages; words are full of them, random letters are not.
+_PAIRS = frozenset(
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic "
+    "ne ea ra ce li ch ll be ma si om ur ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr ly nc et ut ss so rs un "
+    "lo wa ge ie wh ee wi em ad ol rt po we na ul ni ts mo ow pa im mi ai sh ir su id os iv ia am fi ci vi pl ig tu ev "
+    "ue ei qu ke ok ey ss au".split()
+)
 
 #: Identifiers that stand in code where secrets do, without being any.
 IDENTIFIERS = (
@@ -75,6 +91,13 @@ def novelty(candidate: str, around: str) -> float:
     return _added(candidate, IDENTIFIERS + around) / length / _random_cost(min(length, 4096), len(set(candidate)))
 
 
+def _made_of_words(candidate: str) -> bool:
+    """Whether a string without digits has the letter pairs of words."""
+    letters = candidate.lower()
+    pairs = [letters[k : k + 2] for k in range(len(letters) - 1) if letters[k : k + 2].isalpha()]
+    return sum(p in _PAIRS for p in pairs) >= 0.4 * len(pairs)
+
+
 def find_spans(text: str, least_novelty: float = 0.85) -> list[tuple[str, int, int]]:
     """Kind, start and end (exclusive) of each finding in a text, counted in characters."""
     lowered = text.lower()
@@ -89,12 +112,42 @@ def find_spans(text: str, least_novelty: float = 0.85) -> list[tuple[str, int, i
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def _is_novel(text: str, start: int, end: int, least: float) -> bool:
+    candidate = text[start:end]
+    if not re.search("[A-Za-z]", candidate) or not re.search("[0-9]", candidate) and _made_of_words(candidate):
+        return False
+    return novelty(candidate, text[max(0, start - 400) : start] + text[end : end + 400]) >= least
+
+
+def _pem_bodies(text: str, least: float) -> Iterator[tuple[int, int]]:
+    """The lines of private keys in PEM form, the last short one included."""
+    for begin in _PEM.finditer(text):
+        end = text.find("-----", begin.end())
+        if end < 0 or not text.startswith("-----END", end):
+            end = _PEM_LINES.match(text, begin.end()).end()
+        parts = [m.span(1) for m in _PEM_PART.finditer(text, begin.end(), end) if m[1]]
+        body = "".join(text[a:b] for a, b in parts)
+        if len(body) >= 16 and novelty(body, "") >= least:
+            yield from parts
+
+
 def _novel(text: str, known: list[tuple[str, int, int]], least: float) -> Iterator[tuple[str, int, int]]:
+    bodies = list(_pem_bodies(text, least)) if "PRIVATE KEY" in text else []
     known = sorted((start, end) for _, start, end in known)
+    k = 0
+    for start, end in bodies:
+        while k < len(known) and known[k][1] <= start:
+            k += 1
+        if k == len(known) or known[k][0] >= end:
+            yield "novel", start, end
+    public = [m.span() for m in _PUBLIC.finditer(text)] if "-----BEGIN " in text else []
+    known = sorted(known + bodies + public)
     passed, k = 0, 0
     for word in _TELLING.finditer(text):
         line = text.find("\n", word.end(), word.end() + REACH)
         stop = line if line >= 0 else word.end() + REACH
+        if (below := _BELOW.match(text, word.end())) and (values := _VALUES.match(text, below.end())):
+            stop = values.end()
         at = max(passed, word.end())
         while at < stop and (found := _CANDIDATE.search(text, at)) and found.start() < stop:
             at = passed = found.end()
@@ -102,11 +155,8 @@ def _novel(text: str, known: list[tuple[str, int, int]], least: float) -> Iterat
                 k += 1
             if k < len(known) and known[k][0] < found.end():
                 continue
-            string = found[0]
-            if re.search("[0-9]", string) and re.search("[A-Za-z]", string):
-                around = text[max(0, found.start() - 400) : found.start()] + text[found.end() : found.end() + 400]
-                if novelty(string, around) >= least:
-                    yield "novel", *found.span()
+            if _is_novel(text, *found.span(), least):
+                yield "novel", *found.span()
 
 
 def _scan(least_novelty: float):

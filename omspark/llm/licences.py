@@ -3,7 +3,8 @@
 Sentences are normalised and looked up among known licence sentences. The
 identifiers found, in order, are matched against licence rules; a rule takes the
 sentences it explains, so that a longer licence is not also reported as the
-shorter one it contains. All steps are column expressions on each row alone.
+shorter one it contains. Lines with an SPDX identifier name licences by
+themselves, also such as have no rule. All steps are column expressions on each row alone.
 """
 
 from __future__ import annotations
@@ -45,6 +46,59 @@ SENTENCES = {
     "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc4",
 }
 
+_GRANT = "you can redistribute it and or modify it under the terms of the gnu {} as published by the free software foundation"
+_LATER = "either version {} of the license or at your option any later version"
+_ECLIPSE = "this program and the accompanying materials are made available under the terms of the eclipse public license "
+_GNU = {"gpl": "general public license", "lgpl": "lesser general public license", "agpl": "affero general public license"}
+
+#: Notices of the GNU licences break at colons and semicolons, so that their parts are looked up one by one.
+for _short, _name in _GNU.items():
+    SENTENCES[_GRANT.format(_name)] = f"{_short}-grant"
+    for _version, _dated in {
+        "gpl": {"2": "june 1991", "3": "29 june 2007"},
+        "lgpl": {"2 1": "february 1999", "3": "29 june 2007"},
+        "agpl": {"3": "19 november 2007"},
+    }[_short].items():
+        _key = _short + _version.replace(" ", ".")
+        SENTENCES |= {
+            f"{_GRANT.format(_name)} {_LATER.format(_version)}": f"{_key}-later",
+            f"{_GRANT.format(_name)} version {_version}": _key,
+            f"{_GRANT.format(_name)} version {_version} of the license": _key,
+            _GRANT.format(f"{_name} version {_version}"): _key,
+            f"gnu {_name} version {_version} {_dated}": f"{_key}-text",
+        }
+        for _of in ("version ", "v", ""):
+            for _start in ("licensed under", "released under", "this project is licensed under", "this work is licensed under"):
+                SENTENCES[f"{_start} the gnu {_name} {_of}{_version}"] = _key
+                SENTENCES[f"{_start} the {_short} {_of}{_version}"] = _key
+for _version in ("2", "2 1", "3"):
+    SENTENCES[_LATER.format(_version)] = f"later{_version.replace(' ', '.')}"
+    SENTENCES[f"version {_version} of the license"] = f"only{_version.replace(' ', '.')}"
+SENTENCES |= {
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "released under the unlicense": "unlicense",
+    "licensed under the unlicense": "unlicense",
+    "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the following restrictions": "zlib-grant",
+    "released under the zlib license": "zlib",
+    "licensed under the zlib license": "zlib",
+    "cc0 1 0 universal": "cc0",
+    "creative commons legal code cc0 1 0 universal": "cc0",
+    "licensed under cc0 1 0": "cc0",
+    "released under cc0 1 0": "cc0",
+    "this work is licensed under cc0 1 0": "cc0",
+    "this work is licensed under cc0 1 0 universal": "cc0",
+    "to the extent possible under law the author s have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide": "cc0",
+    "eclipse public license v 2 0": "epl2",
+    "eclipse public license v 1 0": "epl1",
+    "licensed under the eclipse public license 2 0": "epl2",
+    "licensed under the eclipse public license version 2 0": "epl2",
+    "licensed under the eclipse public license version 1 0": "epl1",
+    _ECLIPSE + "2 0 which is available at https www eclipse org legal epl 2 0": "epl2",
+    _ECLIPSE + "2 0 which is available at http www eclipse org legal epl 2 0": "epl2",
+    _ECLIPSE + "v2 0 which accompanies this distribution and is available at https www eclipse org legal epl 2 0": "epl2",
+    _ECLIPSE + "v1 0 which accompanies this distribution and is available at http www eclipse org legal epl v10 html": "epl1",
+}
+
 #: Licences and the sentences that show them, in order; earlier rules are tried first.
 RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
@@ -53,9 +107,42 @@ RULES = (
     ("ISC", ("isc-grant",)),
     ("Apache-2.0", ("apache2",)),
     ("MIT", ("mit",)),
+    # A licence's own text ends with a model notice, which is no grant of later versions.
+    ("AGPL-3.0-only", ("agpl3-text", "agpl3-later")),
+    ("LGPL-2.1-only", ("lgpl2.1-text", "lgpl-grant", "later2.1")),
+    ("GPL-3.0-only", ("gpl3-text", "gpl3-later")),
+    ("GPL-2.0-only", ("gpl2-text", "gpl-grant", "later2")),
     ("GPL-3.0-or-later", ("gpl3-later",)),
     ("GPL-2.0-or-later", ("gpl2-later",)),
+    ("GPL-3.0-or-later", ("gpl-grant", "later3")),
+    ("GPL-2.0-or-later", ("gpl-grant", "later2")),
+    ("GPL-3.0-only", ("gpl-grant", "only3")),
+    ("GPL-2.0-only", ("gpl-grant", "only2")),
     ("GPL-3.0-only", ("gpl3",)),
+    ("GPL-2.0-only", ("gpl2",)),
+    ("GPL-3.0-only", ("gpl3-text",)),
+    ("GPL-2.0-only", ("gpl2-text",)),
+    ("LGPL-3.0-or-later", ("lgpl3-later",)),
+    ("LGPL-2.1-or-later", ("lgpl2.1-later",)),
+    ("LGPL-3.0-or-later", ("lgpl-grant", "later3")),
+    ("LGPL-2.1-or-later", ("lgpl-grant", "later2.1")),
+    ("LGPL-3.0-only", ("lgpl-grant", "only3")),
+    ("LGPL-2.1-only", ("lgpl-grant", "only2.1")),
+    ("LGPL-3.0-only", ("lgpl3",)),
+    ("LGPL-2.1-only", ("lgpl2.1",)),
+    ("LGPL-3.0-only", ("lgpl3-text",)),
+    ("LGPL-2.1-only", ("lgpl2.1-text",)),
+    ("AGPL-3.0-or-later", ("agpl3-later",)),
+    ("AGPL-3.0-or-later", ("agpl-grant", "later3")),
+    ("AGPL-3.0-only", ("agpl-grant", "only3")),
+    ("AGPL-3.0-only", ("agpl3",)),
+    ("AGPL-3.0-only", ("agpl3-text",)),
+    ("Unlicense", ("unlicense",)),
+    ("Zlib", ("zlib-grant",)),
+    ("Zlib", ("zlib",)),
+    ("CC0-1.0", ("cc0",)),
+    ("EPL-2.0", ("epl2",)),
+    ("EPL-1.0", ("epl1",)),
     ("MPL-2.0", ("mpl2",)),
     ("CC-BY-NC-4.0", ("cc-by-nc4",)),
     ("CC-BY-SA-4.0", ("cc-by-sa4",)),
@@ -63,7 +150,10 @@ RULES = (
 )
 
 #: Every known sentence holds one of these words.
-_HINT = r"(?i)licen[sc]e|copyright|permi|redistribut|warrant"
+_HINT = r"(?i)licen[sc]e|copyright|permi|redistribut|warrant|public domain|cc0|gpl"
+#: An SPDX expression after its tag; exceptions after WITH belong to the licence before them.
+_ID = r"[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?"
+_SPDX = rf"SPDX-License-Identifier:[ \t]*(\(*{_ID}\)*(?: +(?:AND|OR|WITH) +\(*{_ID}\)*)*)"
 #: Sentences end at a line's blank successor or at a stop or colon before white space.
 _BREAK = r"[.;:!?]+(?=\s|$)|\n\s*\n"
 
@@ -87,22 +177,35 @@ def _identified(text: Column) -> Column:
     return F.filter(F.flatten(F.transform(hinted, of_sentence)), lambda i: i.isNotNull())
 
 
+def _spdx(text: Column) -> Column:
+    """Names of the licences in the SPDX lines of a text; those with a rule are spelled as there."""
+    names = {name.lower(): name for name, _ in RULES}
+    for family in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"):
+        names |= {family.lower(): f"{family}-only", f"{family.lower()}+": f"{family}-or-later"}
+    known = F.create_map(*[F.lit(x) for x in chain.from_iterable(names.items())])
+    licences = lambda line: F.split(F.regexp_replace(line, r" +WITH +[^ )]+|[()]", ""), " +(?:AND|OR) +")
+    found = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_SPDX), F.lit(1)), licences))
+    return F.transform(found, lambda name: F.coalesce(F.try_element_at(known, F.lower(name)), name))
+
+
 def find_licences(docs: DataFrame) -> DataFrame:
     """Licences that the texts name or contain.
 
     Reads ``doc_id`` and ``text`` and ignores other columns. Returns the rows
-    with at least one known licence sentence: ``doc_id``, ``licences`` (each
-    name once, in the order of the rules; empty if the sentences found make up
-    no rule) and ``sentences`` (all identifiers, in text order). Null text has
-    none. Repeated rows are reported each.
+    with at least one known licence sentence or SPDX line: ``doc_id``,
+    ``licences`` (each name once, those of SPDX lines first, then in the order of
+    the rules; empty if the sentences found make up no rule) and ``sentences``
+    (all identifiers, in text order, then ``spdx:`` and the name for each licence
+    in SPDX lines). Null text has none. Repeated rows are reported each.
     """
     found = (
         docs.select("doc_id", "text")
         .where(F.col("text").rlike(_HINT))
-        .select("doc_id", _identified(F.col("text")).alias("sentences"))
-        .where(F.size("sentences") > 0)
-        .withColumn("left_over", F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" ")))
-        .withColumn("licences", F.array().cast("array<string>"))
+        .select("doc_id", _identified(F.col("text")).alias("known"), _spdx(F.col("text")).alias("named"))
+        .where((F.size("known") > 0) | (F.size("named") > 0))
+        .withColumn("sentences", F.concat("known", F.transform("named", lambda n: F.concat(F.lit("spdx:"), n))))
+        .withColumn("left_over", F.concat(F.lit(" "), F.array_join("known", "  "), F.lit(" ")))
+        .withColumn("licences", F.array_distinct("named"))
     )
     for name, rule in RULES:
         pattern = "(.*?)".join(f" {identifier} " for identifier in rule)

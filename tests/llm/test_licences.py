@@ -20,7 +20,34 @@ NAMES = """Neither the name of the copyright holder nor the names of its contrib
 products derived from this software without specific prior written permission.
 """
 
+GNU = """This {} is free software{} you can redistribute it and/or modify
+it under the terms of the GNU {} General Public License as published by
+the Free Software Foundation{} {}
+"""
+LATER = "either version {} of the License, or\n(at your option) any later version."
+
 CASES = [
+    (GNU.format("program", ":", "", ",", LATER.format(3)), ["GPL-3.0-or-later"]),
+    (GNU.format("program", ";", "", ";", LATER.format(2)), ["GPL-2.0-or-later"]),
+    (GNU.format("program", ";", "", ";", "version 2 of the License."), ["GPL-2.0-only"]),
+    (GNU.format("library", ";", "Lesser", ";", LATER.format(2.1)), ["LGPL-2.1-or-later"]),
+    (GNU.format("program", ":", "Lesser", ",", LATER.format(3)), ["LGPL-3.0-or-later"]),
+    (GNU.format("program", ":", "Affero", ",", LATER.format(3)), ["AGPL-3.0-or-later"]),
+    ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n" + GNU.format("program", ":", "", ",", LATER.format(3)), ["GPL-3.0-only"]),
+    ("Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n", ["CC0-1.0"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    (
+        "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it "
+        "and redistribute it\nfreely, subject to the following restrictions:",
+        ["Zlib"],
+    ),
+    (
+        "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\n"
+        "which is available at https://www.eclipse.org/legal/epl-2.0/\n\n",
+        ["EPL-2.0"],
+    ),
+    ("/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR mit */\nint x;", ["GPL-2.0-or-later", "MIT"]),
+    ("# SPDX-License-Identifier: BSL-1.0\n", ["BSL-1.0"]),
     ("Licensed under CC BY-NC 4.0.\nText follows", ["CC-BY-NC-4.0"]),
     ("Some words\nReleased under the MIT License.\nLicensed under the Apache License, Version 2.0.", ["Apache-2.0", "MIT"]),
     ("released under the MIT license\nReleased under the MIT License", ["MIT"]),

@@ -16,10 +16,12 @@ from omspark.llm.licences import find_licences
 from omspark.llm.lines import drop_common_lines
 from omspark.llm.packing import pack_sequences
 from omspark.llm.quality import quality_scores
+from omspark.llm.resampling import resample
 from omspark.llm.secrets import KINDS, find_secrets
 from omspark.llm.simhash import simhash_groups
 from omspark.llm.substrings import drop_repeated_passages
 from omspark.llm.vectors import vector_groups
+from omspark.llm.whitening import whiten
 from omspark.llm.wordpieces import count_pieces, vocabulary
 
 
@@ -97,3 +99,25 @@ def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group it belongs to."""
     return simhash_groups(_table(spark, source_dir, "documents"), words_per_shingle=3, distance=3)
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coordinates of every embedding along the 32 axes of greatest variance, scaled to unit variance: a row each."""
+    rows = whiten(_table(spark, source_dir, "embeddings"), components=32, grid=64, offset=1_000_000)
+    return rows.select(
+        "vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "axis")
+    ).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "axis.whitened",
+        "axis.explained",
+        "identity_error",
+    )
+
+
+def sample_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's likeness to the texts of ``benchmark``, and a drawn quarter of the longer ones in order."""
+    drawn = resample(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"), percent=25)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

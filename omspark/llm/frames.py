@@ -57,8 +57,8 @@ def slices(
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string array without nulls, and the offsets of its texts (one more than texts)."""
-    array = texts.cast(pa.large_string())
+    """All bytes of a string or binary array without nulls, and the offsets of its texts (one more than texts)."""
+    array = texts.cast(pa.large_binary())
     offsets = np.frombuffer(array.buffers()[1], np.int64)[array.offset : array.offset + len(array) + 1]
     if not len(array) or array.buffers()[2] is None:
         return np.zeros(0, np.uint8), np.zeros(len(array) + 1, np.int64)

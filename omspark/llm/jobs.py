@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from omspark.llm.byte_passages import drop_repeated_bytes
 from omspark.llm.decontamination import benchmark_matches
 from omspark.llm.licences import find_licences
 from omspark.llm.lines import drop_common_lines
@@ -101,6 +102,12 @@ def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return simhash_groups(_table(spark, source_dir, "documents"), words_per_shingle=3, distance=3)
 
 
+def unique_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents without the 50-byte strings that an earlier document holds: byte counts and a digest of the rest."""
+    kept = drop_repeated_bytes(_table(spark, source_dir, "documents"), length=50)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256"))
+
+
 def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coordinates of every embedding along the 32 axes of greatest variance, scaled to unit variance: a row each."""
     rows = whiten(_table(spark, source_dir, "embeddings"), components=32, grid=64, offset=1_000_000)

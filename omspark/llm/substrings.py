@@ -29,10 +29,7 @@ from pyspark.sql import functions as F
 
 from omspark.llm.frames import slices, text_bytes
 from omspark.llm.hashing import WordHasher, mix, run_hashes, word_bounds
-
-#: Multipliers that give the sketch's two rows independent counters.
-_ROWS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
-_BLOCK_BITS = 16
+from omspark.llm.sketch import ROWS, may_repeat, repeat_sketch
 
 
 @cache
@@ -70,9 +67,7 @@ class _Windows:
     def repeated(self, bits: np.ndarray, row_bits: int) -> np.ndarray:
         """Positions of the windows that the sketch has counted more than once."""
         low = self.low[self.change]
-        many = np.ones(len(low), bool)
-        for cells in _cells(low, row_bits):
-            many &= (bits[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
+        many = may_repeat(bits, low, row_bits)
         return np.flatnonzero(self.inside & many[np.cumsum(self.change) - 1]) if len(low) else low.astype(int)
 
     def keys(self, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,70 +75,19 @@ class _Windows:
         high, low = np.zeros(len(at), np.uint64), np.zeros(len(at), np.uint64)
         for k in range(length):
             word = self.words[at + k]
-            high = high * _ROWS[0] + word
-            low = (low ^ word) * _ROWS[1] + (word >> np.uint64(32))
+            high = high * ROWS[0] + word
+            low = (low ^ word) * ROWS[1] + (word >> np.uint64(32))
         return mix(high).view(np.int64), (mix(low) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def _cells(hashes: np.ndarray, row_bits: int) -> list[np.ndarray]:
-    """The counter of each hash in each row of the sketch."""
-    return [
-        (mix(hashes * odd) >> np.uint64(64 - row_bits)).astype(np.int64) + (row << row_bits)
-        for row, odd in enumerate(_ROWS)
-    ]
-
-
-def _count(length: int, row_bits: int):
-    """Sketch of a partition: per block of counters the offsets counted, at most twice each."""
-
-    def blocks(parts: list[np.ndarray]) -> pa.RecordBatch:
-        cells = np.sort(np.concatenate(parts))
-        cells = cells[np.concatenate((np.ones(min(2, len(cells)), bool), cells[2:] != cells[:-2]))]
-        block = cells >> _BLOCK_BITS
-        starts = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
-        data = (cells & ((1 << _BLOCK_BITS) - 1)).astype("<u2").tobytes()
-        offsets = (np.append(starts, len(cells)) * 2).astype(np.int32)
-        counted = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-        return pa.record_batch([pa.array(block[starts].astype(np.int32)), counted], ["block", "counted"])
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
+def _counted(length: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in slices(batches):
-            found = _cells(_Windows(batch, length).counted(), row_bits)
-            parts += found
-            held += 2 * len(found[0])
-            if held > 1 << 23:
-                yield blocks(parts)
-                parts, held = [], 0
-        if held:
-            yield blocks(parts)
+            yield _Windows(batch, length).counted()
 
     return run
 
 
-def _merge(sketches: pa.Table) -> pa.Table:
-    """One bit for each counter of a block that all sketches together have counted more than once."""
-    total = np.zeros(1 << _BLOCK_BITS, np.int64)
-    for part in sketches.column("counted"):
-        total += np.bincount(np.frombuffer(part.as_py(), "<u2"), minlength=len(total))
-    many = np.packbits(total > 1, bitorder="little").tobytes()
-    return pa.table({"block": sketches.column("block")[:1], "many": pa.array([many], pa.binary())})
-
-
-def _sketch(texts: DataFrame, length: int, row_bits: int) -> np.ndarray:
-    """The merged sketch as a bit array; its size depends on ``row_bits`` alone."""
-    merged = (
-        texts.mapInArrow(_count(length, row_bits), "block int, counted binary")
-        .groupBy("block")
-        .applyInArrow(_merge, "block int, many binary")
-    )
-    bits = np.zeros((2 << row_bits) >> 3, np.uint8)
-    size = (1 << _BLOCK_BITS) >> 3
-    for row in merged.toLocalIterator():
-        bits[row["block"] * size : (row["block"] + 1) * size] = np.frombuffer(row["many"], np.uint8)
-    return bits
-
-
 def _positions(order: np.ndarray, starts: np.ndarray) -> pa.Array:
     """Binary values holding the int32 positions from each start to the next."""
     offsets = (np.append(starts, len(order)) * 4).astype(np.int32)
@@ -230,7 +174,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 13, row_bits: int = 27
     spark = docs.sparkSession
     own = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     texts = own.where("doc_id IS NOT NULL").select("doc_id", F.concat("text", F.lit("\n")).alias("text"))
-    sketch = spark.sparkContext.broadcast(_sketch(texts, length, row_bits))
+    sketch = spark.sparkContext.broadcast(repeat_sketch(texts, _counted(length), row_bits))
     found = texts.mapInArrow(
         _candidates(length, row_bits, sketch), "high long, low int, doc_id long, known boolean, places binary"
     )

@@ -30,17 +30,16 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-#: Words after which a secret may stand on the same line, within so many characters, or on the next lines as their value.
+#: Words after which a secret may stand on the same line, or on the next lines as their value.
 TELLING = ("api", "auth", "bearer", "cookie", "credential", "key", "passphrase", "passwd", "password", "private", "pwd", "secret", "session", "signature", "token")
-REACH = 80
 _TELLING = re.compile("|".join(TELLING), re.I | re.A)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 #: The rest of a line whose value follows below, and lines that hold one string each.
-_BELOW = re.compile(r"""[\w"'\])-]*[ \t]*(?:[:=]|=>)[ \t]*[|>("'\[{\\+-]*[ \t]*\r?\n\s*""")
-_VALUES = re.compile(r"""(?:[ \t]*(?:-[ ])?["']?[A-Za-z0-9+/_=.-]+["']?[ \t\\,;+)\]}]*(?:\r?\n|\Z))+""")
+_BELOW = re.compile(r"""[\w"'\])-]*+[ \t]*+(?:=>|[:=])[ \t]*+[|>("'\[{\\+-]*+[ \t]*+\r?\n\s*+""")
+_VALUES = re.compile(r"""(?:[ \t]*+(?:-[ ])?["']?[A-Za-z0-9+/_=.-]++["']?[ \t\\,;+)\]}]*+(?:\r?\n|\Z))++""")
 #: Private keys in PEM form; line ends may be written as \\n.
 _PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----")
-_PUBLIC = re.compile(r"-----BEGIN (?![A-Z0-9 ]*PRIVATE)([A-Z0-9 ]+)-----.*?-----END \1-----", re.S)
+_BORDER = re.compile(r"-----(BEGIN|END) ([A-Z0-9 ]+)-----")
 _PEM_LINES = re.compile(r"(?:\s|\\[nr])*(?:[A-Za-z0-9+/=]+(?:\s*\n\s*|(?:\\[nr])+|\Z))*")
 _PEM_PART = re.compile(r"\\[nr]|[\w-]+:[^\n\\]*|([A-Za-z0-9+/=]+)")
 
@@ -131,6 +130,43 @@ def _pem_bodies(text: str, least: float) -> Iterator[tuple[int, int]]:
             yield from parts
 
 
+def _public_blocks(text: str) -> Iterator[tuple[int, int]]:
+    """PEM blocks that hold no private key, from their BEGIN to the next END of the same name."""
+    begun: dict[str, int] = {}
+    for border in _BORDER.finditer(text):
+        if "PRIVATE" in border[2]:
+            continue
+        if border[1] == "BEGIN":
+            begun.setdefault(border[2], border.start())
+        elif border[2] in begun:
+            yield begun[border[2]], border.end()
+            begun.clear()
+
+
+def _contexts(text: str) -> Iterator[tuple[int, int]]:
+    """Where a secret may stand: from a line's first telling word to its end, or to that of the value below it."""
+    start = last = end = below = -1
+    for word in _TELLING.finditer(text):
+        if word.start() >= end:
+            if start >= 0:
+                below = _value_end(text, last, below)
+                yield start, max(end, below)
+            start, end = word.end(), text.find("\n", word.end())
+            end = len(text) if end < 0 else end
+        last = word.end()
+    if start >= 0:
+        yield start, max(end, _value_end(text, last, below))
+
+
+def _value_end(text: str, word_end: int, known: int) -> int:
+    """End of the lines that hold the value of a line's last telling word; ``known`` is that of an earlier line."""
+    below = _BELOW.match(text, word_end)
+    if not below or below.end() < known:
+        return known
+    values = _VALUES.match(text, below.end())
+    return values.end() if values else known
+
+
 def _novel(text: str, known: list[tuple[str, int, int]], least: float) -> Iterator[tuple[str, int, int]]:
     bodies = list(_pem_bodies(text, least)) if "PRIVATE KEY" in text else []
     known = sorted((start, end) for _, start, end in known)
@@ -140,23 +176,22 @@ def _novel(text: str, known: list[tuple[str, int, int]], least: float) -> Iterat
             k += 1
         if k == len(known) or known[k][0] >= end:
             yield "novel", start, end
-    public = [m.span() for m in _PUBLIC.finditer(text)] if "-----BEGIN " in text else []
-    known = sorted(known + bodies + public)
-    passed, k = 0, 0
-    for word in _TELLING.finditer(text):
-        line = text.find("\n", word.end(), word.end() + REACH)
-        stop = line if line >= 0 else word.end() + REACH
-        if (below := _BELOW.match(text, word.end())) and (values := _VALUES.match(text, below.end())):
-            stop = values.end()
-        at = max(passed, word.end())
-        while at < stop and (found := _CANDIDATE.search(text, at)) and found.start() < stop:
-            at = passed = found.end()
-            while k < len(known) and known[k][1] <= found.start():
-                k += 1
-            if k < len(known) and known[k][0] < found.end():
-                continue
-            if _is_novel(text, *found.span(), least):
-                yield "novel", *found.span()
+    known = sorted(known + bodies + list(_public_blocks(text)))
+    k = 0
+    contexts = _contexts(text)
+    begin, stop = next(contexts, (0, 0))
+    for candidate in _CANDIDATE.finditer(text):
+        while stop <= candidate.start():
+            if not (following := next(contexts, None)):
+                return
+            begin, stop = following
+        start, end = max(begin, candidate.start()), candidate.end()
+        if end - start < 16:
+            continue
+        while k < len(known) and known[k][1] <= start:
+            k += 1
+        if (k == len(known) or known[k][0] >= end) and _is_novel(text, start, end, least):
+            yield "novel", start, end
 
 
 def _scan(least_novelty: float):
@@ -179,7 +214,8 @@ def find_secrets(docs: DataFrame, least_novelty: float = 0.85) -> DataFrame:
     Reads ``doc_id`` and ``text`` and ignores other columns. Returns per row
     ``doc_id`` and ``spans``, a list of ``kind`` (see ``KINDS``), ``start`` and
     ``end`` by position. Kinds may overlap, except that ``novel`` strings lie
-    outside all others. Null text has none.
+    outside all others. Null text has none. The time taken grows in proportion to
+    a text's length.
     """
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _scan(least_novelty), "doc_id long, spans array<struct<kind: string, start: long, end: long>>"

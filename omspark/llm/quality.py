@@ -115,20 +115,29 @@ def quality_scores(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000
 
     Reads ``doc_id`` and ``text`` of ``docs`` and ``doc_id`` and ``quality``
     (0 or 1) of ``labels``; other columns, and labels that are null, are
-    ignored. The weights come from at most ``most_labels`` labelled documents,
-    chosen by a hash of ``doc_id``; the score covers every text as a whole.
-    Without labels of both kinds every score is ``CUT``. Returns ``doc_id``,
-    ``score`` and ``predicted`` (1 or 0) per row; null text scores as empty.
+    ignored. The weights come from about ``most_labels`` labelled documents at
+    most, chosen by a hash of ``doc_id``; only their measures reach the driver. An
+    id labelled both good and poor counts as one of each; repeated rows of an id
+    count once. The score covers every text as a whole. Without labels of both
+    kinds every score is ``CUT``. Returns ``doc_id``, ``score`` and ``predicted``
+    (1 or 0) per row, also for repeated rows and those without ``doc_id``; null
+    text scores as empty.
     """
     features = written(measured(docs), "quality_features")
-    known = labels.where("quality IN (0, 1)").select(F.col("doc_id").alias("labelled"), "quality")
+    known = (
+        labels.where("quality IN (0, 1) AND doc_id IS NOT NULL")
+        .select(F.col("doc_id").cast("long").alias("labelled"), "quality")
+        .distinct()
+    )
+    share = min(1.0, most_labels / max(1, known.count()))
+    drawn = known.where(F.pmod(F.xxhash64("labelled"), F.lit(1 << 40)) < int(share * (1 << 40)))
     sample = (
-        features.join(known, features["doc_id"] == known["labelled"])
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
-        .limit(most_labels)
-        .select("features", "quality")
+        features.join(drawn, features["doc_id"] == drawn["labelled"])
+        .groupBy("doc_id", "quality")
+        .agg(F.min("features").alias("features"))
         .collect()
     )
+    sample.sort(key=lambda r: (r["doc_id"], r["quality"]))  # the same pairs are drawn in every run
     quality = np.array([r["quality"] for r in sample])
     score: Column = F.lit(CUT)
     if len(set(quality.tolist())) == 2:

@@ -99,12 +99,39 @@ SENTENCES |= {
     _ECLIPSE + "v1 0 which accompanies this distribution and is available at http www eclipse org legal epl v10 html": "epl1",
 }
 
+#: Titles of full licence texts.
+SENTENCES |= {
+    "apache license version 2 0 january 2004": "apache2-text",
+    "apache license version 2 0 january 2004 http www apache org licenses": "apache2-text",
+    "mozilla public license version 2 0": "mpl2",
+    "eclipse public license version 2 0": "epl2",
+    "eclipse public license version 1 0": "epl1",
+    "creative commons attribution 4 0 international public license": "cc-by4",
+    "creative commons attribution sharealike 4 0 international public license": "cc-by-sa4",
+    "creative commons attribution noncommercial 4 0 international public license": "cc-by-nc4",
+}
+
+#: Wordings that name a holder, anyone's, and the same without one. A holder may end in a full stop, as in "Inc.".
+_GAP = r"[^\p{L}\p{N}]+"
+HOLDERS = (
+    (
+        rf"(?i)\bneither{_GAP}the{_GAP}names?{_GAP}of\b[^;]{{1,300}}?\bnor{_GAP}the{_GAP}names?{_GAP}of{_GAP}(?:(?:its|their|any|other|the){_GAP}){{0,2}}contributors?\b",
+        "Neither the name of the copyright holder nor the names of its contributors",
+    ),
+    (
+        rf"(?i)\blicenses{_GAP}this{_GAP}(?:file|work|software|code|project){_GAP}to{_GAP}you{_GAP}under\b",
+        "gives a licence. Licensed under",
+    ),
+)
+
 #: Licences and the sentences that show them, in order; earlier rules are tried first.
 RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-grant", "mit-notice")),
     ("ISC", ("isc-grant",)),
+    ("Apache-2.0", ("apache2-text", "apache2")),  # the text ends with a model notice
+    ("Apache-2.0", ("apache2-text",)),
     ("Apache-2.0", ("apache2",)),
     ("MIT", ("mit",)),
     # A licence's own text ends with a model notice, which is no grant of later versions.
@@ -154,8 +181,8 @@ _HINT = r"(?i)licen[sc]e|copyright|permi|redistribut|warrant|public domain|cc0|g
 #: An SPDX expression after its tag; exceptions after WITH belong to the licence before them.
 _ID = r"[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?"
 _SPDX = rf"SPDX-License-Identifier:[ \t]*(\(*{_ID}\)*(?: +(?:AND|OR|WITH) +\(*{_ID}\)*)*)"
-#: Sentences end at a line's blank successor or at a stop or colon before white space.
-_BREAK = r"[.;:!?]+(?=\s|$)|\n\s*\n"
+#: Sentences end at a line's blank successor or at a stop or colon before white space, except in "v. 2.0".
+_BREAK = r"(?<!\b[vV])[.;:!?]+(?=\s|$)|\n\s*\n"
 
 
 def _identified(text: Column) -> Column:
@@ -173,6 +200,8 @@ def _identified(text: Column) -> Column:
         lines = F.transform(F.split(sentence, "\n"), look_up)
         return F.when(whole.isNotNull(), F.array(whole)).otherwise(lines)
 
+    for pattern, plain in HOLDERS:
+        text = F.regexp_replace(text, pattern, plain)
     hinted = F.filter(F.split(text, _BREAK), lambda s: s.rlike(_HINT))
     return F.filter(F.flatten(F.transform(hinted, of_sentence)), lambda i: i.isNotNull())
 

@@ -55,6 +55,16 @@ CASES = [
     (BSD + SOURCE + BINARY + NAMES, ["BSD-3-Clause"]),
     (BSD + SOURCE + BINARY, ["BSD-2-Clause"]),
     (BSD + BINARY, []),
+    (BSD + SOURCE + BINARY + NAMES.replace("the copyright holder", "Example Corp."), ["BSD-3-Clause"]),
+    (BSD + SOURCE + BINARY + NAMES.replace("the copyright holder", "the\n * University of Somewhere"), ["BSD-3-Clause"]),
+    (BSD + SOURCE + BINARY + NAMES.replace("its contributors", "any contributors"), ["BSD-3-Clause"]),
+    (
+        "# Licensed to Example (E) under one or more contributor license agreements.  See the NOTICE file\n# distributed with "
+        "this work.  Example licenses this file\n# to You under the Apache License, Version 2.0 (the \"License\"); you may not\n"
+        "# use this file except in compliance with the License.  You may obtain a copy of the License at\n",
+        ["Apache-2.0"],
+    ),
+    ("Neither the name of the river " + "nor the hill " * 9000 + "has a license.", None),
     ("Prose about a license and its warranty. Nothing is Released under the MIT License here.", None),
     ("", None),
     (None, None),
@@ -62,6 +72,50 @@ CASES = [
 ]
 
 
+#: The usual notice in a file, and the beginning of the full text where that differs.
+NOTICES = {
+    "Apache-2.0": [
+        'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.',
+        "                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS",
+        'Apache License\nVersion 2.0, January 2004\n\nTERMS\n\n   Licensed under the Apache License, Version 2.0 (the "License");\n',
+    ],
+    "MIT": [
+        "Released under the MIT License.",
+        'MIT License\n\nCopyright (c) 2020 Somebody\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and '
+        'associated documentation files (the "Software"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, '
+        "modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software is\nfurnished to do so, "
+        "subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all\ncopies or substantial portions "
+        "of the Software.\n",
+    ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,\n"
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "MPL-2.0": [
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this",
+        "Mozilla Public License Version 2.0\n==================================\n\n1. Definitions",
+    ],
+    "EPL-2.0": ["Eclipse Public License - v 2.0\n\n    THE ACCOMPANYING PROGRAM IS PROVIDED"],
+    "EPL-1.0": ["Eclipse Public License - v 1.0\n\nTHE ACCOMPANYING PROGRAM IS PROVIDED"],
+    "GPL-2.0-only": ["                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n Copyright"],
+    "GPL-3.0-only": ["                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright"],
+    "LGPL-2.1-only": ["                  GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 2.1, February 1999\n\n Copyright"],
+    "LGPL-3.0-only": ["                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright"],
+    "AGPL-3.0-only": ["                    GNU AFFERO GENERAL PUBLIC LICENSE\n                       Version 3, 19 November 2007\n\n Copyright"],
+    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Creative Commons Attribution 4.0 International Public License\n\nBy exercising"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "Creative Commons Attribution-ShareAlike 4.0 International Public License\n\nBy exercising"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "Creative Commons Attribution-NonCommercial 4.0 International Public License\n\nBy exercising"],
+}
+
+
+def test_usual_notices_and_full_texts(spark):
+    rows = [(name, k, text) for name, texts in NOTICES.items() for k, text in enumerate(texts)]
+    docs = spark.createDataFrame([(f"{name} {k}", text) for name, k, text in rows], "doc_id string, text string")
+    got = {r["doc_id"]: r["licences"] for r in find_licences(docs).collect()}
+    assert got == {f"{name} {k}": [name] for name, k, _ in rows}
+    assert {name for name, _ in RULES} <= set(NOTICES) | {name for _, names in CASES for name in names or []}
+
+
 def test_cases(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, (t, _) in enumerate(CASES)], "doc_id long, text string, sentences string")
     got = {r["doc_id"]: r["licences"] for r in find_licences(docs).collect()}

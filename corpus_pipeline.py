@@ -18,7 +18,10 @@ from omspark.llm.simhash import simhash_groups
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that the quality model, learned from ``labels``, does not reject."""
+    """Documents that the quality model, learned from ``labels``, does not reject.
+
+    A document without ``doc_id`` can't be told from others by its score, and stays.
+    """
     scores = quality_scores(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
     poor = scores.where("predicted = 0").select(F.col("doc_id").alias("poor")).distinct()
     return docs.join(poor, docs["doc_id"] == poor["poor"], "left_anti")
@@ -31,14 +34,18 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies."""
+    """One document, that with the smallest id, of each group of near copies.
+
+    Documents are near copies if the fingerprints of their runs of three words
+    differ in three bits at most. Those without ``doc_id`` stay.
+    """
     groups = simhash_groups(docs)
     copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy")).distinct()
     return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that hold no item of ``benchmark``."""
+    """Documents that hold no item of ``benchmark``; those without ``doc_id`` stay."""
     found = benchmark_matches(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
     tainted = found.select(F.col("doc_id").alias("tainted")).distinct()
     return docs.join(tainted, docs["doc_id"] == tainted["tainted"], "left_anti")

@@ -544,7 +544,7 @@ def order_changes_stream_upsert(spark: SparkSession, source_dir: str) -> DataFra
     base = fresh_location(spark, "order_changes_stream_upsert")
     tables = order_streams.OrderTables(f"{base}/tables")
     order_streams.run_order_tables(spark, source_dir, tables, f"{base}/progress")
-    return order_streams.read_table(spark, tables.orders, _ORDERS_DDL).select(
+    return order_streams.read_table(spark, tables.orders, "orderid", _ORDERS_DDL, "updatedat").select(
         *[f.name for f in SCHEMAS["order_headers"].fields]
     )
 
@@ -555,7 +555,7 @@ def orders_fact_streaming(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = order_streams.OrderTables(f"{base}/tables")
     products = RawTables(spark, source_dir).products
     order_streams.run_order_tables(spark, source_dir, tables, f"{base}/progress", products)
-    return order_streams.read_table(spark, tables.fact, _FACT_DDL).select(*FACT_COLUMNS)
+    return order_streams.read_table(spark, tables.fact, "orderid", _FACT_DDL).select(*FACT_COLUMNS)
 
 
 def customer_revenue_streaming(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -566,7 +566,7 @@ def customer_revenue_streaming(spark: SparkSession, source_dir: str) -> DataFram
     order_streams.run_order_tables(
         spark, source_dir, tables, f"{base}/progress", raw.products, raw.customers
     )
-    return order_streams.read_table(spark, tables.customer_revenue, _CUSTOMER_REVENUE_DDL).select(
+    return order_streams.read_table(spark, tables.customer_revenue, "customerid", _CUSTOMER_REVENUE_DDL).select(
         "customerid", "customername", "ordercount", "revenue"
     )
 

@@ -1,10 +1,9 @@
 """Type-2 history of order versions with validity intervals.
 
 Each distinct ``(orderid, updatedat)`` is a version valid from its
-``updatedat`` until the next version of the same order. The snapshot is a
-bucketed Parquet data set; a merge recomputes validity only in the buckets of
-orders that received versions, so merging the same extract again, or resuming
-after a stop, leaves the snapshot unchanged.
+``updatedat`` until the next version of the same order. A merge recomputes
+validity only for orders that received new versions and appends the rows that
+differ, so merging the same extract again, or after a stop, changes nothing.
 """
 
 from __future__ import annotations
@@ -12,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omspark.operators.merge import DEFAULT_BUCKETS, merge_buckets
+from omspark.operators.changes import append_changes, current_rows, last_batch
 from omspark.operators.relational import one_per_key
 from omspark.operators.sequence import adjacent_value
+from omspark.sources.storage import cut_lineage
 
 HISTORY_COLUMNS: tuple[str, ...] = (
     "orderid",
@@ -65,15 +65,21 @@ def status_history(order_headers: DataFrame) -> DataFrame:
     return close_versions(order_versions(order_headers)).select(*HISTORY_COLUMNS)
 
 
-def merge_status_history(
-    spark: SparkSession, path: str, order_headers: DataFrame, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def merge_status_history(spark: SparkSession, path: str, order_headers: DataFrame) -> DataFrame:
     """Merge an order change extract into the snapshot at ``path``; return it."""
     versions = order_versions(order_headers)
-
-    def combine(rows: DataFrame) -> DataFrame:
-        distinct = one_per_key(rows.select(*_VERSION_COLUMNS, "bucket"), ["orderid", "valid_from"])
-        return close_versions(distinct)
-
-    merged = merge_buckets(spark, path, versions, ["orderid"], combine, buckets)
-    return merged.select(*HISTORY_COLUMNS)
+    key = ["orderid", "valid_from"]
+    last = last_batch(spark, path)
+    if last is None:
+        append_changes(close_versions(versions), path, 0)
+    else:
+        stored = current_rows(spark, path, key)
+        new = cut_lineage(versions.join(stored, key, "left_anti"))
+        if not new.isEmpty():
+            known = current_rows(spark, path, key, among=new.select("orderid").distinct())
+            closed = close_versions(known.select(*_VERSION_COLUMNS).unionByName(new))
+            before = known.select(*key, F.col("valid_to").alias("before"))
+            same = before["before"].eqNullSafe(closed["valid_to"])
+            changed = closed.join(before, [closed[k] == before[k] for k in key] + [same], "left_anti")
+            append_changes(changed, path, last + 1)
+    return current_rows(spark, path, key).select(*HISTORY_COLUMNS)

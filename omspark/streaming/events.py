@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from omspark.operators.merge import read_if_exists
+from omspark.operators.changes import read_if_exists
 from omspark.sources.schemas import SCHEMAS
 from omspark.streaming.feeds import feed_stream, run_until_caught_up, state_on_disk
 

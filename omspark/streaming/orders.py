@@ -2,22 +2,18 @@
 
 Both feeds are read as one stream: headers and lines are projected onto a
 common tagged row and unioned, so one query, one progress log and one
-micro-batch sequence drive every table. Each micro-batch
-
-1. upserts order versions into ``orders`` (latest ``updatedat`` wins) and
-   lines into ``lines`` (one row per ``orderitemid``), both bucketed by
-   ``orderid``;
-2. recomputes the order fact for the buckets the batch touched, from the
-   stored orders and lines and the static products, and replaces those
-   buckets of ``fact``;
-3. optionally keeps ``fact`` copied by customer bucket (moving an order's
-   row when its customer changes) and recomputes the customer revenue report
-   for the customer buckets touched.
-
-Every step is a pure function of the stored tables and the batch, so a batch
-replayed after a failure rewrites the same rows. The fact table is written
-last because it also records which customer bucket each order's fact was
-placed in. Lines may arrive before or after their order.
+micro-batch sequence drive every table. Each micro-batch appends to
+
+1. ``orders`` the newest version that it holds of each order, and to ``lines``
+   its order lines;
+2. ``fact`` the fact rows of the orders that it names, computed from all their
+   stored versions and lines and the static products;
+3. optionally ``customer_revenue`` the report rows of the customers whose facts
+   changed, including those that an order was taken from.
+
+Readers take the newest row per key. Each step reads stored batches up to its
+own, so a batch repeated after a failure writes the same rows again. Lines may
+arrive before or after their order.
 """
 
 from __future__ import annotations
@@ -28,17 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from omspark.operators.merge import (
-    BUCKET,
-    DEFAULT_BUCKETS,
-    bucket_of,
-    merge_buckets,
-    read_bucketed,
-    touched_buckets,
-    upsert_latest,
-    write_buckets,
-)
-from omspark.operators.relational import one_per_key
+from omspark.operators.changes import BATCH, append_changes, current_rows, read_if_exists
+from omspark.operators.relational import latest_per_key, one_per_key, union_distinct
 from omspark.plans import fact as fact_plans
 from omspark.plans import reports, staging
 from omspark.sources.schemas import SCHEMAS
@@ -89,7 +76,6 @@ class OrderTables:
     """Locations of the tables a streaming job maintains."""
 
     root: str
-    buckets: int = DEFAULT_BUCKETS
 
     @property
     def orders(self) -> str:
@@ -103,10 +89,6 @@ class OrderTables:
     def fact(self) -> str:
         return f"{self.root}/fact"
 
-    @property
-    def fact_by_customer(self) -> str:
-        return f"{self.root}/fact_by_customer"
-
     @property
     def customer_revenue(self) -> str:
         return f"{self.root}/customer_revenue"
@@ -119,88 +101,52 @@ def _rows(batch: DataFrame, kind: str, columns: list[str]) -> DataFrame:
 def apply_order_batch(
     spark: SparkSession,
     batch: DataFrame,
+    number: int,
     tables: OrderTables,
     products: DataFrame | None,
     customers: DataFrame | None = None,
 ) -> None:
-    """Fold one micro-batch into the maintained tables (see module docstring).
+    """Append what one micro-batch changes to the maintained tables (see module docstring).
 
     The batch is re-read from its source files by each step that uses it,
     which costs less than writing a copy of it.
     """
     headers = _rows(batch, "order", _HEADER_COLUMNS)
-    lines = _rows(batch, "line", _LINE_COLUMNS)
-    n = tables.buckets
-    upsert_latest(spark, tables.orders, headers, "orderid", "updatedat", n)
+    append_changes(latest_per_key(headers, "orderid", "updatedat"), tables.orders, number)
     if products is None:
         return
-    merge_buckets(
-        spark, tables.lines, lines, ["orderid"], lambda rows: one_per_key(rows, "orderitemid"), n
-    )
-    touched = touched_buckets(batch, ["orderid"], n)
-    if not touched:
-        return
-    orders = read_bucketed(spark, tables.orders, keep_bucket=True)
-    stored_lines = read_bucketed(spark, tables.lines, keep_bucket=True)
-    if orders is None or stored_lines is None:
-        return
-    in_touched = F.col(BUCKET).isin(touched)
-    orders_stg = staging.orders_stg(orders.where(in_touched).drop(BUCKET))
-    lines_stg = staging.orderitems_stg(stored_lines.where(in_touched).drop(BUCKET))
-    fact = fact_plans.orders_fact(orders_stg, lines_stg, staging.products_stg(products))
-    fact = cut_lineage(fact.withColumn(BUCKET, bucket_of(["orderid"], n)))
+    lines = _rows(batch, "line", _LINE_COLUMNS)
+    append_changes(one_per_key(lines, "orderitemid"), tables.lines, number)
 
+    affected = cut_lineage(batch.where("orderid IS NOT NULL").select("orderid").distinct())
+    orders = current_rows(spark, tables.orders, ["orderid"], "updatedat", number, affected)
+    stored_lines = current_rows(spark, tables.lines, ["orderitemid"], upto=number, among=affected)
+    fact = fact_plans.orders_fact(
+        staging.orders_stg(orders), staging.orderitems_stg(stored_lines), staging.products_stg(products)
+    )
+    append_changes(fact, tables.fact, number)
     if customers is not None:
-        # The fact table still holds where each order's fact sat before this
-        # batch; it is written last, so a replayed batch sees the same placement.
-        affected = batch.where(F.col("orderid").isNotNull()).select("orderid").distinct()
-        previous = read_bucketed(spark, tables.fact, keep_bucket=True)
-        old_fact = None
-        if previous is not None:
-            old_fact = cut_lineage(
-                previous.where(in_touched).drop(BUCKET).join(affected, "orderid", "left_semi")
-            )
-        _refresh_customer_revenue(spark, tables, fact.drop(BUCKET), old_fact, affected, customers)
-    write_buckets(fact, tables.fact, touched)
-
-
-def _refresh_customer_revenue(
-    spark: SparkSession,
-    tables: OrderTables,
-    fact: DataFrame,
-    old_fact: DataFrame | None,
-    affected: DataFrame,
-    customers: DataFrame,
-) -> None:
-    """Move the batch's facts within the customer-bucketed copy; recompute touched customers.
+        _append_customer_revenue(spark, tables, number, affected, customers)
 
-    An order's customer may change between versions, so its previous fact row
-    is removed from the old customer's bucket before the new row is added.
-    """
-    n = tables.buckets
-    new_rows = fact.join(affected, "orderid", "left_semi").where(F.col("customerid").isNotNull())
-    customer_keys = new_rows.select("customerid")
-    if old_fact is not None:
-        customer_keys = customer_keys.unionByName(old_fact.select("customerid"))
-    touched = touched_buckets(customer_keys, ["customerid"], n)
-    if not touched:
-        return
-    in_touched = F.col(BUCKET).isin(touched)
-    stored = read_bucketed(spark, tables.fact_by_customer, keep_bucket=True)
-    rows = new_rows.withColumn(BUCKET, bucket_of(["customerid"], n))
-    if stored is not None:
-        kept = stored.where(in_touched).join(affected, "orderid", "left_anti")
-        rows = kept.unionByName(rows)
-    write_buckets(rows, tables.fact_by_customer, touched)
-    facts = read_bucketed(spark, tables.fact_by_customer, keep_bucket=True)
+
+def _append_customer_revenue(
+    spark: SparkSession, tables: OrderTables, number: int, affected: DataFrame, customers: DataFrame
+) -> None:
+    """Report rows of all customers that had or now have a fact among the ``affected`` orders."""
+    named = [
+        facts.select("customerid")
+        for upto in (number - 1, number)
+        if (facts := current_rows(spark, tables.fact, ["orderid"], upto=upto, among=affected)) is not None
+    ]
+    touched = cut_lineage(union_distinct(named).where("customerid IS NOT NULL"))
+    # Orders are narrowed to those that ever named a touched customer before their newest fact is chosen.
+    candidates = read_if_exists(spark, tables.fact).join(touched, "customerid", "left_semi").select("orderid").distinct()
+    facts = current_rows(spark, tables.fact, ["orderid"], upto=number, among=candidates)
     report = reports.customer_revenue(
-        facts.where(in_touched).drop(BUCKET), staging.customers_stg(customers)
-    )
-    write_buckets(
-        report.withColumn(BUCKET, bucket_of(["customerid"], n)),
-        tables.customer_revenue,
-        touched,
+        facts.join(touched, "customerid", "left_semi"), staging.customers_stg(customers)
     )
+    gone = touched.join(report, "customerid", "left_anti")
+    append_changes(report, tables.customer_revenue, number, removed=gone)
 
 
 def maintain_order_tables(
@@ -218,7 +164,7 @@ def maintain_order_tables(
     )
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        apply_order_batch(spark, batch, tables, products, customers)
+        apply_order_batch(spark, batch, batch_id, tables, products, customers)
 
     return (
         changes.writeStream.foreachBatch(fold)
@@ -244,9 +190,7 @@ def run_order_tables(
     )
 
 
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A maintained table without its bucket column (empty before the first batch)."""
-    df = read_bucketed(spark, path)
-    if df is None:
-        return spark.createDataFrame([], schema)
-    return df
+def read_table(spark: SparkSession, path: str, key: str, schema: str, newest_by: str = BATCH) -> DataFrame:
+    """The current rows of a maintained table (none before the first batch)."""
+    rows = current_rows(spark, path, [key], newest_by)
+    return spark.createDataFrame([], schema) if rows is None else rows

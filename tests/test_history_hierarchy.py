@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from omspark.operators.merge import read_bucketed
+from omspark.operators.changes import last_batch
 from omspark.plans import hierarchy, history
 from omspark.sources.raw import RawTables
 from tests.builders import frame, rows_of
@@ -18,11 +18,10 @@ def test_history_merge_is_idempotent_and_incremental(spark):
     headers = RawTables(spark, data_dir("odd")).order_headers
     early = headers.where(F.col("updatedat") < "2025-01-01")
     path = tempfile.mkdtemp(prefix="run-hist-", dir="/tmp") + "/snapshot"
-    history.merge_status_history(spark, path, early, buckets=8)
-    first = normalise(read_bucketed(spark, path).collect())
-    history.merge_status_history(spark, path, early, buckets=8)
-    assert normalise(read_bucketed(spark, path).collect()) == first
-    merged = history.merge_status_history(spark, path, headers, buckets=8)
+    history.merge_status_history(spark, path, early)
+    assert normalise(history.merge_status_history(spark, path, early).collect()) == normalise(history.status_history(early).collect())
+    assert last_batch(spark, path) == 0
+    merged = history.merge_status_history(spark, path, headers)
     full = history.status_history(headers)
     assert normalise(merged.collect()) == normalise(full.collect())
     current = merged.where("is_current").groupBy("orderid").count()

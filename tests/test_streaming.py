@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from omspark import jobs
-from omspark.operators.merge import read_bucketed
+from omspark.operators.changes import current_rows
 from omspark.sources.raw import RawTables
 from omspark.streaming import events as event_streams
 from omspark.streaming import orders as order_streams
@@ -112,7 +112,7 @@ def test_order_streams_match_batch_after_restart(spark, workdir):
     feed = f"{workdir}/feed"
     pending_h, schema_h = _split_feed(spark, source, "order_headers", feed, parts=3, first=1)
     pending_l, schema_l = _split_feed(spark, source, "orderitems", feed, parts=3, first=2)
-    tables = order_streams.OrderTables(f"{workdir}/tables", buckets=8)
+    tables = order_streams.OrderTables(f"{workdir}/tables")
     raw = RawTables(spark, source)
     progress = f"{workdir}/progress"
     order_streams.run_order_tables(spark, feed, tables, progress, raw.products, raw.customers, 1)
@@ -120,12 +120,12 @@ def test_order_streams_match_batch_after_restart(spark, workdir):
     _deliver(spark, pending_l, schema_l)
     order_streams.run_order_tables(spark, feed, tables, progress, raw.products, raw.customers, 1)
 
-    orders = read_bucketed(spark, tables.orders)
+    orders = current_rows(spark, tables.orders, ["orderid"], "updatedat")
     assert normalise(orders.collect()) == normalise(jobs.order_headers_current(spark, source).collect())
-    fact = read_bucketed(spark, tables.fact).select(*jobs.FACT_COLUMNS)
+    fact = current_rows(spark, tables.fact, ["orderid"]).select(*jobs.FACT_COLUMNS)
     batch_fact = jobs.orders_fact(spark, source)
     assert normalise(fact.collect()) == normalise(batch_fact.collect())
-    report = read_bucketed(spark, tables.customer_revenue)
+    report = current_rows(spark, tables.customer_revenue, ["customerid"])
     batch_report = jobs.customer_revenue(spark, source)
     assert normalise(report.select(*batch_report.columns).collect()) == normalise(batch_report.collect())
 
@@ -134,16 +134,16 @@ def test_replayed_order_batch_changes_nothing(spark, workdir):
     """Applying the same micro-batch twice (a replay after a failure) is harmless."""
     source = data_dir("odd")
     raw = RawTables(spark, source)
-    tables = order_streams.OrderTables(f"{workdir}/tables", buckets=8)
+    tables = order_streams.OrderTables(f"{workdir}/tables")
     headers = order_streams._tag(raw.order_headers, "order")
     lines = order_streams._tag(raw.orderitems, "line")
     first_half = headers.where("orderid % 2 = 0").unionByName(lines.where("orderitemid % 2 = 0"))
     rest = headers.where("orderid % 2 = 1").unionByName(lines.where("orderitemid % 2 = 1"))
-    order_streams.apply_order_batch(spark, first_half, tables, raw.products, raw.customers)
-    order_streams.apply_order_batch(spark, rest, tables, raw.products, raw.customers)
-    order_streams.apply_order_batch(spark, rest, tables, raw.products, raw.customers)
-    report = read_bucketed(spark, tables.customer_revenue)
+    order_streams.apply_order_batch(spark, first_half, 0, tables, raw.products, raw.customers)
+    order_streams.apply_order_batch(spark, rest, 1, tables, raw.products, raw.customers)
+    order_streams.apply_order_batch(spark, rest, 1, tables, raw.products, raw.customers)
+    report = current_rows(spark, tables.customer_revenue, ["customerid"])
     batch_report = jobs.customer_revenue(spark, source)
     assert normalise(report.select(*batch_report.columns).collect()) == normalise(batch_report.collect())
-    fact = read_bucketed(spark, tables.fact).select(*jobs.FACT_COLUMNS)
+    fact = current_rows(spark, tables.fact, ["orderid"]).select(*jobs.FACT_COLUMNS)
     assert normalise(fact.collect()) == normalise(jobs.orders_fact(spark, source).collect())

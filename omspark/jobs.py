@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from omspark.functions.expressions import ACCEPTED_STATUS_CODES, utc_now
 from omspark.operators.relational import union_all
-from omspark.plans import build, customers, forecast, hierarchy, history, propensity, quality, reports, restatement
+from omspark.plans import baskets, build, customers, forecast, hierarchy, history, propensity, quality, reports, restatement, visits
 from omspark.plans.fact import FACT_COLUMNS, line_totals_per_order
 from omspark.plans.models import Models
 from omspark.plans.quarantine import write_quarantine
@@ -22,6 +22,7 @@ from omspark.sources.raw import RawTables
 from omspark.sources.schemas import PRIMARY_KEYS, RAW_TABLES, SCHEMAS, landing_schema
 from omspark.sources.sinks import materialize_table, materialize_view, publish_to_schema
 from omspark.sources.storage import fresh_location
+from omspark.streaming import clicks as click_streams
 from omspark.streaming import events as event_streams
 from omspark.streaming import orders as order_streams
 
@@ -526,6 +527,12 @@ def events_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return event_streams.run_late_arrivals(spark, source_dir, state, progress)
 
 
+def click_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits of the web shop, kept current from the click feed."""
+    table, progress = _stream_locations(spark, "click_sessions")
+    return click_streams.run_visits(spark, source_dir, table, progress)
+
+
 _ORDERS_DDL = (
     "orderid bigint, orderdate date, customerid bigint, storeid bigint, employeeid bigint, "
     "status string, updatedat timestamp_ntz"
@@ -599,6 +606,26 @@ def monthly_revenue_restatement(spark: SparkSession, source_dir: str) -> DataFra
     return restatement.monthly_restatement(closing, m.orders_fact)
 
 
+# --- web shop and recommendations ----------------------------------------------------
+
+
+def conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits per month that viewed, filled the cart and bought, and their revenue."""
+    m = _models(spark, source_dir)
+    return visits.conversion_funnel(m.raw.table("web_clicks"), m.orders_fact)
+
+
+def product_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits per product that looked at it, put it in the cart and bought it."""
+    m = _models(spark, source_dir)
+    return visits.product_conversion(m.raw.table("web_clicks"), m.fact_lines, m.raw.products)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str, min_orders: int = 10) -> DataFrame:
+    """Pairs of products that often share an order."""
+    return baskets.products_bought_together(_models(spark, source_dir).fact_lines, min_orders)
+
+
 # --- forecasting and scoring -----------------------------------------------------
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH = "batch"
@@ -47,18 +47,22 @@ def current_rows(
     newest_by: str = BATCH,
     upto: int | None = None,
     among: DataFrame | None = None,
+    where: Column | None = None,
 ) -> DataFrame | None:
     """The newest row of each key, or None before the first batch.
 
     ``newest_by`` names the column that decides, by default the batch. ``upto``
     leaves out later batches. ``among`` holds values of some of the columns; only
-    rows with these are read further than the scan.
+    rows with these are read further than the scan. ``where`` is applied to the
+    scan too, so it must hold for a key's newest row if it holds for any of them.
     """
     rows = read_if_exists(spark, path)
     if rows is None:
         return None
     if upto is not None:
         rows = rows.where(F.col(BATCH) <= upto)
+    if where is not None:
+        rows = rows.where(where)
     if among is not None:
         rows = rows.join(among, among.columns, "left_semi")
     newest = Window.partitionBy(*keys).orderBy(F.desc(newest_by))

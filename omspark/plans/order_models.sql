@@ -47,4 +47,16 @@ fact AS (
   SELECT orderid, orderdate, customerid, statuscd, statusdesc, updatedat,
          ordercount, revenue, cost
   FROM fact_keyed
+),
+one_click AS (
+  SELECT *, trim(lower(event_type), ' ') AS type FROM web_clicks
+  QUALIFY row_number() OVER (PARTITION BY click_id ORDER BY created_at) = 1
+),
+visit_clicks AS (
+  SELECT *, sum(opens) OVER (PARTITION BY visitorid ORDER BY created_at, click_id) AS visit
+  FROM (
+    SELECT *, CASE WHEN created_at - lag(created_at) OVER (PARTITION BY visitorid ORDER BY created_at, click_id)
+                        <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+    FROM one_click
+  )
 )

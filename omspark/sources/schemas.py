@@ -100,6 +100,17 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "online_orders": _struct([("order_id", _LONG), ("order_date", _DATE), ("ship_date", _DATE)]),
     "events_raw": _struct([("event_id", _LONG), ("event_type", _TEXT), ("created_at", _TS)]),
+    "web_clicks": _struct(
+        [
+            ("click_id", _LONG),
+            ("visitorid", _LONG),
+            ("customerid", _LONG),
+            ("event_type", _TEXT),
+            ("productid", _LONG),
+            ("orderid", _LONG),
+            ("created_at", _TS),
+        ]
+    ),
     "city_temperature": _struct(
         [
             ("zipcode", _TEXT),
@@ -110,8 +121,8 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-RAW_TABLES: tuple[str, ...] = tuple(SCHEMAS)
-"""The twelve raw tables the order system delivers."""
+RAW_TABLES: tuple[str, ...] = tuple(t for t in SCHEMAS if t != "web_clicks")
+"""The twelve raw tables the order system delivers; the web shop's clicks are a feed of their own."""
 
 ORDER_SYSTEM_TABLES: tuple[str, ...] = (
     "customers",

@@ -10,7 +10,7 @@ from pathlib import Path
 
 import duckdb
 
-from omspark.sources.schemas import RAW_TABLES
+from omspark.sources.schemas import SCHEMAS
 
 
 def _norm(value):
@@ -29,7 +29,7 @@ def normalise(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in rows)
 
 
-def duck_rows(source_dir: str, sql: str, tables=RAW_TABLES):
+def duck_rows(source_dir: str, sql: str, tables=tuple(SCHEMAS)):
     con = duckdb.connect()
     for t in tables:
         path = Path(source_dir) / f"{t}.parquet"

@@ -1,7 +1,8 @@
 """Entry points: one job per published query, each ``(spark, source_dir)``.
 
-``source_dir`` holds the raw extracts as ``<table>.parquet``. A job reads what
-it needs, builds its plan and returns the result as a lazy DataFrame; jobs
+``source_dir`` holds the raw extracts as ``<table>.parquet``, or is
+``catalog:<database>`` for tables landed in the catalog; reports then read the
+stored order fact instead of computing it again. A job reads what it needs, builds its plan and returns the result as a lazy DataFrame; jobs
 that publish tables write them first and return a scan of what they wrote.
 Optional keyword arguments carry each job's parameters.
 """
@@ -15,10 +16,10 @@ from omspark.functions.expressions import ACCEPTED_STATUS_CODES, utc_now
 from omspark.operators.relational import union_all
 from omspark.plans import baskets, build, customers, forecast, hierarchy, history, propensity, quality, reports, restatement, visits
 from omspark.plans.fact import FACT_COLUMNS, line_totals_per_order
-from omspark.plans.models import Models
+from omspark.plans.models import Models, open_models
 from omspark.plans.quarantine import write_quarantine
 from omspark.sources.csv import csv_export, csv_ingest
-from omspark.sources.raw import RawTables
+from omspark.sources.raw import RawTables, open_tables
 from omspark.sources.schemas import PRIMARY_KEYS, RAW_TABLES, SCHEMAS, landing_schema
 from omspark.sources.sinks import materialize_table, materialize_view, publish_to_schema
 from omspark.sources.storage import fresh_location
@@ -28,7 +29,7 @@ from omspark.streaming import orders as order_streams
 
 
 def _models(spark: SparkSession, source_dir: str) -> Models:
-    return Models(RawTables(spark, source_dir))
+    return open_models(spark, source_dir)
 
 
 # --- staging --------------------------------------------------------------------
@@ -69,7 +70,7 @@ def orderitems_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orders_fact(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Order fact, written as the table ``orders_fact`` that reports read."""
-    return materialize_table(_models(spark, source_dir).orders_fact, "orders_fact", root=root)
+    return materialize_table(_models(spark, source_dir).built_fact, "orders_fact", root=root)
 
 
 def customer_revenue(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -259,22 +260,22 @@ def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summed payment amounts per listed method and in total, per order."""
-    return reports.payment_pivot(RawTables(spark, source_dir).payments)
+    return reports.payment_pivot(open_tables(spark, source_dir).payments)
 
 
 def online_order_shipping_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distribution of days between order and shipment."""
-    return reports.online_order_shipping_lag(RawTables(spark, source_dir).online_orders)
+    return reports.online_order_shipping_lag(open_tables(spark, source_dir).online_orders)
 
 
 def city_temperature_celsius(spark: SparkSession, source_dir: str, places: int = 1) -> DataFrame:
     """Climate rows with the monthly average in Celsius."""
-    return reports.city_temperature_celsius(RawTables(spark, source_dir).city_temperature, places)
+    return reports.city_temperature_celsius(open_tables(spark, source_dir).city_temperature, places)
 
 
 def table_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count of each raw table."""
-    raw = RawTables(spark, source_dir)
+    raw = open_tables(spark, source_dir)
     return reports.table_row_count({t: raw.table(t) for t in RAW_TABLES})
 
 
@@ -313,7 +314,7 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated order ids and line ids across every raw extract row."""
-    raw = RawTables(spark, source_dir)
+    raw = open_tables(spark, source_dir)
     return union_all(
         [
             quality.check_unique(raw.order_headers, "orderid", "order_headers"),
@@ -353,7 +354,7 @@ def check_negative_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Online orders dated after their shipment."""
-    return quality.check_date_order(RawTables(spark, source_dir).online_orders)
+    return quality.check_date_order(open_tables(spark, source_dir).online_orders)
 
 
 def check_record_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -363,7 +364,7 @@ def check_record_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL or repeated primary keys in the seven raw extracts."""
-    raw = RawTables(spark, source_dir)
+    raw = open_tables(spark, source_dir)
     return quality.check_primary_keys({t: raw.table(t) for t in PRIMARY_KEYS})
 
 
@@ -380,18 +381,26 @@ def check_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, NULLs and blanks of every column of the twelve raw tables."""
-    raw = RawTables(spark, source_dir)
+    raw = open_tables(spark, source_dir)
     return quality.column_null_profile({t: raw.table(t) for t in RAW_TABLES})
 
 
 def source_freshness(
-    spark: SparkSession, source_dir: str, as_of: str | None = "2026-02-01 00:00:00"
+    spark: SparkSession,
+    source_dir: str,
+    as_of: str | None = "2026-02-01 00:00:00",
+    limits: dict[str, tuple[float, float]] | None = None,
 ) -> DataFrame:
-    """Freshness grade of each landing source at ``as_of`` (None: current UTC time)."""
-    raw = RawTables(spark, source_dir)
+    """Freshness grade of each landing source at ``as_of`` (None: current UTC time).
+
+    ``limits`` gives sources their own days until ``warn`` and ``error``.
+    """
+    raw = open_tables(spark, source_dir)
     now = as_of if as_of is not None else utc_now(spark.conf.get("spark.sql.session.timeZone"))
     return quality.source_freshness(
-        {name: raw.table(table) for name, table in FRESHNESS_SOURCES.items()}, now
+        {name: raw.table(table) for name, table in FRESHNESS_SOURCES.items()},
+        now,
+        overrides={name: (warn * quality.DAY_SECONDS, error * quality.DAY_SECONDS) for name, (warn, error) in (limits or {}).items()},
     )
 
 
@@ -432,12 +441,13 @@ def quarantine_order_lines(
 
 def load_landing_tables(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Write the seven typed landing tables; rows written per table."""
-    return build.load_landing_tables(_models(spark, source_dir), root=root)
+    landed = build.land_tables(_models(spark, source_dir), root=root)
+    return spark.createDataFrame([(t.table, t.rows) for t in landed], "table_name string, record_count bigint")
 
 
 def load_sales_targets(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Load the sales-target seed as the typed table ``salestargets``."""
-    raw = RawTables(spark, source_dir)
+    raw = open_tables(spark, source_dir)
     return build.seed_load(spark, raw.path("salestargets"), "salestargets", raw.fmt, root=root)
 
 
@@ -448,6 +458,22 @@ def build_oms_models(spark: SparkSession, source_dir: str, root: str | None = No
     return build.build_models(m, seed, root)
 
 
+NIGHTLY_LIMITS: dict[str, tuple[float, float]] = {"employees": (10, 20)}
+"""Days until a source's ``warn`` and ``error`` where they differ from the usual 1 and 3: staff changes seldom."""
+
+
+def nightly_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: str = "2026-02-01 00:00:00",
+    limits: dict[str, tuple[float, float]] = NIGHTLY_LIMITS,
+    root: str | None = None,
+) -> DataFrame:
+    """Land, grade, build, test and publish in one run; one row per step and name."""
+    m = _models(spark, source_dir)
+    return build.nightly_refresh(m, m.raw.salestargets, as_of, limits, root=root)
+
+
 def orders_status_history(
     spark: SparkSession, source_dir: str, snapshot_path: str | None = None
 ) -> DataFrame:
@@ -456,12 +482,12 @@ def orders_status_history(
     Without ``snapshot_path`` the snapshot starts empty in a new folder.
     """
     path = snapshot_path or fresh_location(spark, "orders_status_history")
-    return history.merge_status_history(spark, path, RawTables(spark, source_dir).order_headers)
+    return history.merge_status_history(spark, path, open_tables(spark, source_dir).order_headers)
 
 
 def manager_reporting_chain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every employee with each direct and indirect manager and the depth."""
-    return hierarchy.manager_reporting_chain(RawTables(spark, source_dir).employees)
+    return hierarchy.manager_reporting_chain(open_tables(spark, source_dir).employees)
 
 
 def manager_team_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -479,7 +505,7 @@ def manager_team_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def export_events_csv(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Write raw events as headed CSV (replacing old content); read it back typed."""
     path = target or fresh_location(spark, "events_csv")
-    csv_export(RawTables(spark, source_dir).events_raw, path)
+    csv_export(open_tables(spark, source_dir).events_raw, path)
     return csv_ingest(spark, path, SCHEMAS["events_raw"])
 
 
@@ -496,7 +522,7 @@ def ingest_events_csv(
     """
     if csv_path is None:
         csv_path = fresh_location(spark, "events_csv")
-        csv_export(RawTables(spark, source_dir).events_raw, csv_path)
+        csv_export(open_tables(spark, source_dir).events_raw, csv_path)
     events = csv_ingest(spark, csv_path, SCHEMAS["events_raw"])
     return materialize_table(events, "events", root=root)
 
@@ -560,7 +586,7 @@ def orders_fact_streaming(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintain the order fact incrementally from the order and line feeds."""
     base = fresh_location(spark, "orders_fact_streaming")
     tables = order_streams.OrderTables(f"{base}/tables")
-    products = RawTables(spark, source_dir).products
+    products = open_tables(spark, source_dir).products
     order_streams.run_order_tables(spark, source_dir, tables, f"{base}/progress", products)
     return order_streams.read_table(spark, tables.fact, "orderid", _FACT_DDL).select(*FACT_COLUMNS)
 
@@ -569,7 +595,7 @@ def customer_revenue_streaming(spark: SparkSession, source_dir: str) -> DataFram
     """Keep the customer revenue report current from the order and line feeds."""
     base = fresh_location(spark, "customer_revenue_streaming")
     tables = order_streams.OrderTables(f"{base}/tables")
-    raw = RawTables(spark, source_dir)
+    raw = open_tables(spark, source_dir)
     order_streams.run_order_tables(
         spark, source_dir, tables, f"{base}/progress", raw.products, raw.customers
     )
@@ -655,9 +681,9 @@ def cancellation_model_evaluation(spark: SparkSession, source_dir: str) -> DataF
 
 def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """How order versions move between status codes."""
-    return reports.order_status_transitions(RawTables(spark, source_dir).order_headers)
+    return reports.order_status_transitions(open_tables(spark, source_dir).order_headers)
 
 
 def payment_method_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payments, amount and refunds per exact payment method value."""
-    return reports.payment_method_variants(RawTables(spark, source_dir).payments)
+    return reports.payment_method_variants(open_tables(spark, source_dir).payments)

@@ -8,14 +8,20 @@ Every write replaces its table, so a rerun leaves identical outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from omspark.functions.expressions import load_timestamp
 from omspark.operators.relational import row_count, union_all
 from omspark.plans import fact as fact_plans
-from omspark.plans import reports
-from omspark.plans.models import Models
+from omspark.plans import quality, reports
+from omspark.plans.models import LandedModels, Models
 from omspark.sources.csv import csv_ingest
+from omspark.sources.raw import CatalogTables
 from omspark.sources.schemas import LANDING_NAMES, SCHEMAS, landing_schema
 from omspark.sources.sinks import (
     materialize_table,
@@ -45,20 +51,53 @@ def seed_load(
     return typed_bulk_load(seed, name, schema, database, root)
 
 
-def load_landing_tables(
-    models: Models, database: str = LANDING_DATABASE, root: str | None = None
-) -> DataFrame:
-    """Write the seven typed landing tables and report the rows each received.
+@dataclass
+class Landed:
+    """What a landing write observed: rows, newest change and values outside their declared type by column."""
+
+    table: str
+    rows: int
+    newest: datetime | None
+    misfits: dict[str, int]
+
+
+def land_tables(
+    models: Models,
+    database: str = LANDING_DATABASE,
+    root: str | None = None,
+    loaded_at: str | None = None,
+    buckets: int = 32,
+) -> list[Landed]:
+    """Write the seven typed landing tables and return what each write observed.
 
     Orders are reduced to their latest version and lines to one row per id;
-    values are otherwise kept exactly.
+    values are otherwise kept exactly. Both are laid out in ``buckets`` by order,
+    so that they are joined without a shuffle; choose some hundred megabytes for
+    each. With ``loaded_at``, every row also gets that time as ``loadedat``. The
+    figures come from the writes themselves; no table is read again for them.
     """
-    written = []
-    for landing_name in LANDING_NAMES.values():
-        source = models.landing[landing_name]
-        table = typed_bulk_load(source, landing_name, landing_schema(landing_name), database, root)
-        written.append(row_count(table, landing_name))
-    return union_all(written)
+    landed = []
+    for name in LANDING_NAMES.values():
+        source, schema = models.landing[name], landing_schema(name)
+        rules = quality.type_rules(source.schema, schema)
+        seen = Observation(f"landing_{name}")
+        observed = source.observe(
+            seen,
+            F.count(F.lit(1)).alias("rows"),
+            F.max("updatedat").alias("newest"),
+            *[F.count_if(rule).alias(f"misfits_{column}") for column, rule in rules.items()],
+        )
+        typed = observed.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        if loaded_at is not None:
+            typed = typed.withColumn("loadedat", load_timestamp(loaded_at))
+        by_order = ("orderid", buckets) if name in ("orders", "orderitems") else None
+        materialize_table(typed, name, database, root, bucket_by=by_order)
+        figures = seen.get
+        misfits = {column: figures.get(f"misfits_{column}") or 0 for column in rules}
+        landed.append(
+            Landed(name, figures.get("rows") or 0, figures.get("newest"), {c: n for c, n in misfits.items() if n})
+        )
+    return landed
 
 
 def build_models(
@@ -106,3 +145,35 @@ def build_models(
     }
     counts = union_all(row_count(df, name) for name, df in built.items())
     return counts.select(F.col("table_name").alias("model_name"), "record_count")
+
+
+def nightly_refresh(
+    models: Models,
+    seed: DataFrame,
+    as_of: str,
+    limits: Mapping[str, tuple[float, float]] | None = None,
+    database: str = LANDING_DATABASE,
+    root: str | None = None,
+) -> DataFrame:
+    """Land the extracts, grade their freshness, then build, test and publish the models from the landed tables.
+
+    ``as_of`` is the run's UTC time and the load time of every landed row.
+    ``limits`` gives sources their own days until ``warn`` and ``error``. Returns
+    ``step``, ``name``, ``record_count`` and ``status``. Stale sources and failed
+    tests are reported and stop nothing; a rerun replaces every output.
+    """
+    spark = seed.sparkSession
+    landed = land_tables(models, database, root, loaded_at=as_of)
+    report = [("load", t.table, t.rows, "done") for t in landed]
+
+    newest = spark.createDataFrame([(t.table, t.newest) for t in landed], "table_name string, max_loaded_at timestamp_ntz")
+    in_seconds = {name: (warn * quality.DAY_SECONDS, error * quality.DAY_SECONDS) for name, (warn, error) in (limits or {}).items()}
+    grades = quality.grade_freshness(newest, as_of, overrides=in_seconds)
+    report += [("freshness", r["table_name"], None, r["status"]) for r in grades.collect()]
+
+    catalog = LandedModels(CatalogTables(spark, database))
+    report += [("model", r["model_name"], r["record_count"], "done") for r in build_models(catalog, seed, root).collect()]
+
+    tests = quality.check_suite(quality.configured_checks(catalog, catalog.landing))
+    report += [("test", r["check_name"], r["failures"], r["status"]) for r in tests.collect()]
+    return spark.createDataFrame(report, "step string, name string, record_count bigint, status string")

@@ -9,16 +9,20 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from omspark.plans import fact as fact_plans
 from omspark.plans import staging
-from omspark.sources.raw import RawTables
+from omspark.sources.raw import CatalogTables, RawTables, open_tables
 
 ORDER_KEYS: tuple[str, ...] = ("storeid", "employeeid")
 """Order columns carried along the fact for store and employee reports."""
 
 
+FACT_TABLE = "default.orders_fact"
+"""Where the order fact is stored."""
+
+
 class Models:
     """Lazy bronze/silver models over one :class:`RawTables`."""
 
@@ -69,9 +73,15 @@ class Models:
         return staging.orderitems_stg(staging.lines_by_order(self.raw.orderitems))
 
     @cached_property
-    def orders_fact(self) -> DataFrame:
+    def built_fact(self) -> DataFrame:
+        """The order fact computed from orders, lines and products."""
         return fact_plans.orders_fact(self.orders_stg, self.priced_lines, self.products_stg)
 
+    @property
+    def orders_fact(self) -> DataFrame:
+        """The order fact that reports read."""
+        return self.built_fact
+
     @cached_property
     def fact_keyed(self) -> DataFrame:
         """The fact plus ``storeid`` and ``employeeid`` of each order."""
@@ -100,3 +110,38 @@ class Models:
     @cached_property
     def fact_lines(self) -> DataFrame:
         return fact_plans.fact_lines(self.order_ids, self.orderitems_stg, self.products_stg)
+
+
+class LandedModels(Models):
+    """Models over landed tables: orders and lines are unique there, and reports read the stored fact."""
+
+    @property
+    def current_orders(self) -> DataFrame:
+        return self.raw.order_headers
+
+    @property
+    def order_ids(self) -> DataFrame:
+        return self.raw.order_headers.select("orderid")
+
+    @property
+    def lines(self) -> DataFrame:
+        return self.raw.orderitems
+
+    @property
+    def priced_lines(self) -> DataFrame:
+        return staging.orderitems_stg(self.raw.orderitems.where("orderid IS NOT NULL"))
+
+    @property
+    def orders_fact(self) -> DataFrame:
+        stored = self.raw.spark.catalog.tableExists(FACT_TABLE)
+        return self.raw.spark.table(FACT_TABLE) if stored else self.built_fact
+
+    @property
+    def fact_keyed(self) -> DataFrame:
+        return fact_plans.with_order_keys(self.orders_fact, self.current_orders, ORDER_KEYS)
+
+
+def open_models(spark: SparkSession, source: str) -> Models:
+    """Models over a folder of extracts, or over ``catalog:<database>`` (see :func:`open_tables`)."""
+    tables = open_tables(spark, source)
+    return LandedModels(tables) if isinstance(tables, CatalogTables) else Models(tables)

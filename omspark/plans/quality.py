@@ -184,6 +184,13 @@ def _type_violation(column: str, actual: T.DataType, declared: T.DataType) -> Co
     return None
 
 
+def type_rules(actual: T.StructType, declared: T.StructType) -> dict[str, Column]:
+    """For each column that can hold values outside its declared type, a condition that finds them."""
+    types = {f.name: f.dataType for f in actual.fields}
+    rules = {f.name: _type_violation(f.name, types[f.name], f.dataType) for f in declared.fields}
+    return {name: rule for name, rule in rules.items() if rule is not None}
+
+
 def check_column_types(
     tables: Mapping[str, DataFrame], declared: Mapping[str, T.StructType]
 ) -> DataFrame:
@@ -194,12 +201,7 @@ def check_column_types(
     """
     per_table = []
     for table, df in tables.items():
-        actual = {f.name: f.dataType for f in df.schema.fields}
-        checks = []
-        for field in declared[table].fields:
-            rule = _type_violation(field.name, actual[field.name], field.dataType)
-            if rule is not None:
-                checks.append((field.name, rule))
+        checks = list(type_rules(df.schema, declared[table]).items())
         if not checks:
             continue
         counted = df.agg(*[F.count_if(rule).alias(f"c{i}") for i, (_, rule) in enumerate(checks)])
@@ -272,29 +274,34 @@ def source_freshness(
     takes the lower grade. ``overrides`` maps a table to its own
     ``(warn, error)`` limits in seconds.
     """
+    newest = union_all(
+        df.agg(F.max(loaded_at).alias("max_loaded_at")).select(F.lit(table).alias("table_name"), "max_loaded_at")
+        for table, df in tables.items()
+    )
+    return grade_freshness(newest, as_of, warn_after_seconds, error_after_seconds, overrides)
+
+
+def grade_freshness(
+    newest: DataFrame,
+    as_of: str | Column,
+    warn_after_seconds: float = DAY_SECONDS,
+    error_after_seconds: float = 3 * DAY_SECONDS,
+    overrides: Mapping[str, tuple[float, float]] | None = None,
+) -> DataFrame:
+    """Grade ``max_loaded_at`` per ``table_name`` as :func:`source_freshness` does."""
     now = F.lit(as_of).cast("timestamp_ntz") if isinstance(as_of, str) else as_of
-    per_table = []
-    for table, df in tables.items():
-        warn, error = (overrides or {}).get(table, (warn_after_seconds, error_after_seconds))
-        newest = df.agg(F.max(loaded_at).alias("max_loaded_at"))
-        age = (F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), now) / F.lit(1_000_000.0))
-        per_table.append(
-            newest.select(
-                F.lit(table).alias("table_name"),
-                "max_loaded_at",
-                age.cast("double").alias("age_seconds"),
-                F.lit(float(warn)).alias("__warn"),
-                F.lit(float(error)).alias("__error"),
-            )
-        )
-    graded = union_all(per_table)
+    age = (F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), now) / F.lit(1_000_000.0)).cast("double")
+    warn, error = F.lit(float(warn_after_seconds)), F.lit(float(error_after_seconds))
+    for table, (own_warn, own_error) in (overrides or {}).items():
+        warn = F.when(F.col("table_name") == table, float(own_warn)).otherwise(warn)
+        error = F.when(F.col("table_name") == table, float(own_error)).otherwise(error)
     status = (
         F.when(F.col("max_loaded_at").isNull(), "error")
-        .when(F.col("age_seconds") > F.col("__error"), "error")
-        .when(F.col("age_seconds") > F.col("__warn"), "warn")
+        .when(F.col("age_seconds") > error, "error")
+        .when(F.col("age_seconds") > warn, "warn")
         .otherwise("pass")
     )
-    return graded.select("table_name", "max_loaded_at", "age_seconds", status.alias("status"))
+    return newest.select("table_name", "max_loaded_at", age.alias("age_seconds")).withColumn("status", status)
 
 
 # --- quarantine ---------------------------------------------------------------

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from omspark.sources.schemas import SCHEMAS
+from omspark.sources.schemas import LANDING_NAMES, SCHEMAS
 
 LOGICAL_NAMES: dict[str, str] = {"orders": "order_headers"}
 """Logical source name -> physical extract name, where they differ."""
@@ -111,6 +111,37 @@ class RawTables:
         return self.table("city_temperature")
 
 
+class CatalogTables(RawTables):
+    """The same access to tables that were landed in the catalog, under their landing names.
+
+    Lookup tables that are not part of ``database`` are read from the default
+    database. Only the declared columns are read, not the load time.
+    """
+
+    def __init__(self, spark: SparkSession, database: str = "landing") -> None:
+        super().__init__(spark, database)
+
+    def path(self, table: str) -> str:
+        landed = LANDING_NAMES.get(LOGICAL_NAMES.get(table, table))
+        return f"`{self.root}`.`{landed}`" if landed else f"default.`{table}`"
+
+    def table(self, table: str) -> DataFrame:
+        columns = [f.name for f in SCHEMAS[LOGICAL_NAMES.get(table, table)].fields]
+        return self.spark.table(self.path(table)).select(*columns)
+
+    __getitem__ = table
+
+
+CATALOG_PREFIX = "catalog:"
+
+
+def open_tables(spark: SparkSession, source: str) -> RawTables:
+    """The extracts under a folder, or with ``catalog:<database>`` the tables landed in that database."""
+    if source.startswith(CATALOG_PREFIX):
+        return CatalogTables(spark, source.removeprefix(CATALOG_PREFIX) or "landing")
+    return RawTables(spark, source)
+
+
 def source_scan(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Scan one raw extract by logical name, hiding where it is stored."""
     return RawTables(spark, root, fmt).table(table)

@@ -40,11 +40,14 @@ def materialize_table(
     database: str | None = None,
     root: str | None = None,
     partition_by: list[str] | None = None,
+    bucket_by: tuple[str, int] | None = None,
 ) -> DataFrame:
     """Fully rebuild ``database.name`` from ``df`` and return a scan of it.
 
     A session view of the same name would hide the table, so it is dropped
     first. ``df`` must not read the table it replaces; cut its lineage first.
+    ``bucket_by`` names a column and a number of buckets: tables bucketed alike are
+    joined and grouped by that column without a shuffle.
     """
     spark = df.sparkSession
     db = schema_name(database)
@@ -52,11 +55,16 @@ def materialize_table(
     if db == DEFAULT_DATABASE:
         spark.catalog.dropTempView(name)
     qualified = f"`{db}`.`{name}`"
+    if bucket_by:
+        # Gathers each bucket in few files, and splits one that is too large for a task.
+        df = df.hint("rebalance", bucket_by[0])
     writer = df.write.mode("overwrite").format("parquet").option(
         "path", table_location(spark, db, name, root)
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        writer = writer.bucketBy(bucket_by[1], bucket_by[0])
     writer.saveAsTable(qualified)
     spark.catalog.refreshTable(qualified)
     return spark.table(qualified)
@@ -79,18 +87,3 @@ def typed_bulk_load(
     """Replace a table with ``df`` cast column by column to the declared schema."""
     typed = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return materialize_table(typed, name, database, root)
-
-
-def replace_load(
-    df: DataFrame,
-    name: str,
-    jdbc_url: str | None = None,
-    properties: dict[str, str] | None = None,
-    database: str | None = None,
-    root: str | None = None,
-) -> DataFrame | None:
-    """Replace a table with ``df``: over JDBC when a URL is given, else in the catalog."""
-    if jdbc_url:
-        df.write.jdbc(jdbc_url, name, mode="overwrite", properties=properties or {})
-        return None
-    return materialize_table(df, name, database, root)

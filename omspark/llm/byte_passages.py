@@ -31,8 +31,8 @@ from omspark.llm.sketch import ROWS, may_repeat, repeat_sketch
 from omspark.llm.suffixes import common_prefixes, suffix_array
 
 #: Bytes of the short strings that are hashed, of text cut up at once, and of a shard; strings in one fragment.
-_SHORT, _PART, _SHARD, _LONGEST = 16, 2 << 20, 4 << 20, 1024
-_FRAGMENTS = "key long, doc_id long, start int, stop int, data binary"
+_SHORT, _PART, _SHARD, _LONGEST = 20, 2 << 20, 4 << 20, 1024
+_FRAGMENTS = "key int, doc_id long, start int, stop int, data binary"
 
 
 @cache
@@ -50,8 +50,9 @@ class _Fragments:
         eights = np.ndarray(len(data), "<u8", np.concatenate((data, np.zeros(8, np.uint8))), strides=(1,))
         unread = np.uint64(8 * (8 - min(short, 8)))
         hashes = mix(eights << unread)
-        if short > 8:
-            hashes = mix(hashes[: len(data) - short + 8] + eights[short - 8 :] * ROWS[0])
+        for at in range(8, short, 8):
+            at = min(at, short - 8)
+            hashes = mix(hashes[: len(data) - at] + eights[at:] * ROWS[0])
         reach, wanted = 1, length - short + 1
         while reach < wanted:
             step = min(reach, wanted - reach)
@@ -109,7 +110,7 @@ def _ranges(ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Record
     apart[1:] = (ids[1:] != ids[:-1]) | (starts[1:] > stops[:-1])
     first = np.flatnonzero(apart)
     reach = np.maximum.reduceat(stops, first) if len(first) else stops
-    columns = [ids[first], ids[first], starts[first].astype(np.int32), reach.astype(np.int32)]
+    columns = [ids[first].astype(np.int32), ids[first], starts[first].astype(np.int32), reach.astype(np.int32)]
     return pa.record_batch([*columns, pa.nulls(len(first), pa.binary())], ["key", "doc_id", "start", "stop", "data"])
 
 
@@ -136,7 +137,7 @@ def _candidates(length: int, row_bits: int, sketch):
             texts = pa.Array.from_buffers(
                 pa.binary(), len(own), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
             )
-            columns = [found.keys[own].view(np.int64), found.ids[own], found.place[own].astype(np.int32), stops[own].astype(np.int32)]
+            columns = [found.keys[own].astype(np.uint32).view(np.int32), found.ids[own], found.place[own].astype(np.int32), stops[own].astype(np.int32)]
             yield pa.record_batch([*columns, texts], ["key", "doc_id", "start", "stop", "data"])
 
     return run
@@ -239,7 +240,7 @@ def _rest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["doc_id", "content", "n_bytes", "n_removed", "n_spans"])
 
 
-def drop_repeated_bytes(docs: DataFrame, length: int = 50, row_bits: int = 27) -> DataFrame:
+def drop_repeated_bytes(docs: DataFrame, length: int = 50, row_bits: int = 28) -> DataFrame:
     """Remove every byte in a string of ``length`` bytes that also starts in a document with a smaller ``doc_id``.
 
     Texts are taken as UTF-8 and never joined; strings are judged on the input.
@@ -248,7 +249,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 50, row_bits: int = 27) -
     ``n_bytes`` (before), ``n_removed`` and ``n_spans`` (runs removed). Null text
     has no bytes. A row without ``doc_id`` keeps its text and counts for nothing.
     A repeated ``doc_id`` must repeat its text and is the same document. The
-    sketch has two rows of ``2 ** row_bits`` counters (32 MB for all tasks at the
+    sketch has two rows of ``2 ** row_bits`` counters (64 MB for all tasks at the
     default); one too small for a corpus lets more fragments through and does not
     change the result.
     """

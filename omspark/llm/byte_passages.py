@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from omspark.llm.frames import slices, text_bytes
 from omspark.llm.hashing import WordHasher, mix
-from omspark.llm.sketch import ROWS, may_repeat, repeat_sketch
+from omspark.llm.sketch import ROWS, repeat_sketch
 from omspark.llm.suffixes import common_prefixes, suffix_array
 
 #: Bytes of the short strings that are hashed, of text cut up at once, and of a shard; strings in one fragment.
@@ -121,12 +121,12 @@ def _copied(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np
     return data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)], offsets
 
 
-def _candidates(length: int, row_bits: int, sketch):
+def _candidates(length: int, sketch):
     """Fragments that may repeat, and ranges known to repeat (without data)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _cut(batches, length):
-            found.keep(may_repeat(sketch.value, found.keys, row_bits))
+            found.keep(sketch.value.may_repeat(found.keys))
             order, first = _equal(found.keys, found.ids, found.data, found.starts, found.stops)
             found.keep(order)
             later = found.ids != found.ids[first]
@@ -260,7 +260,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 50, row_bits: int = 28) -
     texts = own.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
     sketch = spark.sparkContext.broadcast(repeat_sketch(texts, _keys(length), row_bits))
     ranges = (
-        texts.mapInArrow(_candidates(length, row_bits, sketch), _FRAGMENTS)
+        texts.mapInArrow(_candidates(length, sketch), _FRAGMENTS)
         .repartition("key")
         .sortWithinPartitions("key")
         .mapInArrow(_repeats(length), "doc_id long, start int, stop int")

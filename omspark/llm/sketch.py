@@ -64,10 +64,31 @@ def _merge(sketches: pa.Table) -> pa.Table:
     return pa.table({"block": sketches.column("block")[:1], "many": pa.array([many], pa.binary())})
 
 
+class Sketch:
+    """The merged sketch; it travels compressed, since most of its bits are unset in all but the largest corpora."""
+
+    def __init__(self, bits: np.ndarray, row_bits: int):
+        self._packed, self._row_bits = pa.compress(bits.tobytes(), "zstd", asbytes=True), row_bits
+        self._bits: np.ndarray | None = None
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"_bits": None}
+
+    def may_repeat(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each hash has been counted more than once."""
+        if self._bits is None:
+            size = (2 << self._row_bits) >> 3
+            self._bits = np.frombuffer(pa.decompress(self._packed, size, "zstd"), np.uint8)
+        many = np.ones(len(hashes), bool)
+        for cells in _cells(hashes, self._row_bits):
+            many &= (self._bits[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
+        return many
+
+
 def repeat_sketch(
     df: DataFrame, hashes: Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]], row_bits: int
-) -> np.ndarray:
-    """The merged sketch of all hashes that ``hashes`` finds in ``df``, as ``2 * 2 ** row_bits`` bits."""
+) -> Sketch:
+    """The sketch of all hashes that ``hashes`` finds in ``df``, with ``2 ** row_bits`` counters in each row."""
     merged = (
         df.mapInArrow(_count(hashes, row_bits), "block int, counted binary")
         .groupBy("block")
@@ -77,12 +98,4 @@ def repeat_sketch(
     size = (1 << _BLOCK_BITS) >> 3
     for row in merged.toLocalIterator():
         bits[row["block"] * size : (row["block"] + 1) * size] = np.frombuffer(row["many"], np.uint8)
-    return bits
-
-
-def may_repeat(bits: np.ndarray, hashes: np.ndarray, row_bits: int) -> np.ndarray:
-    """Whether the sketch has counted each hash more than once."""
-    many = np.ones(len(hashes), bool)
-    for cells in _cells(hashes, row_bits):
-        many &= (bits[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
-    return many
+    return Sketch(bits, row_bits)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from omspark.llm.frames import slices, text_bytes
 from omspark.llm.hashing import WordHasher, mix, run_hashes, word_bounds
-from omspark.llm.sketch import ROWS, may_repeat, repeat_sketch
+from omspark.llm.sketch import ROWS, Sketch, repeat_sketch
 
 
 @cache
@@ -64,10 +64,10 @@ class _Windows:
         used[groups[self.inside]] = True
         return self.low[self.change][used]
 
-    def repeated(self, bits: np.ndarray, row_bits: int) -> np.ndarray:
+    def repeated(self, sketch: Sketch) -> np.ndarray:
         """Positions of the windows that the sketch has counted more than once."""
         low = self.low[self.change]
-        many = may_repeat(bits, low, row_bits)
+        many = sketch.may_repeat(low)
         return np.flatnonzero(self.inside & many[np.cumsum(self.change) - 1]) if len(low) else low.astype(int)
 
     def keys(self, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +95,7 @@ def _positions(order: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-def _candidates(length: int, row_bits: int, sketch):
+def _candidates(length: int, sketch):
     """Windows that may repeat: a row per window and batch, for the smallest ``doc_id`` with it.
 
     The windows of the batch's other documents are known to repeat: a row per
@@ -103,10 +103,9 @@ def _candidates(length: int, row_bits: int, sketch):
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = sketch.value
         for batch in slices(batches):
             windows = _Windows(batch, length)
-            at = windows.repeated(bits, row_bits)
+            at = windows.repeated(sketch.value)
             if not len(at):
                 continue
             high, low = windows.keys(at, length)
@@ -176,7 +175,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 13, row_bits: int = 27
     texts = own.where("doc_id IS NOT NULL").select("doc_id", F.concat("text", F.lit("\n")).alias("text"))
     sketch = spark.sparkContext.broadcast(repeat_sketch(texts, _counted(length), row_bits))
     found = texts.mapInArrow(
-        _candidates(length, row_bits, sketch), "high long, low int, doc_id long, known boolean, places binary"
+        _candidates(length, sketch), "high long, low int, doc_id long, known boolean, places binary"
     )
     same = Window.partitionBy("high", "low")
     repeats = (

@@ -10,6 +10,7 @@ import pytest
 
 from omspark.llm import byte_passages
 from omspark.llm.byte_passages import drop_repeated_bytes
+from omspark.llm.sketch import Sketch
 from omspark.llm.suffixes import common_prefixes, suffix_array
 
 
@@ -74,9 +75,8 @@ def test_long_texts_in_parts_and_small_shards(spark, monkeypatch):
         monkeypatch.setattr(byte_passages, "_SHARD", 2000)
         docs = sorted({i: t for i, t in rows}.items())
         batch = pa.record_batch([pa.array([i for i, _ in docs]), pa.array([t or "" for _, t in docs])], ["doc_id", "text"])
-        bits = np.full((2 << 17) >> 3, 255, np.uint8)
-        sketch = type("Sketch", (), {"value": bits})
-        found = pa.Table.from_batches(list(byte_passages._candidates(50, 17, sketch)([batch])))
+        sketch = type("Broadcast", (), {"value": Sketch(np.full((2 << 17) >> 3, 255, np.uint8), 17)})
+        found = pa.Table.from_batches(list(byte_passages._candidates(50, sketch)([batch])))
         found = found.sort_by("key").to_batches(max_chunksize=7)
         removed = {i: set() for i, _ in docs}
         for ranges in byte_passages._repeats(50)(found):

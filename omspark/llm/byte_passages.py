@@ -122,7 +122,7 @@ def _copied(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np
 
 
 def _candidates(length: int, sketch):
-    """Fragments that may repeat, and ranges known to repeat (without data)."""
+    """Fragments that may repeat, by start and data, and ranges known to repeat, by start and stop."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _cut(batches, length):
@@ -133,11 +133,12 @@ def _candidates(length: int, sketch):
             stops = found.place + found.stops - found.starts
             yield _ranges(found.ids[later], found.place[later], stops[later])
             own = np.flatnonzero(~later)
+            own = own[np.argsort(found.starts[own])]  # neighbours of one document compress well
             data, offsets = _copied(found.data, found.starts[own], found.stops[own])
             texts = pa.Array.from_buffers(
                 pa.binary(), len(own), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
             )
-            columns = [found.keys[own].astype(np.uint32).view(np.int32), found.ids[own], found.place[own].astype(np.int32), stops[own].astype(np.int32)]
+            columns = [found.keys[own].astype(np.uint32).view(np.int32), found.ids[own], found.place[own].astype(np.int32), np.zeros(len(own), np.int32)]
             yield pa.record_batch([*columns, texts], ["key", "doc_id", "start", "stop", "data"])
 
     return run

@@ -56,8 +56,8 @@ def materialize_table(
         spark.catalog.dropTempView(name)
     qualified = f"`{db}`.`{name}`"
     if bucket_by:
-        # Gathers each bucket in few files, and splits one that is too large for a task.
-        df = df.hint("rebalance", bucket_by[0])
+        # One task writes one bucket, as a single file; adaptive execution splits a bucket that is too large.
+        df = df.hint("rebalance", bucket_by[1], bucket_by[0])
     writer = df.write.mode("overwrite").format("parquet").option(
         "path", table_location(spark, db, name, root)
     )

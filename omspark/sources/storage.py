@@ -20,14 +20,17 @@ def warehouse_root(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a bare local session), a folder under the
-    warehouse is used and registered, so ``DataFrame.checkpoint`` works.
+    When a local session names none, a folder under the warehouse is used and
+    registered, so ``DataFrame.checkpoint`` works. On a cluster that is an error:
+    the warehouse may be a folder of one machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     root = configured.rstrip("/") if configured else f"{warehouse_root(spark)}/_checkpoints"
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir().rstrip("/")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import pytest
+
 from omspark.sources import storage
 
 
@@ -30,3 +34,10 @@ def test_cut_lineage_keeps_rows(spark):
     cut = storage.cut_lineage(df.where("id % 3 = 0"))
     assert cut.count() == 34
     assert "LogicalRDD" in cut._jdf.queryExecution().analyzed().toString()
+
+
+def test_a_cluster_needs_a_shared_checkpoint_folder():
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="spark://host:7077")
+    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda name, default=None: default))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        storage.checkpoint_root(session)

@@ -4,6 +4,9 @@ Alternates two steps until nothing changes: every node hands its larger
 neighbours to its smallest one, then every node joins the smallest of its
 smaller neighbours. The links end as stars around each component's smallest
 node. A round reads and writes at most as many links as the one before it.
+The smallest neighbours are written before they are joined, since Spark splits
+a node with very many links over several tasks only where a join reads both
+sides straight from a shuffle.
 """
 
 from __future__ import annotations
@@ -37,11 +40,11 @@ def components(links: DataFrame) -> DataFrame:
         ends = state.select(F.col("node").alias("end"), F.col("low").alias("near")).union(
             state.select("low", "low")
         )
-        smallest = ends.groupBy("end").agg(F.min("near").alias("least"))
+        smallest = written(ends.groupBy("end").agg(F.min("near").alias("least")), "smallest_neighbours")
         handed = state.join(smallest, state["low"] == smallest["end"]).select(
             "node", F.col("least").alias("low")
         )
-        lowest = handed.groupBy(F.col("node").alias("end")).agg(F.min("low").alias("least"))
+        lowest = written(handed.groupBy(F.col("node").alias("end")).agg(F.min("low").alias("least")), "smallest_neighbours")
         joined = handed.join(lowest, handed["node"] == lowest["end"])
         state = written(
             joined.select(F.col("low").alias("node"), F.col("least").alias("low"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -242,21 +243,48 @@ def _whole_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), texts], ["item_id", "whole"])
 
 
+def _bit_arrays(rows: DataFrame, count: int) -> np.ndarray:
+    """A bit array for each ``size`` below ``count``, in which each ``bit`` of its rows is set (2 MB each)."""
+    number = F.col("bit") + 1
+    blocks = (
+        rows.groupBy("size", F.bitmap_bucket_number(number).alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
+        .collect()
+    )
+    arrays = np.zeros((count, (1 << _FILTER_BITS) >> 3), np.uint8)
+    for r in blocks:
+        part = np.frombuffer(r["bits"], np.uint8)
+        arrays[r["size"], (r["bucket"] - 1) * 4096 :][: len(part)] = part
+    return arrays
+
+
+class _ShortItems:
+    """Which texts may be items too short for runs: the lengths of these, and a bit for the checksum of each."""
+
+    def __init__(self, short: DataFrame):
+        self.sizes = sorted(r["size"] for r in short.select(F.length("whole").alias("size")).distinct().collect())
+        bit = F.crc32("whole").bitwiseAND((1 << _FILTER_BITS) - 1)
+        self.bits = _bit_arrays(short.select(F.lit(0).alias("size"), bit.alias("bit")), 1)[0].tobytes()
+
+    def may_hold(self, text: bytes) -> bool:
+        bit = crc32(text) & ((1 << _FILTER_BITS) - 1)
+        return bool(self.bits[bit >> 3] >> (bit & 7) & 1)
+
+
 def _standing_alone(known):
-    """Known texts that stand in documents as whole sentences, lines or quotations."""
+    """Whole sentences, lines or quotations of documents that may be short items."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = known.value
-        sizes = sorted({len(t) for t in texts})
+        short = known.value
         for batch in slices(batches, size=_SLICE):
             plain, found = _Plain(batch), set()
             row = np.searchsorted(plain.first, plain.begins, "right") - 1
             last = plain.first[row + 1]
-            for size in sizes:
+            for size in short.sizes:
                 fits = np.flatnonzero(plain.begins + size <= last)
                 fits = fits[plain.ends[plain.begins[fits] + size]]
                 for begin, k in zip(plain.begins[fits].tolist(), row[fits].tolist()):
-                    if (text := plain.text[begin : begin + size]) in texts:
+                    if short.may_hold(text := plain.text[begin : begin + size]):
                         found.add((k, text))
             rows, held = zip(*sorted(found)) if found else ((), ())
             yield pa.record_batch(
@@ -298,18 +326,9 @@ class _BenchmarkRuns:
             (r["size"], r["least"], r["span"] + _SHIFTS - 1)
             for r in sized.groupBy("size").agg(least.alias("least"), F.max("span").alias("span")).collect()
         ]
-        parts = [F.shiftrightunsigned("run", k).bitwiseAND((1 << _FILTER_BITS) - 1) + 1 for k in _FILTER_PARTS]
-        rows = (
-            items.join(sized, items["id"] == sized["item"])
-            .select("size", F.explode(F.array(*parts)).alias("bit"))
-            .groupBy("size", F.bitmap_bucket_number("bit").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-            .collect()
-        )
-        self.bits = np.zeros((_SIZES, (1 << _FILTER_BITS) >> 3), np.uint8)
-        for r in rows:
-            part = np.frombuffer(r["bits"], np.uint8)
-            self.bits[r["size"], (r["bucket"] - 1) * 4096 :][: len(part)] = part
+        parts = [F.shiftrightunsigned("run", k).bitwiseAND((1 << _FILTER_BITS) - 1) for k in _FILTER_PARTS]
+        sized_runs = items.join(sized, items["id"] == sized["item"])
+        self.bits = _bit_arrays(sized_runs.select("size", F.explode(F.array(*parts)).alias("bit")), _SIZES)
 
     def near_enough(self, texts: _Templates) -> np.ndarray:
         """Places of runs that may belong to an item of which the text may hold enough words."""
@@ -444,18 +463,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.8)
         .groupBy("doc_id", "item_id")
         .agg(F.max("held").alias("held"), F.min("altered").alias("altered"))
     )
-    short = (
+    short = written(
         ready(benchmark, "item_id")
         .join(items.select("id").distinct(), "id", "left_anti")
         .distinct()
         .mapInArrow(_whole_texts, "item_id long, whole binary")
-        .where(F.length("whole") > 0)
+        .where(F.length("whole") > 0),
+        "short_items",
     )
-    texts = frozenset(bytes(r["whole"]) for r in short.select("whole").distinct().collect())
-    if not texts:
+    lookup = _ShortItems(short)
+    if not lookup.sizes:
         return matches
     alone = ready(docs, "doc_id").mapInArrow(
-        _standing_alone(docs.sparkSession.sparkContext.broadcast(texts)), "doc_id long, held_text binary"
+        _standing_alone(docs.sparkSession.sparkContext.broadcast(lookup)), "doc_id long, held_text binary"
     )
-    whole = alone.join(F.broadcast(short), alone["held_text"] == short["whole"]).select("doc_id", "item_id").distinct()
+    whole = alone.join(short, alone["held_text"] == short["whole"]).select("doc_id", "item_id").distinct()
     return matches.unionByName(whole.select("*", F.lit(1.0).alias("held"), F.lit(False).alias("altered")))

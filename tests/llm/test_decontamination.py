@@ -69,6 +69,7 @@ def test_short_items_and_scripts_without_spaces(spark):
         (3, "小明有五个苹果，小红有七个苹果。他们一共有多少个苹果？"),
         (4, "แม่ซื้อส้มสิบผลและให้ลูกสามผล แม่เหลือส้มกี่ผล"),
         (5, "Who wrote Faust?"),
+        (6, "who wrote  Faust?"),
     ]
     docs = [
         (10, FILL + "what is  12+30?" + FILL),
@@ -81,7 +82,7 @@ def test_short_items_and_scripts_without_spaces(spark):
         (50, '{"question": "Who wrote Faust?", "answer": "Goethe"}'),
         (51, "WHO WROTE FAUST?"),
     ]
-    expected = [(10, 1, False), (20, 2, False), (30, 3, False), (40, 4, False), (50, 5, False), (51, 5, False)]
+    expected = [(10, 1, False), (20, 2, False), (30, 3, False), (40, 4, False), *((d, i, False) for d in (50, 51) for i in (5, 6))]
     assert found(spark, docs, items) == expected
 
 

@@ -14,17 +14,18 @@ expressions, and no Python runs per row.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omspark.sources.storage import cut_lineage
+from omspark.sources.storage import checkpoint_root, cut_lineage
 
 COMPLETED, CANCELLED, IN_PROGRESS = "02", "03", "01"
 PRIOR_WEIGHT = 10.0
@@ -123,9 +124,21 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=[assembler, scaler, lr])
 
 
+def _for_scoring(spark: SparkSession, fitted: PipelineModel) -> PipelineModel:
+    """The fitted model without its training summary.
+
+    The summary holds on to the Spark session, which can't be sent to tasks once the
+    session has observed a write. A model that is stored and read again has none.
+    """
+    *prepare, regression = fitted.stages
+    path = f"{checkpoint_root(spark)}/cancellation-model-{uuid.uuid4().hex[:12]}"
+    regression.save(path)
+    return PipelineModel([*prepare, LogisticRegressionModel.load(path)])
+
+
 def train(labelled: DataFrame, test_rows: DataFrame | None = None) -> PropensityModel:
     """Fit the model on labelled rows; with test rows, report its area under ROC on them."""
-    model = _pipeline().fit(labelled)
+    model = _for_scoring(labelled.sparkSession, _pipeline().fit(labelled))
     if test_rows is None or test_rows.isEmpty():
         return PropensityModel(model)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test_rows))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from omspark.plans import forecast, propensity
@@ -101,3 +102,20 @@ def test_propensity_learns_a_planted_signal(spark):
     p = {r.bad: r.p for r in by_group}
     assert p[True] > 3 * p[False]
     assert scored.where("cancel_probability < 0 or cancel_probability > 1").count() == 0
+
+
+def test_model_scores_after_the_session_observed_a_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    # Made-up orders: large ones are cancelled.
+    orders = [
+        dict(orderid=i, orderdate=f"2025-03-{1 + i % 28:02d}", customerid=i, storeid=1,
+             status=("01", "02", "03")[i % 3], updatedat="2025-10-01 00:00:00")
+        for i in range(60)
+    ]
+    facts = [(i, 1, 900.0 if i % 3 == 2 else 10.0, 5.0) for i in range(60)]
+    order_df = frame(spark, "order_headers", orders)
+    fact_df = spark.createDataFrame(facts, "orderid bigint, ordercount bigint, revenue double, cost double")
+    assert propensity.cancellation_propensity(order_df, fact_df).count() == 20
+    assert propensity.model_evaluation(order_df, fact_df).first().holdout_auc == 1.0

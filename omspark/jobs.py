@@ -70,7 +70,8 @@ def orderitems_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orders_fact(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Order fact, written as the table ``orders_fact`` that reports read."""
-    return materialize_table(_models(spark, source_dir).built_fact, "orders_fact", root=root)
+    fact = _models(spark, source_dir).built_fact.hint("rebalance")  # few files of even size
+    return materialize_table(fact, "orders_fact", root=root)
 
 
 def customer_revenue(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

@@ -38,6 +38,15 @@ def one_per_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
+def spread_by(df: DataFrame, *columns: str) -> DataFrame:
+    """Bring equal values of ``columns`` together, in all of the session's shuffle partitions.
+
+    Without a number, adaptive execution merges partitions until one task holds
+    64 MB of compressed rows, which can take over a gigabyte to sort or aggregate.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def first_by_order(df: DataFrame, column: str) -> DataFrame:
     """The smallest ``column`` value (ascending, NULLs last) as a one-row frame."""
     return nth_by_order(df, column, 0)

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from omspark.operators import relational as rel
+from omspark.plans import staging
+from tests.builders import frame
 
 
 def test_first_and_nth_value_sort_nulls_last(spark):
@@ -73,3 +75,12 @@ def test_top_k_numbers_rows(spark):
     df = spark.createDataFrame([(i, i % 4) for i in range(1, 30)], "id int, v int")
     top = rel.top_k(df, [F.col("v").desc(), F.col("id").asc()], 5).collect()
     assert [(r["rank"], r.id) for r in top] == [(1, 3), (2, 7), (3, 11), (4, 15), (5, 19)]
+
+
+def test_lines_are_spread_over_all_shuffle_partitions_by_order(spark):
+    lines = frame(spark, "orderitems", [dict(orderitemid=i, orderid=i % 40, productid=1, quantity=1) for i in range(80)] * 2)
+    laid_out = staging.lines_by_order(lines)
+    assert laid_out.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = laid_out.select("orderid", F.spark_partition_id().alias("task"))
+    places = placed.groupBy("orderid").agg(F.count("*").alias("lines"), F.countDistinct("task").alias("tasks"))
+    assert places.where("lines = 2 AND tasks = 1").count() == 40

@@ -69,7 +69,7 @@ class Models:
 
     @cached_property
     def priced_lines(self) -> DataFrame:
-        """Staged lines of orders, laid out for sums per order."""
+        """Staged lines of orders, laid out by order for joins and sums."""
         return staging.orderitems_stg(staging.lines_by_order(self.raw.orderitems))
 
     @cached_property
@@ -109,7 +109,7 @@ class Models:
 
     @cached_property
     def fact_lines(self) -> DataFrame:
-        return fact_plans.fact_lines(self.order_ids, self.orderitems_stg, self.products_stg)
+        return fact_plans.fact_lines(self.order_ids, self.priced_lines, self.products_stg)
 
 
 class LandedModels(Models):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from omspark.operators import relational as rel
-from omspark.plans import staging
+from omspark.plans import models, staging
 from tests.builders import frame
 
 
@@ -84,3 +84,16 @@ def test_lines_are_spread_over_all_shuffle_partitions_by_order(spark):
     placed = laid_out.select("orderid", F.spark_partition_id().alias("task"))
     places = placed.groupBy("orderid").agg(F.count("*").alias("lines"), F.countDistinct("task").alias("tasks"))
     assert places.where("lines = 2 AND tasks = 1").count() == 40
+
+
+def test_fact_lines_stay_laid_out_by_order(spark, tmp_path):
+    rows = {
+        "order_headers": [dict(orderid=i, updatedat="2025-01-01 00:00:00") for i in range(40)],
+        "orderitems": [dict(orderitemid=i, orderid=i % 50, productid=1, quantity=1) for i in range(100)],
+        "products": [dict(productid=1)],
+    }
+    for table, values in rows.items():
+        frame(spark, table, values).write.parquet(f"{tmp_path}/{table}.parquet")
+    lines = models.open_models(spark, str(tmp_path)).fact_lines
+    assert lines.count() == 80
+    assert lines.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

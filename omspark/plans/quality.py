@@ -355,7 +355,7 @@ def _violation_count(name: str, violations: DataFrame) -> DataFrame:
 def configured_checks(models, landing: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
     """The nine configured tests as ``name -> builder of a one-row failure count``.
 
-    ``models`` supplies ``customers_stg``, ``orders_stg``, ``orderitems_stg``,
+    ``models`` supplies ``customers_stg``, ``orders_stg``, ``priced_lines``,
     ``orders_fact`` and the raw ``customers``; ``landing`` is only counted. Builders are lazy so a selected
     subset computes only what it needs.
     """
@@ -387,7 +387,7 @@ def configured_checks(models, landing: Mapping[str, DataFrame]) -> dict[str, Cal
         ),
         "relationships_orderitems_stg_orderid": lambda: _violation_count(
             "relationships_orderitems_stg_orderid",
-            check_relationships(models.orderitems_stg, "orderid", models.orders_stg, "orderid"),
+            check_relationships(models.priced_lines, "orderid", models.orders_stg, "orderid"),
         ),
         "orders_fact_negative_revenue_check": lambda: _violation_count(
             "orders_fact_negative_revenue_check", check_negative_revenue(models.orders_fact)

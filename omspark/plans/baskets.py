@@ -5,6 +5,9 @@ left out before pairs are formed. The largest baskets, one fewer than a frequent
 pair needs, can't make a pair frequent by themselves: their pairs are never
 formed, but looked up for the pairs found in all other baskets. A basket that
 holds the whole range thus costs no more than one row per product.
+
+Pairs are counted where the rarer product's orders meet, so that a product found
+in most orders doesn't bring all of them to one task.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from omspark.operators.relational import spread_by
 from omspark.sources.storage import cut_lineage
 
 PART_PRODUCTS = 1000
@@ -27,24 +31,46 @@ def products_bought_together(fact_lines: DataFrame, min_orders: int = 10) -> Dat
     items = cut_lineage(fact_lines.select("orderid", "productid").distinct())
     baskets = items.select("orderid").distinct().agg(F.count("*")).scalar()
     sold = items.groupBy("productid").agg(F.count("*").alias("product_orders")).where(F.col("product_orders") >= min_orders)
-    kept = items.join(sold.select("productid"), "productid", "left_semi")
-    sizes = kept.groupBy("orderid").agg(F.ceil(F.count("*") / PART_PRODUCTS).alias("parts"), F.count("*").alias("size"))
+    kept = items.join(sold, "productid")
+    products, size = F.col("products"), F.size("products")
+    rarest_first = F.sort_array(F.collect_list(F.struct("product_orders", "productid")))
+    shared_orders = cut_lineage(
+        kept.groupBy("orderid").agg(rarest_first.getField("productid").alias("products")).where(size > 1)
+    )
     largest = cut_lineage(
-        sizes.orderBy(F.desc("size"), "orderid").limit(max(min_orders - 1, 0)).select("orderid", "size")
+        shared_orders.select("orderid", size.alias("size")).orderBy(F.desc("size"), "orderid").limit(max(min_orders - 1, 0))
     ).select("orderid")
 
-    others = kept.join(F.broadcast(largest), "orderid", "left_anti").join(sizes.where("size > 1"), "orderid")
-    one = others.select("orderid", "productid", F.pmod(F.xxhash64("productid"), "parts").alias("part"))
-    two = others.select(
-        "orderid", F.col("productid").alias("other_productid"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    others = shared_orders.join(F.broadcast(largest), "orderid", "left_anti")
+    start = F.explode(F.sequence(F.lit(0), size - 1, F.lit(PART_PRODUCTS))).alias("start")
+    split = spread_by(others.where(size > PART_PRODUCTS).select("orderid", "products", start), "orderid", "start")
+    parts = others.where(size <= PART_PRODUCTS).select("products", F.lit(0).alias("start")).union(split.select("products", "start"))
+    first = F.posexplode(F.slice(products, F.col("start") + 1, F.lit(PART_PRODUCTS))).alias("place", "productid")
+    partners = parts.select("products", "start", first).select(
+        "productid", F.slice(products, F.col("start") + F.col("place") + 2, size).alias("partners")
     )
     pairs = (
-        one.join(two, ["orderid", "part"])
-        .where("productid < other_productid")
-        .groupBy("productid", "other_productid")
+        spread_by(partners.where(F.size("partners") > 0), "productid")
+        .select("productid", F.explode("partners").alias("partner"))
+        .groupBy("productid", "partner")
         .agg(F.count("*").alias("others"))
+        .select(F.least("productid", "partner").alias("productid"), F.greatest("productid", "partner").alias("other_productid"), "others")
+    )
+    held = (
+        shared_orders.join(F.broadcast(largest), "orderid", "left_semi")
+        .select("orderid", F.explode("products").alias("productid"))
+        .groupBy("productid")
+        .agg(F.collect_set("orderid").alias("held"))
+    )
+    # Most pairs are rare whatever the largest baskets hold, and go no further.
+    most = held.select("productid", F.size("held").alias("most"))
+    other_most = most.select(F.col("productid").alias("other_productid"), F.col("most").alias("other_most"))
+    in_both = F.least(F.coalesce("most", F.lit(0)), F.coalesce("other_most", F.lit(0)))
+    pairs = (
+        pairs.join(F.broadcast(most), "productid", "left")
+        .join(F.broadcast(other_most), "other_productid", "left")
+        .where(F.col("others") + in_both >= min_orders)
     )
-    held = kept.join(F.broadcast(largest), "orderid", "left_semi").groupBy("productid").agg(F.collect_set("orderid").alias("held"))
     known = sold.join(held, "productid", "left")
     second = known.select(
         F.col("productid").alias("other_productid"), F.col("product_orders").alias("other_orders"), F.col("held").alias("other_held")

@@ -38,6 +38,16 @@ def one_per_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
+def one_per_key_in_order(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """:func:`one_per_key` for rows that already lie together by some of the ``key``.
+
+    There ``dropDuplicates`` would hold every row twice, in the tables of its
+    partial and its final step. A sort holds each row once and can spill.
+    """
+    in_order = Window.partitionBy(*key).orderBy(key[-1])
+    return df.withColumn("__copy", F.row_number().over(in_order)).where("__copy = 1").drop("__copy")
+
+
 def spread_by(df: DataFrame, *columns: str) -> DataFrame:
     """Bring equal values of ``columns`` together, in all of the session's shuffle partitions.
 

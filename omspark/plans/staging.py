@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omspark.functions.expressions import full_name, line_amount, status_decode
-from omspark.operators.relational import latest_per_key, one_per_key, spread_by
+from omspark.operators.relational import latest_per_key, one_per_key, one_per_key_in_order, spread_by
 
 
 def current_orders(order_headers: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def lines_by_order(orderitems: DataFrame) -> DataFrame:
     order's lines together also serves to drop copies and to sum per order.
     """
     named = orderitems.where(F.col("orderid").isNotNull())
-    return one_per_key(spread_by(named, "orderid"), ["orderid", "orderitemid"])
+    return one_per_key_in_order(spread_by(named, "orderid"), ["orderid", "orderitemid"])
 
 
 def orders_stg(orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

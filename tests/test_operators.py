@@ -77,6 +77,14 @@ def test_top_k_numbers_rows(spark):
     assert [(r["rank"], r.id) for r in top] == [(1, 3), (2, 7), (3, 11), (4, 15), (5, 19)]
 
 
+def test_copies_are_dropped_within_rows_laid_out_by_part_of_the_key(spark):
+    rows = [(1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (None, 1, "d"), (1, None, None)]
+    df = spark.createDataFrame(rows * 3 + [(3, 3, "e")], "id int, line int, v string")
+    kept = rel.one_per_key_in_order(rel.spread_by(df, "id"), ["id", "line"])
+    assert kept.columns == df.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([*rows, (3, 3, "e")], key=str)
+
+
 def test_lines_are_spread_over_all_shuffle_partitions_by_order(spark):
     lines = frame(spark, "orderitems", [dict(orderitemid=i, orderid=i % 40, productid=1, quantity=1) for i in range(80)] * 2)
     laid_out = staging.lines_by_order(lines)

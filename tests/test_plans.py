@@ -65,3 +65,13 @@ def test_fact_uses_hash_aggregation(spark):
     plan = _plan(Models(RawTables(spark, data_dir("sf0.001"))).orders_fact)
     assert "SortAggregate" not in plan
     assert "HashAggregate" in plan
+
+
+def _holds_lines_once(plan: str) -> bool:
+    """Whether copies of order lines are dropped by a sort, not in tables keyed by line."""
+    by_line = [x for x in plan.splitlines() if "orderitemid" in x and "Scan" not in x]
+    return any("Sort [" in x for x in by_line) and not any("Aggregate(keys" in x for x in by_line)
+
+
+def test_funnel_holds_order_lines_once(spark):
+    assert _holds_lines_once(_plan(jobs.conversion_funnel(spark, data_dir("sf0.001"))))

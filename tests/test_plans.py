@@ -75,3 +75,7 @@ def _holds_lines_once(plan: str) -> bool:
 
 def test_funnel_holds_order_lines_once(spark):
     assert _holds_lines_once(_plan(jobs.conversion_funnel(spark, data_dir("sf0.001"))))
+
+
+def test_state_report_holds_order_lines_once(spark):
+    assert _holds_lines_once(_plan(jobs.profit_by_state_all(spark, data_dir("sf0.001"))))

@@ -10,10 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 1_000_000
+"""Most rows a task should get, on average, when rows of a known number are spread."""
+
 
 def latest_per_key(df: DataFrame, key: str, order_by: str) -> DataFrame:
     """Keep, for each ``key``, the row with the greatest ``order_by`` value.
@@ -48,13 +52,16 @@ def one_per_key_in_order(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return df.withColumn("__copy", F.row_number().over(in_order)).where("__copy = 1").drop("__copy")
 
 
-def spread_by(df: DataFrame, *columns: str) -> DataFrame:
+def spread_by(df: DataFrame, *columns: str, rows: int = 0) -> DataFrame:
     """Bring equal values of ``columns`` together, in all of the session's shuffle partitions.
 
     Without a number, adaptive execution merges partitions until one task holds
     64 MB of compressed rows, which can take over a gigabyte to sort or aggregate.
+    Given the number of ``rows``, a large table gets more partitions, one for every
+    ``ROWS_PER_TASK`` rows, so that a task's memory does not grow with the table.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(partitions, ceil(rows / ROWS_PER_TASK)), *columns)
 
 
 def first_by_order(df: DataFrame, column: str) -> DataFrame:

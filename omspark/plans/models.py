@@ -1,8 +1,9 @@
 """The model graph: staged views, the order fact and the lines behind it.
 
 :class:`Models` wires the bronze and silver plans together over one set of
-raw extracts. Each property builds a lazy DataFrame; nothing runs until a job
-calls an action or writes a table.
+raw extracts. Each property builds a lazy DataFrame; apart from a count of the
+order lines, which sizes their shuffle, nothing runs until a job calls an action
+or writes a table.
 """
 
 from __future__ import annotations

@@ -33,10 +33,12 @@ def lines_by_order(orderitems: DataFrame) -> DataFrame:
     """Lines that name an order, one row per ``orderitemid``, laid out by order.
 
     Copies of a line name the same order, so the one shuffle that brings an
-    order's lines together also serves to drop copies and to sum per order.
+    order's lines together also serves to drop copies and to sum per order. The
+    lines are counted first, to size that shuffle; Parquet files hold their counts.
     """
     named = orderitems.where(F.col("orderid").isNotNull())
-    return one_per_key_in_order(spread_by(named, "orderid"), ["orderid", "orderitemid"])
+    laid_out = spread_by(named, "orderid", rows=orderitems.count())
+    return one_per_key_in_order(laid_out, ["orderid", "orderitemid"])
 
 
 def orders_stg(orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

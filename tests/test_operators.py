@@ -94,6 +94,15 @@ def test_lines_are_spread_over_all_shuffle_partitions_by_order(spark):
     assert places.where("lines = 2 AND tasks = 1").count() == 40
 
 
+def test_more_lines_are_spread_over_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(rel, "ROWS_PER_TASK", 5)
+    lines = frame(spark, "orderitems", [dict(orderitemid=i, orderid=i % 40, productid=1, quantity=1) for i in range(81)])
+    laid_out = staging.lines_by_order(lines)
+    assert laid_out.rdd.getNumPartitions() == 17
+    assert laid_out.count() == 81
+    assert laid_out.groupBy("orderid", F.spark_partition_id()).count().count() == 40
+
+
 def test_fact_lines_stay_laid_out_by_order(spark, tmp_path):
     rows = {
         "order_headers": [dict(orderid=i, updatedat="2025-01-01 00:00:00") for i in range(40)],
